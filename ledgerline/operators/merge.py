@@ -1,0 +1,16 @@
+"""Keyed merges (upserts) expressed as joins, for tables without MERGE support."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def merge_by_key(existing: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key of either side; a key present in ``batch`` takes the batch's row.
+
+    Rows repeated under one key within a side are identical copies and count
+    once.  Merging the same batch again gives the same rows.
+    """
+    newest = batch.dropDuplicates(key)
+    kept = existing.dropDuplicates(key).join(newest.select(*key), key, "left_anti")
+    return kept.unionByName(newest)

@@ -48,13 +48,18 @@ def _pad_sql(c: str) -> str:
     return f"lpad({n}, CAST(greatest(5, length({n})) AS INTEGER), '0')"
 
 
-TYPED_SQL = f"""(SELECT CAST(row_id AS BIGINT) AS row_id, order_id, {_date_sql('order_date')} AS order_date,
+def typed_sql(source: str) -> str:
+    """The typing of :func:`ledgerline.plans.retail.conform` in SQL, over ``source``."""
+    return f"""(SELECT CAST(row_id AS BIGINT) AS row_id, order_id, {_date_sql('order_date')} AS order_date,
   {_date_sql('ship_date')} AS ship_date, ship_mode, customer_id, country, state, city,
   {_pad_sql('postal_code')} AS postal_code, region, product_id, category, sub_category, product_name,
   {_money_sql('sales')} AS sales,
   COALESCE(CASE WHEN regexp_full_match(trim(quantity, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(quantity, ' ') AS INTEGER) END, 0)::INTEGER AS quantity,
   discount, {_money_sql('profit')} AS profit
-FROM {LANDING_SQL})"""
+FROM {source})"""
+
+
+TYPED_SQL = typed_sql(LANDING_SQL)
 
 
 # -- ingest and lookup -------------------------------------------------------

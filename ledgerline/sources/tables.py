@@ -62,3 +62,12 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def arrival_pattern(data_dir: str, name: str) -> str:
+    """Glob matching the files of table ``name`` that land in ``data_dir``.
+
+    A file stream over this pattern picks up every later delivery named
+    ``<name>*.parquet`` in the same folder.
+    """
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"

@@ -1,0 +1,28 @@
+"""A table stored as write-once versions, for merges on plain Parquet."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerline.operators.merge import merge_by_key
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/version={version}"
+
+
+def write_version(df: DataFrame, root: str, version: int) -> DataFrame:
+    """Store ``df`` as version ``version`` of the table at ``root`` (never overwritten)."""
+    path = version_path(root, version)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def merge_into(spark: SparkSession, root: str, version: int, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Merge ``batch`` into version ``version`` and store the result as the next version.
+
+    Readers of the current version are never disturbed; the new version is
+    complete before anyone is pointed at it.
+    """
+    current = spark.read.parquet(version_path(root, version))
+    return write_version(merge_by_key(current, batch, key), root, version + 1)
