@@ -29,4 +29,7 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 def read_csv_typed(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read CSV written by :func:`write_csv`, converting columns to ``like``'s types."""
-    return spark.read.options(**CSV_OPTIONS).schema(like.schema).csv(path)
+    # An unquoted empty field is NULL; a quoted "" must stay the empty string,
+    # so no text value may be mistaken for the NULL marker on reading.
+    options = dict(CSV_OPTIONS, nullValue="\u0000")
+    return spark.read.options(**options).schema(like.schema).csv(path)
