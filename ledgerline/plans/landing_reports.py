@@ -88,6 +88,12 @@ def repeated_place_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PLACE_PAIRS_SQL = """SELECT state, city, count(*)::BIGINT AS occurrences FROM (SELECT
+  CASE WHEN instr(state_city, ';') > 0 THEN substr(state_city, 1, instr(state_city, ';') - 1) ELSE '' END AS state,
+  CASE WHEN instr(state_city, ';') > 0 THEN substr(state_city, instr(state_city, ';') + 1) ELSE state_city END AS city
+FROM state_city_raw) GROUP BY state, city HAVING count(*) > 1"""
+
+
 def load_state_city_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_lookup(spark, data_dir)
 
