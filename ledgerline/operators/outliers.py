@@ -131,6 +131,10 @@ def percentile_bounds(
     values = long.filter(F.col("value").isNotNull()).select(*gm, "value")
 
     converged = False
+    if stats.filter(nonnull > band_limit).limit(1).count() == 0:
+        # Every group is small enough to rank whole: no refinement round is needed.
+        converged = True
+        max_rounds = 0
     for _ in range(max_rounds):
         bands = materialize(bands, spark, "percentile-bands")
         in_band = values.join(broadcast_if_small(bands), gm).filter(

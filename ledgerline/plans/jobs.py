@@ -9,7 +9,8 @@ of one run go to one append-only log.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,7 @@ class Run:
 
     root: str
     logged_at: Column
+    pending: list[DataFrame] = field(default_factory=list)
 
     @property
     def audit_log(self) -> str:
@@ -56,9 +58,17 @@ class Run:
     def snapshot(self, df: DataFrame, name: str) -> DataFrame:
         return snapshot_table(df, f"{self.root}/snapshots/{name}")
 
-    def log(self, df: DataFrame, rules: list[AuditRule], source_table: str) -> None:
-        captured = audit_capture(df, rules, "row_id", source_table)
-        append_audit(df.sparkSession, to_log_records(captured, self.logged_at), self.audit_log)
+    def log(self, df: DataFrame, rules: list[AuditRule], source_table: str,
+            total_rows: Column | None = None) -> None:
+        """Queue the audit records of ``rules`` on ``df``; :meth:`flush` stores them."""
+        captured = audit_capture(df, rules, "row_id", source_table, total_rows)
+        self.pending.append(to_log_records(captured, self.logged_at))
+
+    def flush(self, spark: SparkSession) -> None:
+        """Append all queued records of the stage to the log in one write."""
+        if self.pending:
+            append_audit(spark, reduce(lambda a, b: a.unionByName(b), self.pending), self.audit_log)
+            self.pending = []
 
 
 def new_run(spark: SparkSession, name: str = "pipeline") -> Run:
@@ -92,11 +102,8 @@ def clean_stage(spark: SparkSession, landing: DataFrame, run: Run) -> DataFrame:
 
     kept, removed = dedup.drop_duplicates(collapsed, retail.TUPLE_COLUMNS, "row_id")
     removed = materialize(removed, spark, "duplicates")
-    size = collapsed.count()
     dup_rule = AuditRule(6, "duplicate_row", "ALL", F.lit(True), "duplicate row", "delete surplus copy")
-    append_audit(spark, to_log_records(
-        audit_capture(removed, [dup_rule], "row_id", retail.CLEAN_TABLE, F.lit(size)), run.logged_at
-    ), run.audit_log)
+    run.log(removed, [dup_rule], retail.CLEAN_TABLE, F.lit(collapsed.count()))
     unique = materialize(kept, spark, "deduplicated")
     repeated = unique.groupBy("row_id").count().filter(F.col("count") > 1)
     if repeated.limit(1).count() > 0:
@@ -118,7 +125,9 @@ def clean_stage(spark: SparkSession, landing: DataFrame, run: Run) -> DataFrame:
                                           salt_source=F.xxhash64("row_id"))
     run.log(staged, name_rewrite_rules(), retail.CLEAN_TABLE)
     clean = repair.rewrite_text(regions, "product_name", retail.NAME_REWRITES)
-    return run.snapshot(clean.select(*CLEAN_COLUMNS), "clean_orders")
+    stored = run.snapshot(clean.select(*CLEAN_COLUMNS), "clean_orders")
+    run.flush(spark)
+    return stored
 
 
 def validate_stage(spark: SparkSession, clean: DataFrame, run: Run,
@@ -145,6 +154,7 @@ def validate_stage(spark: SparkSession, clean: DataFrame, run: Run,
     labelled = materialize(label_outliers(kept, bounds_of(kept)), spark, "labelled")
     run.log(labelled, [outlier_rule()], retail.CLEAN_TABLE)
     validated = run.snapshot(labelled.select(*VALIDATED_COLUMNS), "validated_orders")
+    run.flush(spark)
     return validated, removed
 
 

@@ -105,3 +105,17 @@ def test_stream_ingest_is_exactly_once_across_restarts(spark, scratch):
     ingest_files(spark, [pattern], retail.ORDER_COLUMNS, retail.conform, table, checkpoint, 1)
     got = spark.read.parquet(table)
     assert rows_of(got.collect()) == rows_of(retail.conform(landing).collect())
+
+
+def test_csv_extracts_bind_by_header_and_keep_blanks(spark, scratch):
+    # Made-up extract lines: the second file lists its columns in another order.
+    first = os.path.join(scratch, "a.csv")
+    second = os.path.join(scratch, "b.csv")
+    with open(first, "w") as f:
+        f.write('Row ID,City,Product Name\n1,,"x ""y"", z"\n')
+    with open(second, "w") as f:
+        f.write('Product Name,Row ID,City\n plain ,2, Town \n')
+    from ledgerline.sources.landing import read_landing_csv
+
+    df = read_landing_csv(spark, [first, second], {"Row ID": "row_id", "City": "city", "Product Name": "product_name"})
+    assert sorted(tuple(r) for r in df.collect()) == [("1", "", 'x "y", z'), ("2", " Town ", " plain ")]
