@@ -14,6 +14,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Largest count expanded by one task; larger counts are split and spread first.
+EXPAND_CHUNK = 100_000
+
+
+def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Repeat each row ``count_col`` times (the count column is dropped).
+
+    Counts up to ``chunk`` are expanded in place.  Larger counts are first
+    cut into chunks, which a shuffle spreads over tasks, so a single row with
+    a huge count is never expanded by one task.
+    """
+    n = F.col(count_col)
+    cols = [c for c in df.columns if c != count_col]
+    small = df.filter(n <= chunk).withColumn(
+        "__k", F.explode(F.array_repeat(F.lit(1), n.cast("int")))
+    ).select(*cols)
+    parts = F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk).cast("bigint"))
+    large = (
+        df.filter(n > chunk)
+        .withColumn("__part", F.explode(parts))
+        .repartition(F.col("__part"), *[F.col(c) for c in cols])
+        .withColumn("__size", F.least(F.lit(chunk).cast("bigint"), n - F.col("__part") * chunk))
+        .withColumn("__k", F.explode(F.array_repeat(F.lit(1), F.col("__size").cast("int"))))
+        .select(*cols)
+    )
+    return small.unionByName(large)
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
     cond = None
     for c in cols:
@@ -89,11 +117,7 @@ def drop_duplicates(df: DataFrame, cols: list[str], id_col: str) -> tuple[DataFr
         *[c[x] for x in cols + [id_col]],
         (c["__copies"] - F.coalesce(f["__is_rep"], F.lit(0))).alias("__removed"),
     )
-    removed = (
-        joined.filter(F.col("__removed") > 0)
-        .withColumn("__k", F.explode(F.array_repeat(F.lit(1), F.col("__removed").cast("int"))))
-        .select(*df.columns)
-    )
+    removed = expand_counts(joined.filter(F.col("__removed") > 0), "__removed").select(*df.columns)
     return kept, removed
 
 

@@ -174,3 +174,57 @@ def test_packed_place_split(spark):
     df = _one_col(spark, ["Texas;Austin", "Ohio;A;B", "NoSep", ""], "state_city")
     got = [tuple(r) for r in repair.split_packed_column(df, "state_city", ";", ("state", "city")).collect()]
     assert got == [("Texas", "Austin"), ("Ohio", "A;B"), ("", "NoSep"), ("", "")]
+
+
+def test_approximate_bounds_stay_within_rank_error(spark, mid_dir):
+    from ledgerline.plans import clean_reports
+
+    df = retail.clean_snapshot(spark, mid_dir)
+    long = clean_reports.population(df)
+    approx = {(r["sub_category"], r["metric"]): r for r in
+              outliers.approx_percentile_bounds(long, ["sub_category"]).collect()}
+    values = {}
+    for r in long.collect():
+        values.setdefault((r["sub_category"], r["metric"]), []).append(r["value"])
+    for key, vals in values.items():
+        n = len(vals)
+        ordered = sorted(vals, key=lambda v: (v is not None, v if v is not None else 0.0))
+        for name, target in (("p01", n // 100), ("p99", 99 * n // 100)):
+            got = approx[key][name]
+            if got is None:
+                assert target == 0 or ordered[target - 1] is None
+                continue
+            ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.001 * n, (key, name)
+
+
+def test_contract_raises_or_quarantines(spark):
+    from ledgerline.operators.contract import ContractViolation, enforce_contract
+
+    rows = [(1, "US-2014-000001"), (2, "US-2014-00002"), (2, "US-2014-000003")]
+    df = spark.createDataFrame(rows, "row_id long, order_id string")
+    contract = checks_contract()
+    try:
+        enforce_contract(df, contract, "row_id")
+        raised = False
+    except ContractViolation:
+        raised = True
+    assert raised
+    accepted, violations = enforce_contract(df, contract, "row_id", on_fail="quarantine")
+    assert [r[0] for r in accepted.collect()] == [1]
+    got = sorted((r[0], tuple(r[1])) for r in violations.collect())
+    assert got == [(2, ("order_id_length", "row_id_unique")), (2, ("row_id_unique",))]
+    clean = df.filter("row_id = 1")
+    assert enforce_contract(clean, contract, "row_id")[0].count() == 1
+
+
+def checks_contract():
+    from ledgerline.operators.contract import Contract
+
+    return Contract(unique=["row_id"], required=["row_id", "order_id"], lengths={"order_id": 14})
+
+
+def test_large_counts_expand_in_chunks(spark):
+    df = spark.createDataFrame([("a", 7), ("b", 2), ("c", 1)], "k string, n long")
+    got = dedup.expand_counts(df, "n", chunk=3).groupBy("k").count().collect()
+    assert dict(tuple(r) for r in got) == {"a": 7, "b": 2, "c": 1}
