@@ -68,9 +68,9 @@ def join_lookup(
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a reference table after checking its row count.
+    """Broadcast hint for a lookup table after checking its row count.
 
-    Meant for reference lists (allowed values, place lists) that are read
+    Meant for lookup lists (allowed values, place lists) that are read
     from small stored tables, where counting is cheap.  Larger inputs are
     returned unhinted and joined by shuffle.
     """

@@ -68,7 +68,7 @@ def _targets(stats: DataFrame) -> DataFrame:
 
 
 def percentile_bounds_window(long: DataFrame, keys: list[str]) -> DataFrame:
-    """Reference implementation with one window per (keys, metric).
+    """Plain implementation with one window per (keys, metric).
 
     Simple and exact, but each group is sorted in a single task; use
     :func:`percentile_bounds` for large groups.
@@ -117,7 +117,7 @@ def percentile_bounds(
     targets = _targets(stats.select(*gm, "n", "nulls"))
     active = targets.filter((F.col("target") > 0) & (F.col("k") > 0))
 
-    # Round 0 band: the whole non-NULL range, or the sketch's bracket.
+    # First band: the whole non-NULL range, or the sketch bracket.
     nonnull = F.col("n") - F.col("nulls")
     lo0, hi0 = _band_from_sketch(F.col("qs"), F.col("k"), nonnull)
     big = nonnull > band_limit

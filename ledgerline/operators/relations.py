@@ -1,4 +1,4 @@
-"""Checks across rows and against reference lists.
+"""Checks across rows and against lookup lists.
 
 Determinant checks ("does a key map to several values?") use
 ``min(rhs) != max(rhs)`` instead of a distinct count: it is a plain partial
@@ -162,8 +162,9 @@ def violating_determinants(df: DataFrame, lhs: str, rhs: str) -> DataFrame:
 def dependency_violation_keys(df: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     """Per rule ``(name, lhs, rhs)``: determinant values with several dependents.
 
-    Lists the dependents in ascending order joined by ','.  Only the
-    violating determinants collect their (distinct) dependents.
+    Lists the dependents in ascending order joined by ','.  Pairs are made
+    distinct first, so each determinant's list holds its distinct dependents
+    only, never one entry per row.
     """
     parts = []
     for name, lhs, rhs in rules:

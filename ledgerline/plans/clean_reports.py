@@ -2,7 +2,7 @@
 product identity, percentile outliers and name tokens.
 
 Each public function takes ``(spark, data_dir)`` and reads the clean stage
-table ``orders_clean_snapshot`` (plus reference tables where stated).  The
+table ``orders_clean_snapshot`` (plus lookup tables where stated).  The
 ``*_SQL`` constants state the same results in SQL.
 """
 

@@ -19,6 +19,7 @@ from ledgerline.operators.audit import AuditRule
 from ledgerline.operators.checks import BusinessRule
 from ledgerline.operators.contract import Contract
 from ledgerline.operators.repair import TextPattern, TextRewrite
+from ledgerline.operators.schema import conform_schema
 from ledgerline.sources.landing import read_landing_parquet
 from ledgerline.sources.tables import read_table, table_path
 
@@ -157,7 +158,7 @@ def typed_columns() -> dict[str, Column]:
 
 def conform(df: DataFrame) -> DataFrame:
     """Landing text to the 19 typed raw columns, in table order."""
-    return df.select(*[expr.alias(c) for c, expr in typed_columns().items()])
+    return conform_schema(df, typed_columns())
 
 
 def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +192,7 @@ def clean_contract() -> Contract:
 def business_rules(keep_discount_above_one: bool = True) -> list[BusinessRule]:
     """Invalid-row rules in label order.
 
-    A discount above 1 is labelled but, like the original delete, not
+    A discount above 1 is labelled but not
     removed unless ``keep_discount_above_one`` is False.
     """
     q, d, p, s = F.col("quantity"), F.col("discount"), F.col("profit"), F.col("sales")

@@ -228,3 +228,24 @@ def test_large_counts_expand_in_chunks(spark):
     df = spark.createDataFrame([("a", 7), ("b", 2), ("c", 1)], "k string, n long")
     got = dedup.expand_counts(df, "n", chunk=3).groupBy("k").count().collect()
     assert dict(tuple(r) for r in got) == {"a": 7, "b": 2, "c": 1}
+
+
+def test_kpi_order_value_and_margin(spark):
+    from ledgerline.plans import mart
+
+    rows = [(2017, "o1", Decimal("100"), 1, Decimal("50")), (2017, "o1", Decimal("300"), 2, Decimal("30"))]
+    df = spark.createDataFrame(rows, "year int, order_id string, sales decimal(10,2), quantity int, profit decimal(10,2)")
+    r = mart.kpi_view(df, ["year"]).collect()[0]
+    assert (r["order_count"], r["profit_margin"], r["aov"]) == (1, 0.2, 400.0)
+
+
+def test_product_dimension_can_refuse_repeated_keys(spark):
+    import pytest
+
+    from ledgerline.plans import mart
+
+    rows = [("K", "Name A", "Furniture", "Chairs"), ("K", "Name A", "Furniture", "Tables")]
+    df = spark.createDataFrame(rows, "product_id_std string, product_name string, category string, sub_category string")
+    assert mart.product_dimension(df).count() == 2
+    with pytest.raises(mart.DuplicateProductKey):
+        mart.product_dimension(df, on_conflict="raise")
