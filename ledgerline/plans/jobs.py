@@ -50,6 +50,12 @@ class Run:
     root: str
     logged_at: Column
     pending: list[DataFrame] = field(default_factory=list)
+    stages: list[tuple[str, DataFrame]] = field(default_factory=list)
+
+    def record(self, name: str, df: DataFrame) -> DataFrame:
+        """Remember a stored stage so its size can be reported."""
+        self.stages.append((name, df))
+        return df
 
     @property
     def audit_log(self) -> str:
@@ -77,7 +83,7 @@ def new_run(spark: SparkSession, name: str = "pipeline") -> Run:
 
 def clean_stage(spark: SparkSession, landing: DataFrame, run: Run) -> DataFrame:
     """Landing text to the 20-column clean table, logging rules 1 to 15."""
-    raw = run.snapshot(retail.conform(landing), "raw_orders")
+    raw = run.record("raw", run.snapshot(retail.conform(landing), "raw_orders"))
     run.log(raw, retail.raw_stage_rules(), retail.RAW_TABLE)
 
     marked = repair.mark_missing(
@@ -92,8 +98,14 @@ def clean_stage(spark: SparkSession, landing: DataFrame, run: Run) -> DataFrame:
     contract = retail.clean_contract()
     row_contract = Contract(required=contract.required, lengths=contract.lengths,
                             non_negative=contract.non_negative)
-    violations = materialize(contract_violations(marked, row_contract, "row_id"), spark, "quarantine")
+    violations = run.record(
+        "quarantined", materialize(contract_violations(marked, row_contract, "row_id"), spark, "quarantine")
+    )
     accepted = marked.join(violations.select("row_id").distinct(), "row_id", "left_anti")
+    held_back = violations.join(marked.select("row_id"), "row_id")
+    run.log(held_back, [AuditRule(21, "contract_quarantine", "ALL", F.lit(True),
+                                  F.concat(F.lit("breaks "), F.array_join("failed_rules", ", ")),
+                                  "quarantine line")], retail.CLEAN_TABLE, F.lit(marked.count()))
 
     trimmed = materialize(repair.trim_all(accepted).select(*retail.ORDER_COLUMNS), spark, "trimmed")
     run.log(trimmed, [AuditRule(5, "name_spaces_clean", "product_name", F.col("product_name").contains("  "),
@@ -101,10 +113,10 @@ def clean_stage(spark: SparkSession, landing: DataFrame, run: Run) -> DataFrame:
     collapsed = trimmed.withColumn("product_name", halve_space_runs("product_name"))
 
     kept, removed = dedup.drop_duplicates(collapsed, retail.TUPLE_COLUMNS, "row_id")
-    removed = materialize(removed, spark, "duplicates")
+    removed = run.record("duplicates_removed", materialize(removed, spark, "duplicates"))
     dup_rule = AuditRule(6, "duplicate_row", "ALL", F.lit(True), "duplicate row", "delete surplus copy")
     run.log(removed, [dup_rule], retail.CLEAN_TABLE, F.lit(collapsed.count()))
-    unique = materialize(kept, spark, "deduplicated")
+    unique = run.record("deduplicated", materialize(kept, spark, "deduplicated"))
     repeated = unique.groupBy("row_id").count().filter(F.col("count") > 1)
     if repeated.limit(1).count() > 0:
         raise ContractViolation("row_id is not unique after deduplication")
@@ -125,7 +137,7 @@ def clean_stage(spark: SparkSession, landing: DataFrame, run: Run) -> DataFrame:
                                           salt_source=F.xxhash64("row_id"))
     run.log(staged, name_rewrite_rules(), retail.CLEAN_TABLE)
     clean = repair.rewrite_text(regions, "product_name", retail.NAME_REWRITES)
-    stored = run.snapshot(clean.select(*CLEAN_COLUMNS), "clean_orders")
+    stored = run.record("clean", run.snapshot(clean.select(*CLEAN_COLUMNS), "clean_orders"))
     run.flush(spark)
     return stored
 
@@ -149,11 +161,12 @@ def validate_stage(spark: SparkSession, clean: DataFrame, run: Run,
     kept, removed = checks.drop_invalid(rows.drop("__id_count"),
                                         retail.business_rules(keep_discount_above_one))
     kept = materialize(kept, spark, "valid")
-    removed = materialize(removed, spark, "invalid")
+    removed = run.record("invalid_removed", materialize(removed, spark, "invalid"))
 
     labelled = materialize(label_outliers(kept, bounds_of(kept)), spark, "labelled")
     run.log(labelled, [outlier_rule()], retail.CLEAN_TABLE)
-    validated = run.snapshot(labelled.select(*VALIDATED_COLUMNS), "validated_orders")
+    validated = run.record("validated", run.snapshot(labelled.select(*VALIDATED_COLUMNS), "validated_orders"))
+    run.record("outlier_flagged", validated.filter(F.col("flag_percentiles") != "OK"))
     run.flush(spark)
     return validated, removed
 
@@ -187,3 +200,27 @@ def end_to_end_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     validated, _ = validate_stage(spark, clean, run)
     publish_star(spark, validated, f"{run.root}/star")
     return spark.table("kpi_core")
+
+
+def stage_sizes(run: Run) -> DataFrame:
+    """(step, stage, row_count) for every stage a run recorded, in run order."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(i + 1).alias("step"), F.lit(name).alias("stage"), "row_count"
+        )
+        for i, (name, df) in enumerate(run.stages)
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def pipeline_row_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts through one run of cleaning and validation.
+
+    Shows how landing lines become validated lines: lines typed, held back
+    by the contract, removed as duplicates, kept after deduplication, clean,
+    removed as invalid, validated, and flagged as outliers.
+    """
+    run = new_run(spark, "row-flow")
+    clean = clean_stage(spark, retail.landing(spark, data_dir), run)
+    validate_stage(spark, clean, run)
+    return stage_sizes(run)
