@@ -3,7 +3,7 @@
 Rows are often skewed: one product or one place can carry a large share of
 all order lines.  A plain shuffle join sends every row of such a key to one
 task.  These helpers either broadcast a lookup whose size has been checked,
-or salt the join so a hot key is spread over many tasks.
+or split the hot keys so one key's rows are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -15,8 +15,12 @@ from ledgerline.sources.tables import materialize
 
 # Lookups up to this many rows are broadcast once their size is known.
 DEFAULT_BROADCAST_ROWS = 200_000
-# Copies of each lookup row in a salted join; a hot key spreads over this many tasks.
+# Copies of each lookup row in a uniformly salted join.
 DEFAULT_SALT_BUCKETS = 32
+# Rows of one key that a single join task should receive at most.
+DEFAULT_ROWS_PER_TASK = 1_000_000
+# Hot keys (more rows than one task should take) are at most rows / DEFAULT_ROWS_PER_TASK.
+DEFAULT_MAX_HOT_KEYS = 100_000
 
 _SALT = "__salt"
 
@@ -44,13 +48,57 @@ def salted_join(
     return salted_big.join(salted_small, on + [_SALT], how).drop(_SALT)
 
 
+def hot_key_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: list[str],
+    how: str = "left",
+    salt_source: Column | None = None,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """Shuffle join that splits only the hot keys of ``big``.
+
+    A partial aggregate counts ``big``'s rows per key.  A key with more than
+    ``rows_per_task`` rows gets ceil(rows / rows_per_task) salt values and its
+    ``small`` rows are replicated that many times; every other key keeps one
+    salt and one copy.  The hot-key list holds at most
+    rows / ``rows_per_task`` entries and is broadcast after its size is
+    checked; beyond ``max_hot_keys`` the join falls back to uniform salting.
+    """
+    spark = big.sparkSession
+    counts = big.groupBy(*on).agg(F.count(F.lit(1)).alias("__rows"))
+    hot = materialize(
+        counts.filter(F.col("__rows") > rows_per_task).select(
+            *on, F.ceil(F.col("__rows") / rows_per_task).cast("int").alias("__nb")
+        ),
+        spark,
+        "hot-keys",
+    )
+    if hot.count() > max_hot_keys:
+        return salted_join(big, small, on, how, DEFAULT_SALT_BUCKETS, salt_source)
+    if salt_source is None:
+        salt_source = F.xxhash64(*[F.col(c) for c in big.columns])
+    spread = F.coalesce(F.col("__nb"), F.lit(1))
+    salted_big = (
+        big.join(F.broadcast(hot), on, "left")
+        .withColumn(_SALT, F.pmod(salt_source, spread.cast("bigint")))
+        .drop("__nb")
+    )
+    salted_small = (
+        small.join(F.broadcast(hot), on, "left")
+        .withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), (spread - 1).cast("bigint"))))
+        .drop("__nb")
+    )
+    return salted_big.join(salted_small, on + [_SALT], how).drop(_SALT)
+
+
 def join_lookup(
     big: DataFrame,
     small: DataFrame,
     on: list[str],
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    buckets: int = DEFAULT_SALT_BUCKETS,
     salt_source: Column | None = None,
 ) -> DataFrame:
     """Attach a per-key lookup (unique on ``on``) to a large, possibly skewed frame.
@@ -58,13 +106,13 @@ def join_lookup(
     The lookup is written once to the shared work folder, so its row count
     is read from file metadata and its lineage is not recomputed.  It is
     broadcast when that count is at most ``max_broadcast_rows``; otherwise
-    the join is salted.
+    the join splits the hot keys of ``big`` (see :func:`hot_key_join`).
     """
     spark = big.sparkSession
     stored = materialize(small, spark, "lookup")
     if stored.count() <= max_broadcast_rows:
         return big.join(F.broadcast(stored), on, how)
-    return salted_join(big, stored, on, how, buckets, salt_source)
+    return hot_key_join(big, stored, on, how, salt_source)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -249,3 +249,15 @@ def test_product_dimension_can_refuse_repeated_keys(spark):
     assert mart.product_dimension(df).count() == 2
     with pytest.raises(mart.DuplicateProductKey):
         mart.product_dimension(df, on_conflict="raise")
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from ledgerline.operators.joins import hot_key_join
+
+    big = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 7}") for i in range(600)], "row_id long, k string")
+    big = big.union(spark.createDataFrame([(9999, None)], "row_id long, k string"))
+    small = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3), ("k3", 4)], "k string, v int")
+    for how in ("left", "inner"):
+        plain = sorted(tuple(r) for r in big.join(small, ["k"], how).select("row_id", "k", "v").collect())
+        split = hot_key_join(big, small, ["k"], how, F.xxhash64("row_id"), rows_per_task=50)
+        assert sorted(tuple(r) for r in split.select("row_id", "k", "v").collect()) == plain
