@@ -54,8 +54,8 @@ def hot_key_join(
     on: list[str],
     how: str = "left",
     salt_source: Column | None = None,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    rows_per_task: int | None = None,
+    max_hot_keys: int | None = None,
 ) -> DataFrame:
     """Shuffle join that splits only the hot keys of ``big``.
 
@@ -67,6 +67,8 @@ def hot_key_join(
     checked; beyond ``max_hot_keys`` the join falls back to uniform salting.
     """
     spark = big.sparkSession
+    rows_per_task = rows_per_task or DEFAULT_ROWS_PER_TASK
+    max_hot_keys = max_hot_keys or DEFAULT_MAX_HOT_KEYS
     counts = big.groupBy(*on).agg(F.count(F.lit(1)).alias("__rows"))
     hot = materialize(
         counts.filter(F.col("__rows") > rows_per_task).select(
@@ -98,7 +100,7 @@ def join_lookup(
     small: DataFrame,
     on: list[str],
     how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
     salt_source: Column | None = None,
 ) -> DataFrame:
     """Attach a per-key lookup (unique on ``on``) to a large, possibly skewed frame.
@@ -109,6 +111,8 @@ def join_lookup(
     the join splits the hot keys of ``big`` (see :func:`hot_key_join`).
     """
     spark = big.sparkSession
+    if max_broadcast_rows is None:
+        max_broadcast_rows = DEFAULT_BROADCAST_ROWS
     stored = materialize(small, spark, "lookup")
     if stored.count() <= max_broadcast_rows:
         return big.join(F.broadcast(stored), on, how)
