@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import join_lookup
+from ledgerline.sources.tables import materialize
 
 
 class ContractViolation(ValueError):
@@ -53,8 +54,8 @@ class Contract:
         return rules
 
 
-def contract_violations(df: DataFrame, contract: Contract, id_col: str) -> DataFrame:
-    """Every row breaking a rule, with ``failed_rules`` sorted in binary order."""
+def flag_violations(df: DataFrame, contract: Contract) -> DataFrame:
+    """``df`` plus ``failed_rules``: the sorted names of the rules each row breaks."""
     rules = contract.row_rules()
     frame = df
     if contract.unique:
@@ -69,7 +70,13 @@ def contract_violations(df: DataFrame, contract: Contract, id_col: str) -> DataF
         rules[name] = F.coalesce(F.col("__repeated"), F.lit(False))
     hits = F.array(*[F.when(F.coalesce(p, F.lit(False)), F.lit(n)) for n, p in rules.items()])
     failed = F.array_sort(F.filter(hits, lambda x: x.isNotNull()))
-    return frame.select(F.col(id_col), failed.alias("failed_rules")).filter(F.size("failed_rules") > 0)
+    return frame.select(*df.columns, failed.alias("failed_rules"))
+
+
+def contract_violations(df: DataFrame, contract: Contract, id_col: str) -> DataFrame:
+    """Every row breaking a rule, with ``failed_rules`` sorted in binary order."""
+    flagged = flag_violations(df, contract)
+    return flagged.filter(F.size("failed_rules") > 0).select(id_col, "failed_rules")
 
 
 def enforce_contract(df: DataFrame, contract: Contract, id_col: str,
@@ -80,12 +87,11 @@ def enforce_contract(df: DataFrame, contract: Contract, id_col: str,
     and nothing is admitted.  With ``on_fail='quarantine'`` the violating
     rows are returned separately and the rest is admitted.
     """
-    violations = contract_violations(df, contract, id_col)
-    if on_fail == "raise":
-        if violations.limit(1).count() > 0:
-            raise ContractViolation("load breaks its contract; inspect contract_violations()")
-        return df, violations
-    if on_fail != "quarantine":
+    if on_fail not in ("raise", "quarantine"):
         raise ValueError("on_fail must be 'raise' or 'quarantine'")
-    accepted = df.join(violations.select(id_col).distinct(), id_col, "left_anti")
-    return accepted, violations
+    flagged = materialize(flag_violations(df, contract), df.sparkSession, "contract-check")
+    broken = F.size("failed_rules") > 0
+    violations = flagged.filter(broken).select(id_col, "failed_rules")
+    if on_fail == "raise" and violations.limit(1).count() > 0:
+        raise ContractViolation("load breaks its contract; inspect contract_violations()")
+    return flagged.filter(~broken).drop("failed_rules"), violations

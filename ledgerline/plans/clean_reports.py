@@ -75,7 +75,7 @@ def rewrite_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("row_id", "product_name")
 
 
-REWRITE_TEXT_SQL = f"""SELECT row_id, CASE
+NAME_REWRITE_SQL = """CASE
   WHEN product_name ILIKE '%highb%' THEN trim(replace(product_name, 'Highback', 'High-Back'), ' ')
   WHEN product_name ILIKE '%high b%' THEN trim(replace(product_name, 'High Back', 'High-Back'), ' ')
   WHEN product_name ILIKE '%low b%' THEN trim(replace(product_name, 'Low Back', 'Low-Back'), ' ')
@@ -84,7 +84,8 @@ REWRITE_TEXT_SQL = f"""SELECT row_id, CASE
   WHEN product_name ILIKE '% w/%' THEN trim(replace(product_name, 'w/', 'With '), ' ')
   WHEN product_name ILIKE '%DAX Wood Document Frame%' THEN trim(replace(product_name, '.', ''), ' ')
   WHEN product_name ILIKE '%GBC Standard Plastic Binding Systems%' THEN 'GBC Standard Plastic Binding Systems Combs'
-  ELSE product_name END AS product_name FROM {CLEAN}"""
+  ELSE product_name END"""
+REWRITE_TEXT_SQL = f"SELECT row_id, {NAME_REWRITE_SQL} AS product_name FROM {CLEAN}"
 
 
 def classify_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,9 +294,9 @@ def drop_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_DELETE_SQL = """(coalesce(quantity <= 0, false) OR coalesce(discount < 0, false) OR coalesce(profit > sales, false)
+DELETE_SQL = """(coalesce(quantity <= 0, false) OR coalesce(discount < 0, false) OR coalesce(profit > sales, false)
   OR coalesce(profit < -sales, false) OR coalesce(sales = 0 AND quantity >= 1 AND discount < 1 AND profit >= 0, false))"""
-DROP_INVALID_SQL = f"SELECT row_id, CASE WHEN {_DELETE_SQL} THEN 'removed' ELSE 'kept' END AS status FROM {CLEAN}"
+DROP_INVALID_SQL = f"SELECT row_id, CASE WHEN {DELETE_SQL} THEN 'removed' ELSE 'kept' END AS status FROM {CLEAN}"
 
 
 def invalid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,7 +362,7 @@ def canonical_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_id", "canonical_id")
 
 
-_CANON_SQL = f"""canon AS (SELECT product_name, product_id AS canonical_id FROM (
+IDENTITY_SQL = f"""canon AS (SELECT product_name, product_id AS canonical_id FROM (
     SELECT product_name, product_id,
            row_number() OVER (PARTITION BY product_name ORDER BY count(*) DESC, product_id) AS rk
     FROM {CLEAN} GROUP BY product_name, product_id) WHERE rk = 1),
@@ -369,7 +370,7 @@ std AS (SELECT product_name, canonical_id,
     CASE WHEN count(*) OVER (PARTITION BY canonical_id) > 1
          THEN canonical_id || '_' || CAST(row_number() OVER (PARTITION BY canonical_id ORDER BY product_name) AS VARCHAR)
          ELSE canonical_id END AS product_id_std FROM canon)"""
-CANONICAL_ID_SQL = f"""WITH {_CANON_SQL}
+CANONICAL_ID_SQL = f"""WITH {IDENTITY_SQL}
 SELECT c.row_id, s.canonical_id FROM {CLEAN} c LEFT JOIN std s ON c.product_name = s.product_name"""
 
 
@@ -380,7 +381,7 @@ def disambiguate_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_id", "product_id_std")
 
 
-DISAMBIGUATE_ID_SQL = f"""WITH {_CANON_SQL}
+DISAMBIGUATE_ID_SQL = f"""WITH {IDENTITY_SQL}
 SELECT c.row_id, s.product_id_std FROM {CLEAN} c LEFT JOIN std s ON c.product_name = s.product_name"""
 
 
@@ -388,7 +389,7 @@ def product_identity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.product_identity_map(_clean(spark, data_dir), "product_name", "product_id")
 
 
-PRODUCT_IDENTITY_MAP_SQL = f"""WITH {_CANON_SQL},
+PRODUCT_IDENTITY_MAP_SQL = f"""WITH {IDENTITY_SQL},
 cnt AS (SELECT product_name, count(DISTINCT product_id)::BIGINT AS id_count, count(*)::BIGINT AS row_count
         FROM {CLEAN} GROUP BY product_name)
 SELECT s.product_name, s.canonical_id, s.product_id_std, cnt.id_count, cnt.row_count
@@ -427,7 +428,7 @@ def percentile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return bounds_of(_clean(spark, data_dir))
 
 
-_POP_SQL = f"""pop AS (SELECT row_id, sub_category, m.metric, m.value FROM (
+BOUNDS_SQL = f"""pop AS (SELECT row_id, sub_category, m.metric, m.value FROM (
     SELECT row_id, sub_category, [
       {{'metric': 'unit_price', 'value': sales::DOUBLE / quantity::DOUBLE}},
       {{'metric': 'sales', 'value': sales::DOUBLE}},
@@ -439,7 +440,7 @@ ranked AS (SELECT *, count(*) OVER (PARTITION BY sub_category, metric) AS n,
 bounds AS (SELECT sub_category, metric, max(n)::BIGINT AS n,
     max(CASE WHEN r = n // 100 THEN value END) AS p01, max(CASE WHEN r = (99 * n) // 100 THEN value END) AS p99
     FROM ranked GROUP BY sub_category, metric)"""
-PERCENTILE_BOUNDS_SQL = f"WITH {_POP_SQL} SELECT sub_category, metric, n, p01, p99 FROM bounds"
+PERCENTILE_BOUNDS_SQL = f"WITH {BOUNDS_SQL} SELECT sub_category, metric, n, p01, p99 FROM bounds"
 
 
 def approx_percentile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,9 +452,9 @@ def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.flag_outliers(population(df), bounds_of(df), retail.PERCENTILE_GROUP, "row_id")
 
 
-_FLAG_SQL = """CASE WHEN value < p01 THEN 'LOW_OUTLIER ' || metric WHEN value > p99 THEN 'HIGH_OUTLIER ' || metric ELSE 'OK' END"""
-FLAG_OUTLIERS_SQL = f"""WITH {_POP_SQL}
-SELECT pop.row_id, pop.metric, {_FLAG_SQL} AS flag FROM pop JOIN bounds USING (sub_category, metric)"""
+FLAG_SQL = """CASE WHEN value < p01 THEN 'LOW_OUTLIER ' || metric WHEN value > p99 THEN 'HIGH_OUTLIER ' || metric ELSE 'OK' END"""
+FLAG_OUTLIERS_SQL = f"""WITH {BOUNDS_SQL}
+SELECT pop.row_id, pop.metric, {FLAG_SQL} AS flag FROM pop JOIN bounds USING (sub_category, metric)"""
 
 
 def outlier_rule() -> AuditRule:
@@ -474,8 +475,8 @@ def outlier_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled
 
 
-OUTLIER_LABEL_SQL = f"""WITH {_POP_SQL},
-f AS (SELECT pop.row_id, pop.metric, {_FLAG_SQL} AS flag FROM pop JOIN bounds USING (sub_category, metric)),
+OUTLIER_LABEL_SQL = f"""WITH {BOUNDS_SQL},
+f AS (SELECT pop.row_id, pop.metric, {FLAG_SQL} AS flag FROM pop JOIN bounds USING (sub_category, metric)),
 w AS (SELECT row_id,
     max(CASE WHEN metric = 'unit_price' THEN flag END) AS f1, max(CASE WHEN metric = 'sales' THEN flag END) AS f2,
     max(CASE WHEN metric = 'profit' THEN flag END) AS f3, max(CASE WHEN metric = 'margin' THEN flag END) AS f4

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import halve_space_runs
 from ledgerline.operators import checks, dedup, relations, repair
 from ledgerline.operators.audit import AuditRule, audit_capture, to_log_records
-from ledgerline.operators.contract import Contract, ContractViolation, contract_violations
+from ledgerline.operators.contract import Contract, ContractViolation, flag_violations
 from ledgerline.plans import retail
 from ledgerline.plans.clean_reports import (
     apply_postal_patch,
@@ -33,7 +33,16 @@ from ledgerline.plans.clean_reports import (
     resolved_identity,
     with_identity,
 )
-from ledgerline.plans.landing_reports import place_lookup
+from ledgerline.plans.clean_reports import BOUNDS_SQL, DELETE_SQL, FLAG_SQL, IDENTITY_SQL, NAME_REWRITE_SQL
+from ledgerline.plans.landing_reports import (
+    DISCOUNT_VALUE_SQL,
+    LANDING_SQL,
+    RECODE_CATEGORY_SQL,
+    REQUIRED_NULL_SQL,
+    place_lookup,
+    typed_sql,
+)
+from ledgerline.plans.mart import KPI_SQL, STAR_SQL
 from ledgerline.plans.mart import publish_star
 from ledgerline.sources.audit_store import append_audit
 from ledgerline.sources.snapshot import snapshot_table
@@ -98,14 +107,13 @@ def clean_stage(spark: SparkSession, landing: DataFrame, run: Run) -> DataFrame:
     contract = retail.clean_contract()
     row_contract = Contract(required=contract.required, lengths=contract.lengths,
                             non_negative=contract.non_negative)
-    violations = run.record(
-        "quarantined", materialize(contract_violations(marked, row_contract, "row_id"), spark, "quarantine")
-    )
-    accepted = marked.join(violations.select("row_id").distinct(), "row_id", "left_anti")
-    held_back = violations.join(marked.select("row_id"), "row_id")
+    flagged = materialize(flag_violations(marked, row_contract), spark, "contract-check")
+    broken = F.size("failed_rules") > 0
+    held_back = run.record("quarantined", flagged.filter(broken))
+    accepted = flagged.filter(~broken).drop("failed_rules")
     run.log(held_back, [AuditRule(21, "contract_quarantine", "ALL", F.lit(True),
                                   F.concat(F.lit("breaks "), F.array_join("failed_rules", ", ")),
-                                  "quarantine line")], retail.CLEAN_TABLE, F.lit(marked.count()))
+                                  "quarantine line")], retail.CLEAN_TABLE, F.lit(flagged.count()))
 
     trimmed = materialize(repair.trim_all(accepted).select(*retail.ORDER_COLUMNS), spark, "trimmed")
     run.log(trimmed, [AuditRule(5, "name_spaces_clean", "product_name", F.col("product_name").contains("  "),
@@ -224,3 +232,64 @@ def pipeline_row_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_stage(spark, retail.landing(spark, data_dir), run)
     validate_stage(spark, clean, run)
     return stage_sizes(run)
+
+
+# -- the pipeline stated in SQL ---------------------------------------------
+
+_STRING_COLUMNS = [c for c in retail.ORDER_COLUMNS
+                   if c not in ("row_id", "order_date", "ship_date", "sales", "quantity", "profit")]
+_TUPLE_SQL = ", ".join(retail.TUPLE_COLUMNS)
+_TRIMMED_SQL = ", ".join(
+    f"trim({c}, ' ') AS {c}" if c in _STRING_COLUMNS else c for c in retail.ORDER_COLUMNS
+)
+
+
+def clean_sql(landing_sql: str) -> str:
+    """The cleaning stage in SQL, from landing text to the 20 clean columns."""
+    return f"""WITH t AS {typed_sql(landing_sql)},
+m AS (SELECT * REPLACE (CASE WHEN discount = '' THEN 'BLANK' ELSE discount END AS discount,
+        CASE WHEN region = '' OR contains(region, '--') THEN 'Unknown' ELSE region END AS region,
+        replace(product_name, '  ', ' ') AS product_name) FROM t),
+ok AS (SELECT * FROM m WHERE NOT (coalesce(length(order_id) <> 14, false) OR coalesce(length(customer_id) <> 8, false)
+        OR coalesce(length(product_id) <> 15, false) OR {REQUIRED_NULL_SQL}
+        OR coalesce(sales < 0, false) OR coalesce(quantity < 0, false))),
+tr AS (SELECT {_TRIMMED_SQL} FROM ok),
+c2 AS (SELECT * REPLACE (replace(product_name, '  ', ' ') AS product_name) FROM tr),
+dd AS (SELECT min(row_id) AS row_id, {_TUPLE_SQL} FROM c2 GROUP BY {_TUPLE_SQL}),
+rc AS (SELECT * REPLACE ({RECODE_CATEGORY_SQL} AS category) FROM dd),
+im AS (SELECT * REPLACE (CASE WHEN discount = 'BLANK' THEN 0::DECIMAL(4,2) ELSE {DISCOUNT_VALUE_SQL} END AS discount),
+        CASE WHEN discount = 'BLANK' THEN 'NO' ELSE 'YES' END AS discount_flag FROM rc),
+donors AS (SELECT state, postal_code, min(region) AS donor FROM im
+           WHERE region IS DISTINCT FROM 'Unknown' GROUP BY state, postal_code),
+rg AS (SELECT im.* REPLACE (CASE WHEN im.region = 'Unknown' THEN coalesce(d.donor, im.region) ELSE im.region END AS region)
+       FROM im LEFT JOIN donors d ON im.state = d.state AND im.postal_code = d.postal_code)
+SELECT {", ".join(c if c != "product_name" else f"{NAME_REWRITE_SQL} AS product_name" for c in CLEAN_COLUMNS)}
+FROM rg"""
+
+
+def validated_sql(clean_relation: str) -> str:
+    """The validation stage in SQL, from a clean relation to the 23 validated columns."""
+    clean = "orders_clean_snapshot"
+    return f"""WITH c AS (SELECT * REPLACE (CASE WHEN postal_code = '92024' AND city = 'San Diego'
+        THEN 'Encinitas' ELSE city END AS city) FROM {clean_relation}),
+{IDENTITY_SQL.replace(clean, "c")},
+j AS (SELECT c.*, s.canonical_id, s.product_id_std FROM c LEFT JOIN std s ON c.product_name = s.product_name),
+k AS (SELECT * FROM j WHERE NOT {DELETE_SQL}),
+{BOUNDS_SQL.replace(clean, "k")},
+f AS (SELECT pop.row_id, pop.metric, {FLAG_SQL} AS flag FROM pop JOIN bounds USING (sub_category, metric)),
+w AS (SELECT row_id,
+    max(CASE WHEN metric = 'unit_price' THEN flag END) AS f1, max(CASE WHEN metric = 'sales' THEN flag END) AS f2,
+    max(CASE WHEN metric = 'profit' THEN flag END) AS f3, max(CASE WHEN metric = 'margin' THEN flag END) AS f4
+    FROM f GROUP BY row_id)
+SELECT k.*, CASE WHEN coalesce(f1, 'OK') = 'OK' AND coalesce(f2, 'OK') = 'OK' AND coalesce(f3, 'OK') = 'OK'
+    AND coalesce(f4, 'OK') = 'OK' THEN 'OK' ELSE
+    concat_ws(',', CASE WHEN f1 = 'OK' THEN '-' ELSE f1 END, CASE WHEN f2 = 'OK' THEN '-' ELSE f2 END,
+              CASE WHEN f3 = 'OK' THEN '-' ELSE f3 END, CASE WHEN f4 = 'OK' THEN '-' ELSE f4 END) END AS flag_percentiles
+FROM k LEFT JOIN w ON k.row_id = w.row_id"""
+
+
+CLEAN_ORDERS_JOB_SQL = clean_sql(LANDING_SQL)
+VALIDATE_ORDERS_JOB_SQL = validated_sql("orders_clean_snapshot")
+END_TO_END_KPI_SQL = f"""WITH cl AS ({CLEAN_ORDERS_JOB_SQL}), vd AS ({validated_sql("cl")}),
+{STAR_SQL.replace("orders_validated_snapshot", "vd")}
+{KPI_SQL}"""

@@ -357,10 +357,10 @@ def recode_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(F.col("row_id").try_cast("bigint").alias("row_id"), "category")
 
 
-_RECODE_SQL = "CASE category " + " ".join(
+RECODE_CATEGORY_SQL = "CASE category " + " ".join(
     f"WHEN '{k}' THEN '{v}'" for k, v in retail.CATEGORY_SYNONYMS.items()
 ) + " ELSE category END"
-RECODE_VALUES_SQL = f"SELECT CAST(row_id AS BIGINT) AS row_id, {_RECODE_SQL} AS category FROM {LANDING_SQL}"
+RECODE_VALUES_SQL = f"SELECT CAST(row_id AS BIGINT) AS row_id, {RECODE_CATEGORY_SQL} AS category FROM {LANDING_SQL}"
 
 
 def impute_with_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,10 +376,10 @@ def impute_with_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(F.col("row_id").try_cast("bigint").alias("row_id"), "discount", "discount_flag")
 
 
+DISCOUNT_VALUE_SQL = f"""CASE WHEN regexp_full_match(trim(discount, ' '), {_PLAIN_DECIMAL_SQL})
+  THEN TRY_CAST(round(CAST(trim(discount, ' ') AS DECIMAL(38,10)), 2) AS DECIMAL(4,2)) END"""
 IMPUTE_WITH_FLAG_SQL = f"""SELECT CAST(row_id AS BIGINT) AS row_id,
-  CASE WHEN discount = '' THEN 0::DECIMAL(4,2)
-       WHEN regexp_full_match(trim(discount, ' '), {_PLAIN_DECIMAL_SQL})
-       THEN TRY_CAST(round(CAST(trim(discount, ' ') AS DECIMAL(38,10)), 2) AS DECIMAL(4,2)) END AS discount,
+  CASE WHEN discount = '' THEN 0::DECIMAL(4,2) ELSE {DISCOUNT_VALUE_SQL} END AS discount,
   CASE WHEN discount = '' THEN 'NO' ELSE 'YES' END AS discount_flag
 FROM {LANDING_SQL}"""
 
@@ -391,7 +391,7 @@ def enforce_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract_violations(retail.raw_orders(spark, data_dir), retail.clean_contract(), "row_id")
 
 
-_REQUIRED_NULL = " OR ".join(f"{c} IS NULL" for c in retail.ORDER_COLUMNS if c not in ("order_date", "ship_date"))
+REQUIRED_NULL_SQL = " OR ".join(f"{c} IS NULL" for c in retail.ORDER_COLUMNS if c not in ("order_date", "ship_date"))
 ENFORCE_CONTRACT_SQL = f"""WITH t AS {TYPED_SQL},
 rep AS (SELECT row_id FROM t GROUP BY row_id HAVING count(*) > 1),
 r AS (SELECT t.row_id, list_sort(list_filter([
@@ -399,7 +399,7 @@ r AS (SELECT t.row_id, list_sort(list_filter([
     CASE WHEN length(order_id) <> 14 THEN 'order_id_length' END,
     CASE WHEN length(product_id) <> 15 THEN 'product_id_length' END,
     CASE WHEN quantity < 0 THEN 'quantity_negative' END,
-    CASE WHEN {_REQUIRED_NULL} THEN 'required_missing' END,
+    CASE WHEN {REQUIRED_NULL_SQL} THEN 'required_missing' END,
     CASE WHEN t.row_id IN (SELECT row_id FROM rep) THEN 'row_id_unique' END,
     CASE WHEN sales < 0 THEN 'sales_negative' END], lambda x: x IS NOT NULL)) AS failed_rules FROM t)
 SELECT row_id, failed_rules FROM r WHERE len(failed_rules) > 0"""
@@ -457,8 +457,8 @@ def check_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_hierarchy(df, "sub_category", "category")
 
 
-CHECK_HIERARCHY_SQL = f"""SELECT sub_category, count(DISTINCT {_RECODE_SQL})::BIGINT AS parent_count,
-  count(DISTINCT {_RECODE_SQL}) = 1 AS single_parent, sub_category <> trim(sub_category, ' ') AS padded
+CHECK_HIERARCHY_SQL = f"""SELECT sub_category, count(DISTINCT {RECODE_CATEGORY_SQL})::BIGINT AS parent_count,
+  count(DISTINCT {RECODE_CATEGORY_SQL}) = 1 AS single_parent, sub_category <> trim(sub_category, ' ') AS padded
 FROM {LANDING_SQL} GROUP BY sub_category"""
 
 

@@ -20,9 +20,8 @@ def test_every_removed_line_is_logged_and_counts_add_up(spark):
     sizes = {r["stage"]: r["row_count"] for r in jobs.stage_sizes(run).collect()}
 
     assert sizes["raw"] == landing.count()
-    held = run.stages[[n for n, _ in run.stages].index("quarantined")][1].select("row_id").distinct()
-    held_rows = retail.conform(landing).join(held, "row_id", "left_semi").count()
-    assert sizes["raw"] == held_rows + sizes["duplicates_removed"] + sizes["deduplicated"]
+    held = run.stages[[n for n, _ in run.stages].index("quarantined")][1].select("row_id")
+    assert sizes["raw"] == sizes["quarantined"] + sizes["duplicates_removed"] + sizes["deduplicated"]
     assert sizes["clean"] == sizes["deduplicated"]
     assert sizes["clean"] == sizes["invalid_removed"] + sizes["validated"]
 
@@ -33,7 +32,9 @@ def test_every_removed_line_is_logged_and_counts_add_up(spark):
     assert removed.select("row_id").join(
         logged.filter(F.col("attribute") == "sales, profit"), "row_id", "left_anti"
     ).count() == 0
-    assert held.join(logged.filter(F.col("reason").startswith("breaks ")), "row_id", "left_anti").count() == 0
+    held_logged = logged.filter(F.col("reason").startswith("breaks "))
+    assert held_logged.count() == sizes["quarantined"]
+    assert held.filter("row_id IS NOT NULL").join(held_logged, "row_id", "left_anti").count() == 0
     assert validated.select("product_name", "product_id_std").distinct().groupBy("product_id_std").count().filter(
         "count > 1"
     ).count() == 0
