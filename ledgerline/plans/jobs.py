@@ -42,7 +42,7 @@ from ledgerline.plans.landing_reports import (
     place_lookup,
     typed_sql,
 )
-from ledgerline.plans.mart import KPI_SQL, STAR_SQL
+from ledgerline.plans.mart import KPI_SQL, STAR_TABLES_SQL
 from ledgerline.plans.mart import publish_star
 from ledgerline.sources.audit_store import append_audit
 from ledgerline.sources.snapshot import snapshot_table
@@ -291,5 +291,5 @@ FROM k LEFT JOIN w ON k.row_id = w.row_id"""
 CLEAN_ORDERS_JOB_SQL = clean_sql(LANDING_SQL)
 VALIDATE_ORDERS_JOB_SQL = validated_sql("orders_clean_snapshot")
 END_TO_END_KPI_SQL = f"""WITH cl AS ({CLEAN_ORDERS_JOB_SQL}), vd AS ({validated_sql("cl")}),
-{STAR_SQL.replace("orders_validated_snapshot", "vd")}
+{STAR_TABLES_SQL.replace("orders_validated_snapshot", "vd")}
 {KPI_SQL}"""
