@@ -244,9 +244,9 @@ _TRIMMED_SQL = ", ".join(
 )
 
 
-def clean_sql(landing_sql: str) -> str:
-    """The cleaning stage in SQL, from landing text to the 20 clean columns."""
-    return f"""WITH t AS {typed_sql(landing_sql)},
+def clean_ctes(landing_sql: str) -> str:
+    """The cleaning steps as SQL CTEs, from landing text (``t``) to imputed regions (``rg``)."""
+    return f"""t AS {typed_sql(landing_sql)},
 m AS (SELECT * REPLACE (CASE WHEN discount = '' THEN 'BLANK' ELSE discount END AS discount,
         CASE WHEN region = '' OR contains(region, '--') THEN 'Unknown' ELSE region END AS region,
         replace(product_name, '  ', ' ') AS product_name) FROM t),
@@ -262,9 +262,17 @@ im AS (SELECT * REPLACE (CASE WHEN discount = 'BLANK' THEN 0::DECIMAL(4,2) ELSE
 donors AS (SELECT state, postal_code, min(region) AS donor FROM im
            WHERE region IS DISTINCT FROM 'Unknown' GROUP BY state, postal_code),
 rg AS (SELECT im.* REPLACE (CASE WHEN im.region = 'Unknown' THEN coalesce(d.donor, im.region) ELSE im.region END AS region)
-       FROM im LEFT JOIN donors d ON im.state = d.state AND im.postal_code = d.postal_code)
-SELECT {", ".join(c if c != "product_name" else f"{NAME_REWRITE_SQL} AS product_name" for c in CLEAN_COLUMNS)}
-FROM rg"""
+       FROM im LEFT JOIN donors d ON im.state = d.state AND im.postal_code = d.postal_code)"""
+
+
+_CLEAN_SELECT_SQL = "SELECT " + ", ".join(
+    c if c != "product_name" else f"{NAME_REWRITE_SQL} AS product_name" for c in CLEAN_COLUMNS
+) + " FROM rg"
+
+
+def clean_sql(landing_sql: str) -> str:
+    """The cleaning stage in SQL, from landing text to the 20 clean columns."""
+    return f"WITH {clean_ctes(landing_sql)} {_CLEAN_SELECT_SQL}"
 
 
 def validated_sql(clean_relation: str) -> str:
@@ -293,3 +301,13 @@ VALIDATE_ORDERS_JOB_SQL = validated_sql("orders_clean_snapshot")
 END_TO_END_KPI_SQL = f"""WITH cl AS ({CLEAN_ORDERS_JOB_SQL}), vd AS ({validated_sql("cl")}),
 {STAR_TABLES_SQL.replace("orders_validated_snapshot", "vd")}
 {KPI_SQL}"""
+
+PIPELINE_ROW_FLOW_SQL = f"""WITH {clean_ctes(LANDING_SQL)}, cl AS ({_CLEAN_SELECT_SQL}), vd AS ({validated_sql("cl")})
+SELECT 1 AS step, 'raw' AS stage, (SELECT count(*) FROM t)::BIGINT AS row_count
+UNION ALL SELECT 2, 'quarantined', (SELECT count(*) FROM m) - (SELECT count(*) FROM ok)
+UNION ALL SELECT 3, 'duplicates_removed', (SELECT count(*) FROM c2) - (SELECT count(*) FROM dd)
+UNION ALL SELECT 4, 'deduplicated', (SELECT count(*) FROM dd)
+UNION ALL SELECT 5, 'clean', (SELECT count(*) FROM cl)
+UNION ALL SELECT 6, 'invalid_removed', (SELECT count(*) FROM cl WHERE {DELETE_SQL})
+UNION ALL SELECT 7, 'validated', (SELECT count(*) FROM vd)
+UNION ALL SELECT 8, 'outlier_flagged', (SELECT count(*) FROM vd WHERE flag_percentiles <> 'OK')"""
