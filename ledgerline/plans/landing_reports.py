@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from ledgerline.functions.parse import digits_padded, strict_date
 from ledgerline.operators import checks, dedup, gaps, profile, relations, repair
 from ledgerline.operators.audit import audit_capture as capture_records
-from ledgerline.operators.audit import to_log_records
+from ledgerline.operators.audit import AuditRule, to_log_records
 from ledgerline.operators.contract import contract_violations
 from ledgerline.plans import retail
+from ledgerline.plans.common import log_rules
 from ledgerline.sources.audit_store import append_audit
 from ledgerline.sources.snapshot import snapshot_table
 from ledgerline.sources.tables import materialize, new_run_dir, read_table
@@ -233,8 +234,17 @@ FROM {LANDING_SQL} GROUP BY {_TUPLE} HAVING count(*) > 1"""
 
 
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept or removed per landing line; the kept and removed lines are stored
+    separately in the work folder and every removed line is audited."""
     df = retail.landing(spark, data_dir).withColumn("row_id", F.col("row_id").try_cast("bigint"))
-    return dedup.duplicate_status(df, retail.TUPLE_COLUMNS, "row_id")
+    kept, removed = dedup.drop_duplicates(df, retail.TUPLE_COLUMNS, "row_id")
+    kept = materialize(kept, spark, "kept_lines")
+    removed = materialize(removed, spark, "removed_lines")
+    rule = AuditRule(6, "duplicate_row", "ALL", F.lit(True), "duplicate row", "delete surplus copy")
+    log_rules(spark, removed, [rule], retail.CLEAN_TABLE)
+    return kept.select("row_id", F.lit("kept").alias("status")).unionByName(
+        removed.select("row_id", F.lit("removed").alias("status"))
+    )
 
 
 DROP_DUPLICATES_SQL = f"""SELECT row_id, CASE WHEN rn = 1 THEN 'kept' ELSE 'removed' END AS status FROM (
@@ -315,7 +325,10 @@ PAD_CODES_SQL = f"SELECT CAST(row_id AS BIGINT) AS row_id, {_pad_sql('postal_cod
 
 
 def mark_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing discounts and regions replaced by markers; the marked rows are audited."""
     df = retail.landing(spark, data_dir)
+    log_rules(spark, df.withColumn("row_id", F.col("row_id").try_cast("bigint")),
+              retail.raw_stage_rules()[:3], retail.RAW_TABLE)
     marked = repair.mark_missing(
         df,
         {
@@ -352,7 +365,11 @@ TRIM_ALL_SQL = "SELECT " + ", ".join(
 
 
 def recode_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = repair.recode_values(retail.landing(spark, data_dir), "category", retail.CATEGORY_SYNONYMS)
+    """Category synonyms mapped to proper names; every recoded row is audited."""
+    landing = retail.landing(spark, data_dir)
+    log_rules(spark, landing.withColumn("row_id", F.col("row_id").try_cast("bigint")),
+              retail.category_rules(), retail.CLEAN_TABLE)
+    df = repair.recode_values(landing, "category", retail.CATEGORY_SYNONYMS)
     return df.select(F.col("row_id").try_cast("bigint").alias("row_id"), "category")
 
 

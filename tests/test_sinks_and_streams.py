@@ -119,3 +119,16 @@ def test_csv_extracts_bind_by_header_and_keep_blanks(spark, scratch):
 
     df = read_landing_csv(spark, [first, second], {"Row ID": "row_id", "City": "city", "Product Name": "product_name"})
     assert sorted(tuple(r) for r in df.collect()) == [("1", "", 'x "y", z'), ("2", " Town ", " plain ")]
+
+
+def test_upsert_is_idempotent(spark, scratch):
+    from ledgerline.sources.versioned import merge_into, write_version
+
+    odd = _odd()
+    root = os.path.join(scratch, "versions")
+    write_version(retail.conform(retail.landing_extract(spark, odd, retail.EXTRACTS[0])), root, 0)
+    batch = retail.conform(retail.landing_extract(spark, odd, retail.EXTRACTS[1]))
+    once = merge_into(spark, root, 0, batch, ["row_id"])
+    twice = merge_into(spark, root, 1, batch, ["row_id"])
+    assert rows_of(once.collect()) == rows_of(twice.collect())
+    assert once.select("row_id").distinct().count() == once.count()
