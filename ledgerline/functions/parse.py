@@ -68,3 +68,18 @@ def digits_padded(c: Column | str, width: int = 5, default_digits: str = "0") ->
     stripped = F.regexp_replace(digits, "^0+", "")
     number = F.when(stripped == "", F.lit("0")).otherwise(stripped)
     return F.lpad(number, F.greatest(F.lit(width), F.length(number)), "0")
+
+
+def integer_code_padded(c: Column | str, width: int = 5) -> Column:
+    """Integer text printed with at least ``width`` digits, like ``printf('%05d')``.
+
+    Unsigned digits are padded on the text (any length); a signed integer is
+    read as a long and printed with its sign; anything else reads as 0.
+    """
+    c = _col(c)
+    signed = F.format_string(f"%0{width}d", c.try_cast("bigint"))
+    return (
+        F.when(c.rlike(DIGITS), digits_padded(c, width))
+        .when(c.rlike(PLAIN_INTEGER) & c.try_cast("bigint").isNotNull(), signed)
+        .otherwise(F.lit("0" * width))
+    )

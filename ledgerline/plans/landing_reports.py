@@ -43,6 +43,12 @@ def _date_sql(c: str) -> str:
     )
 
 
+def _integer_code_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '[0-9]+') THEN {_pad_sql(c)} "
+            f"WHEN regexp_full_match({c}, '[+-][0-9]+') AND TRY_CAST({c} AS BIGINT) IS NOT NULL "
+            f"THEN printf('%05d', CAST({c} AS BIGINT)) ELSE '00000' END")
+
+
 def _pad_sql(c: str) -> str:
     n = f"COALESCE(NULLIF(ltrim(CASE WHEN regexp_full_match({c}, '[0-9]+') THEN {c} ELSE '0' END, '0'), ''), '0')"
     return f"lpad({n}, CAST(greatest(5, length({n})) AS INTEGER), '0')"
@@ -52,7 +58,7 @@ def typed_sql(source: str) -> str:
     """The typing of :func:`ledgerline.plans.retail.conform` in SQL, over ``source``."""
     return f"""(SELECT CAST(row_id AS BIGINT) AS row_id, order_id, {_date_sql('order_date')} AS order_date,
   {_date_sql('ship_date')} AS ship_date, ship_mode, customer_id, country, state, city,
-  {_pad_sql('postal_code')} AS postal_code, region, product_id, category, sub_category, product_name,
+  {_integer_code_sql('postal_code')} AS postal_code, region, product_id, category, sub_category, product_name,
   {_money_sql('sales')} AS sales,
   COALESCE(CASE WHEN regexp_full_match(trim(quantity, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(quantity, ' ') AS INTEGER) END, 0)::INTEGER AS quantity,
   discount, {_money_sql('profit')} AS profit

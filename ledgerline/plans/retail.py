@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import (
-    digits_padded,
+    integer_code_padded,
     plain_decimal_or_zero,
     plain_integer_or_zero,
     strict_date,
@@ -143,7 +143,7 @@ def typed_columns() -> dict[str, Column]:
         "country": F.col("country"),
         "state": F.col("state"),
         "city": F.col("city"),
-        "postal_code": digits_padded("postal_code", 5),
+        "postal_code": integer_code_padded("postal_code", 5),
         "region": F.col("region"),
         "product_id": F.col("product_id"),
         "category": F.col("category"),

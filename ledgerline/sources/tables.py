@@ -37,14 +37,17 @@ def work_root(spark: SparkSession) -> str:
     root = _configured_checkpoint_dir(spark)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = spark.conf.get("spark.master", None) or ""
     if not master.startswith("local"):
         raise ValueError(
             "spark.checkpoint.dir must name a folder shared by all executors"
         )
     root = tempfile.mkdtemp(prefix="ledgerline-")
-    spark.sparkContext.setCheckpointDir(root)
-    return _configured_checkpoint_dir(spark).rstrip("/")
+    try:
+        spark.sparkContext.setCheckpointDir(root)
+    except Exception:
+        return root
+    return (_configured_checkpoint_dir(spark) or root).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

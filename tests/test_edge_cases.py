@@ -261,3 +261,11 @@ def test_hot_key_join_equals_plain_join(spark):
         plain = sorted(tuple(r) for r in big.join(small, ["k"], how).select("row_id", "k", "v").collect())
         split = hot_key_join(big, small, ["k"], how, F.xxhash64("row_id"), rows_per_task=50)
         assert sorted(tuple(r) for r in split.select("row_id", "k", "v").collect()) == plain
+
+
+def test_signed_integer_codes_print_like_printf(spark):
+    from ledgerline.functions.parse import integer_code_padded
+
+    df = _one_col(spark, ["501", "-12", "+7", "", "1.5", "00000123456"])
+    got = [r[0] for r in df.select(integer_code_padded("v", 5)).collect()]
+    assert got == ["00501", "-0012", "00007", "00000", "00000", "123456"]
