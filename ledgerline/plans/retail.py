@@ -20,7 +20,7 @@ from ledgerline.operators.checks import BusinessRule
 from ledgerline.operators.contract import Contract
 from ledgerline.operators.repair import TextPattern, TextRewrite
 from ledgerline.operators.schema import conform_schema
-from ledgerline.sources.landing import read_landing_parquet
+from ledgerline.sources.landing import read_landing_csv, read_landing_parquet
 from ledgerline.sources.tables import read_table, table_path
 
 # The two landing extracts of the order-line system.
@@ -127,6 +127,14 @@ def landing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def landing_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Headered CSV extracts as landing text, bound by header name, stacked.
+
+    Each file may order its columns differently; blanks stay ``''``.
+    """
+    return read_landing_csv(spark, paths, CSV_HEADERS)
+
+
 def landing_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).select(*ORDER_COLUMNS)
 

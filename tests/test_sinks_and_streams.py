@@ -132,3 +132,20 @@ def test_upsert_is_idempotent(spark, scratch):
     twice = merge_into(spark, root, 1, batch, ["row_id"])
     assert rows_of(once.collect()) == rows_of(twice.collect())
     assert once.select("row_id").distinct().count() == once.count()
+
+
+def test_landing_round_trips_through_headered_csv(spark, scratch):
+    from ledgerline.sources.csv_io import write_csv
+
+    odd = _odd()
+    headers = {v: k for k, v in retail.CSV_HEADERS.items()}
+    paths = []
+    for name in retail.EXTRACTS:
+        extract = retail.landing_extract(spark, odd, name).fillna("")
+        if name == retail.EXTRACTS[1]:
+            extract = extract.select(*reversed(extract.columns))
+        renamed = extract.select(*[F.col(c).alias(headers[c]) for c in extract.columns])
+        paths.append(write_csv(renamed, os.path.join(scratch, name)))
+    back = retail.landing_csv(spark, paths)
+    want = retail.landing(spark, odd).fillna("")
+    assert rows_of(back.collect()) == rows_of(want.collect())
