@@ -100,27 +100,46 @@ def duplicate_groups(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
     return grouped.select("rep_row_id", "group_size", members.alias("member_ids"))
 
 
-def drop_duplicates(df: DataFrame, cols: list[str], id_col: str) -> tuple[DataFrame, DataFrame]:
-    """Keep one row per group of rows equal on ``cols``: the one with the smallest id.
+def duplicate_flags(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
+    """(tuple, id, ``__kept``, ``__removed``) per distinct (tuple, id).
 
-    Returns ``(kept, removed)``.  ``kept`` has one full row per group in the
-    input's column order.  ``removed`` holds every other row (surplus ids and
-    extra identical copies of the kept row), one row per removed input row.
-    NULLs compare equal, as in grouping.
+    ``__kept`` is 1 for the representative (smallest id) of each tuple, and
+    ``__removed`` counts the copies of that (tuple, id) that are surplus.
+    Both kept and removed rows derive from this one table, so storing it
+    once avoids computing the duplicate aggregates twice.
     """
     counts = copy_counts(df, cols, id_col)
     reps = group_representatives(counts, cols, id_col)
-    kept = reps.select(*cols, F.col("__rep").alias(id_col)).select(*df.columns)
     flagged = reps.select(*cols, F.col("__rep").alias(id_col), F.lit(1).alias("__is_rep"))
     c, f = counts.alias("c"), flagged.alias("f")
-    joined = c.join(f, _null_safe_on(c, f, cols + [id_col]), "left").select(
+    kept = F.coalesce(f["__is_rep"], F.lit(0))
+    return c.join(f, _null_safe_on(c, f, cols + [id_col]), "left").select(
         *[c[x] for x in cols + [id_col]],
-        (c["__copies"] - F.coalesce(f["__is_rep"], F.lit(0))).alias("__removed"),
+        kept.alias("__kept"),
+        (c["__copies"] - kept).alias("__removed"),
     )
-    removed = expand_counts(joined.filter(F.col("__removed") > 0), "__removed").select(*df.columns)
+
+
+def split_flags(flags: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``(kept, removed)`` rows, in ``columns`` order, from :func:`duplicate_flags`."""
+    kept = flags.filter(F.col("__kept") == 1).select(*columns)
+    removed = expand_counts(
+        flags.filter(F.col("__removed") > 0).drop("__kept"), "__removed"
+    ).select(*columns)
     return kept, removed
 
 
+def drop_duplicates(df: DataFrame, cols: list[str], id_col: str) -> tuple[DataFrame, DataFrame]:
+    """Keep one row per group of rows equal on ``cols``: the one with the smallest id.
+
+    Returns ``(kept, removed)``.  ``kept`` has one full row per group in the
+    input's column order.  ``removed`` holds every other row (surplus ids and
+    extra identical copies of the kept row), one row per removed input row.
+    NULLs compare equal, as in grouping.
+    """
+    return split_flags(duplicate_flags(df, cols, id_col), df.columns)
+
+
 def duplicate_status(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
     """One (id, status) row per input row: 'kept' for one row per group, else 'removed'."""
     kept, removed = drop_duplicates(df, cols, id_col)

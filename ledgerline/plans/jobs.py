@@ -120,8 +120,9 @@ def clean_stage(spark: SparkSession, landing: DataFrame, run: Run) -> DataFrame:
                                 "double spaces in name", "replace with single space")], retail.CLEAN_TABLE)
     collapsed = trimmed.withColumn("product_name", halve_space_runs("product_name"))
 
-    kept, removed = dedup.drop_duplicates(collapsed, retail.TUPLE_COLUMNS, "row_id")
-    removed = run.record("duplicates_removed", materialize(removed, spark, "duplicates"))
+    flags = materialize(dedup.duplicate_flags(collapsed, retail.TUPLE_COLUMNS, "row_id"), spark, "duplicates")
+    kept, removed = dedup.split_flags(flags, retail.ORDER_COLUMNS)
+    removed = run.record("duplicates_removed", removed)
     dup_rule = AuditRule(6, "duplicate_row", "ALL", F.lit(True), "duplicate row", "delete surplus copy")
     run.log(removed, [dup_rule], retail.CLEAN_TABLE, F.lit(collapsed.count()))
     unique = run.record("deduplicated", materialize(kept, spark, "deduplicated"))
