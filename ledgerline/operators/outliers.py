@@ -12,14 +12,15 @@ A window partitioned by group puts each group in one task; with few groups
 
 1. One partial aggregate per (group, metric) gives n, the NULL count and an
    approximate quantile sketch (``percentile_approx``) on a fine grid.
-2. For each target rank, the sketch brackets a narrow value band that must
-   contain the target; one more scan counts the values below the band and
-   sketches the values inside it.  This repeats while a band still holds
-   more than ``band_limit`` values, shrinking it by about the grid size
-   each round.
-3. The final band's distinct values are counted and ranked with a window
-   over the band only (at most ``band_limit`` values per target), and the
-   value whose cumulative rank covers the target is the exact bound.
+2. Non-NULL values are collapsed once into (value, count) pairs, a partial
+   aggregate that the following rounds read instead of the rows.
+3. For each target rank, the sketch brackets a narrow value band; a round
+   counts exactly the values below the band and the distinct values inside
+   it.  A band with more than ``band_limit`` distinct values is narrowed to
+   the bucket of an exact equal-width histogram that holds the target.
+4. The final band's distinct values are ranked with a window over the band
+   only, and the value whose cumulative rank covers the target is the exact
+   bound.
 
 If a sketch ever misses the target (the band does not cover it), the band
 is widened back to the previous one, so results are always exact.
@@ -94,116 +95,118 @@ def _band_from_sketch(qs: Column, local_rank: Column, count: Column) -> tuple[Co
     return F.element_at(qs, lo_i + 1), F.element_at(qs, hi_i + 1)
 
 
+def value_counts(long: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., metric, value, c): non-NULL values with their multiplicity.
+
+    A partial aggregate, so a value repeated on a large share of the rows
+    is combined map-side; every refinement round reads this table instead
+    of the rows.
+    """
+    return long.filter(F.col("value").isNotNull()).groupBy(*keys, "metric", "value").agg(
+        F.count(F.lit(1)).alias("c")
+    )
+
+
+def _in_band() -> Column:
+    lo_ok = F.col("lo").isNull() | (F.col("value") >= F.col("lo"))
+    hi_ok = F.col("hi").isNull() | (F.col("value") <= F.col("hi"))
+    return lo_ok & hi_ok
+
+
 def percentile_bounds(
     long: DataFrame,
     keys: list[str],
     band_limit: int = DEFAULT_BAND_LIMIT,
-    max_rounds: int = 8,
+    max_rounds: int = 16,
 ) -> DataFrame:
     """Exact floor-rank P01 and P99 per (keys, metric), without whole-group windows.
 
     ``long`` is (keys..., metric, value) as built by :func:`population_long`.
     Returns (keys..., metric, n, p01, p99).
+
+    Each target rank is searched in a value band: the first band comes from
+    a quantile sketch of the group; every round counts, exactly, the values
+    below the band and the distinct values inside it; a band with more than
+    ``band_limit`` distinct values is narrowed to the one bucket of an
+    equal-width histogram that holds the target rank (the bucket's own
+    smallest and largest values become the new band, so no value is lost to
+    rounding).  The final band is ranked with a window over its distinct
+    values only.
     """
     spark = long.sparkSession
     gm = keys + ["metric"]
     grid = [i / GRID for i in range(GRID + 1)]
-    stats = long.groupBy(*gm).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.percentile_approx("value", grid, ACCURACY).alias("qs"),
+    stats = materialize(
+        long.groupBy(*gm).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("value").isNull()).alias("nulls"),
+            F.percentile_approx("value", grid, ACCURACY).alias("qs"),
+        ),
+        spark,
+        "percentile-stats",
     )
-    stats = materialize(stats, spark, "percentile-stats")
-    targets = _targets(stats.select(*gm, "n", "nulls"))
-    active = targets.filter((F.col("target") > 0) & (F.col("k") > 0))
+    counts = materialize(value_counts(long, keys), spark, "percentile-values")
+    targets = _targets(stats.select(*gm, "n", "nulls")).filter((F.col("target") > 0) & (F.col("k") > 0))
 
-    # First band: the whole non-NULL range, or the sketch bracket.
     nonnull = F.col("n") - F.col("nulls")
     lo0, hi0 = _band_from_sketch(F.col("qs"), F.col("k"), nonnull)
     big = nonnull > band_limit
-    bands = active.join(stats.select(*gm, "qs"), gm).select(
+    bands = targets.join(stats.select(*gm, "qs"), gm).select(
         *gm, "bound", "k",
         F.when(big, lo0).alias("lo"),
         F.when(big, hi0).alias("hi"),
         F.lit(None).cast("double").alias("prev_lo"),
         F.lit(None).cast("double").alias("prev_hi"),
     )
-    values = long.filter(F.col("value").isNotNull()).select(*gm, "value")
+    band_cols = [*gm, "bound", "k", "lo", "hi", "prev_lo", "prev_hi"]
 
     converged = False
-    if stats.filter(nonnull > band_limit).limit(1).count() == 0:
-        # Every group is small enough to rank whole: no refinement round is needed.
-        converged = True
-        max_rounds = 0
     for _ in range(max_rounds):
-        bands = materialize(bands, spark, "percentile-bands")
-        in_band = values.join(broadcast_if_small(bands), gm).filter(
-            (F.col("hi").isNull() | (F.col("value") <= F.col("hi")))
-        )
-        lo_ok = F.col("lo").isNull() | (F.col("value") >= F.col("lo"))
-        measured = in_band.groupBy(*gm, "bound").agg(
-            F.count_if(~lo_ok).alias("below"),
-            F.count_if(lo_ok).alias("inside"),
-            F.percentile_approx(F.when(lo_ok, F.col("value")), grid, ACCURACY).alias("qs"),
+        bands = materialize(bands.select(*band_cols), spark, "percentile-bands")
+        joined = counts.join(broadcast_if_small(bands), gm)
+        below_lo = F.col("lo").isNotNull() & (F.col("value") < F.col("lo"))
+        inside = _in_band()
+        measured = joined.groupBy(*gm, "bound").agg(
+            F.sum(F.when(below_lo, F.col("c"))).alias("below"),
+            F.sum(F.when(inside, F.col("c"))).alias("inside"),
+            F.count_if(inside).alias("distinct_inside"),
         )
         checked = materialize(
             bands.join(measured, gm + ["bound"], "left").select(
-                *bands.columns,
+                *band_cols,
                 F.coalesce(F.col("below"), F.lit(0)).alias("below"),
                 F.coalesce(F.col("inside"), F.lit(0)).alias("inside"),
-                "qs",
+                F.coalesce(F.col("distinct_inside"), F.lit(0)).alias("distinct_inside"),
             ),
             spark,
             "percentile-measure",
         )
         covered = (F.col("below") < F.col("k")) & (F.col("k") <= F.col("below") + F.col("inside"))
-        missed = checked.filter(~covered)
-        wide = checked.filter(covered & (F.col("inside") > band_limit))
-        if missed.limit(1).count() == 0 and wide.limit(1).count() == 0:
+        wide = covered & (F.col("distinct_inside") > band_limit)
+        if checked.filter(~covered | wide).limit(1).count() == 0:
             bands = checked
             converged = True
             break
-        new_lo, new_hi = _band_from_sketch(
-            F.col("qs"), F.col("k") - F.col("below"), F.col("inside")
-        )
-        bands = checked.select(
-            *gm,
-            "bound",
-            "k",
-            F.when(~covered, F.col("prev_lo"))
-            .when(F.col("inside") > band_limit, new_lo)
-            .otherwise(F.col("lo"))
-            .alias("lo"),
-            F.when(~covered, F.col("prev_hi"))
-            .when(F.col("inside") > band_limit, new_hi)
-            .otherwise(F.col("hi"))
-            .alias("hi"),
-            F.when(~covered, F.col("prev_lo")).otherwise(F.col("lo")).alias("prev_lo"),
-            F.when(~covered, F.col("prev_hi")).otherwise(F.col("hi")).alias("prev_hi"),
-        )
+        bands = _next_bands(counts, checked, covered, wide, gm, band_cols)
 
     if converged:
-        final_bands = bands.select(*gm, "bound", "k", "lo", "hi")
+        final_bands = bands.select(*gm, "bound", "k", "lo", "hi", "below")
     else:
         # Rounds exhausted: rank the whole value range, which is always exact.
         final_bands = bands.select(
             *gm, "bound", "k", F.lit(None).cast("double").alias("lo"),
-            F.lit(None).cast("double").alias("hi"),
+            F.lit(None).cast("double").alias("hi"), F.lit(0).cast("bigint").alias("below"),
         )
     final_bands = materialize(final_bands, spark, "percentile-final")
-    in_band = values.join(broadcast_if_small(final_bands), gm).filter(
-        F.col("hi").isNull() | (F.col("value") <= F.col("hi"))
+    in_band = counts.join(broadcast_if_small(final_bands), gm).filter(_in_band())
+    w = Window.partitionBy(*gm, "bound").orderBy("value")
+    ranked = in_band.withColumn(
+        "cum", F.col("below") + F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    bucket = F.when(F.col("lo").isNull() | (F.col("value") >= F.col("lo")), F.col("value"))
-    counted = in_band.groupBy(*gm, "bound", "k", bucket.alias("v")).agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    w = Window.partitionBy(*gm, "bound").orderBy(F.col("v").asc_nulls_first())
-    ranked = counted.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     chosen = (
-        ranked.filter((F.col("cum") >= F.col("k")) & F.col("v").isNotNull())
+        ranked.filter(F.col("cum") >= F.col("k"))
         .groupBy(*gm, "bound")
-        .agg(F.min(F.struct("cum", "v"))["v"].alias("value"))
+        .agg(F.min(F.struct("cum", "value"))["value"].alias("value"))
     )
     picked = chosen.groupBy(*gm).pivot("bound", [b for b, _ in _BOUNDS]).agg(F.first("value"))
     return stats.select(*gm, F.col("n").cast("bigint").alias("n")).join(picked, gm, "left").select(
@@ -211,6 +214,47 @@ def percentile_bounds(
     )
 
 
+HISTOGRAM_BUCKETS = 1000
+
+
+def _next_bands(counts: DataFrame, checked: DataFrame, covered: Column, wide: Column,
+                gm: list[str], band_cols: list[str]) -> DataFrame:
+    """Narrow each wide band to the histogram bucket holding its target; widen missed ones.
+
+    A band that does not hold its target (only possible for a sketch
+    bracket) falls back to the previous band.  Settled bands stay as they are.
+    """
+    spark = counts.sparkSession
+    to_split = materialize(checked.filter(wide), spark, "percentile-split")
+    joined = counts.join(broadcast_if_small(to_split), gm).filter(_in_band())
+    edges = joined.groupBy(*gm, "bound").agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
+    located = joined.join(F.broadcast(edges), gm + ["bound"])
+    bucket = F.least(
+        F.floor((F.col("value") - F.col("vmin")) / (F.col("vmax") - F.col("vmin")) * HISTOGRAM_BUCKETS),
+        F.lit(HISTOGRAM_BUCKETS - 1),
+    ).cast("int")
+    hist = located.groupBy(*gm, "bound", "k", "below", bucket.alias("b")).agg(
+        F.sum("c").alias("rows"), F.min("value").alias("b_lo"), F.max("value").alias("b_hi")
+    )
+    w = Window.partitionBy(*gm, "bound").orderBy("b")
+    cum = F.col("below") + F.sum("rows").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    chosen = (
+        hist.withColumn("cum", cum)
+        .filter(F.col("cum") >= F.col("k"))
+        .groupBy(*gm, "bound")
+        .agg(F.min(F.struct("b", "b_lo", "b_hi")).alias("pick"))
+        .select(*gm, "bound", F.col("pick.b_lo").alias("new_lo"), F.col("pick.b_hi").alias("new_hi"))
+    )
+    merged = checked.join(chosen, gm + ["bound"], "left")
+    return merged.select(
+        *gm, "bound", "k",
+        F.when(~covered, F.col("prev_lo")).when(wide, F.col("new_lo")).otherwise(F.col("lo")).alias("lo"),
+        F.when(~covered, F.col("prev_hi")).when(wide, F.col("new_hi")).otherwise(F.col("hi")).alias("hi"),
+        F.when(~covered, F.lit(None).cast("double")).otherwise(F.col("lo")).alias("prev_lo"),
+        F.when(~covered, F.lit(None).cast("double")).otherwise(F.col("hi")).alias("prev_hi"),
+    )
+
+
 def approx_percentile_bounds(long: DataFrame, keys: list[str], rank_error: float = 0.001) -> DataFrame:
     """P01 and P99 per (keys, metric) within ``rank_error * n`` ranks, one pass.
 

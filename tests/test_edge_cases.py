@@ -269,3 +269,23 @@ def test_signed_integer_codes_print_like_printf(spark):
     df = _one_col(spark, ["501", "-12", "+7", "", "1.5", "00000123456"])
     got = [r[0] for r in df.select(integer_code_padded("v", 5)).collect()]
     assert got == ["00501", "-0012", "00007", "00000", "00000", "123456"]
+
+
+def test_banded_percentiles_on_skewed_groups(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(3000):
+        rows.append(("heavy", i, rng.paretovariate(1.1) * (1 if i % 2 else -1)))
+        rows.append(("ties", i, float(rng.randint(0, 5))))
+        rows.append(("hot", i, 42.0 if i % 3 == 0 else rng.uniform(0, 100)))
+        rows.append(("nulls", i, None if i % 4 == 0 else rng.gauss(0, 1)))
+    rows += [("tiny", 0, 1.0), ("tiny", 1, None)]
+    df = spark.createDataFrame(rows, "sub_category string, row_id long, value double")
+    long = df.select("sub_category", "row_id", F.lit("m").alias("metric"), "value")
+    exact = {r["sub_category"]: (r["n"], r["p01"], r["p99"])
+             for r in outliers.percentile_bounds_window(long, ["sub_category"]).collect()}
+    banded = {r["sub_category"]: (r["n"], r["p01"], r["p99"])
+              for r in outliers.percentile_bounds(long, ["sub_category"], band_limit=5).collect()}
+    assert banded == exact
