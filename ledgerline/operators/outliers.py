@@ -145,7 +145,7 @@ def percentile_bounds(
         spark,
         "percentile-stats",
     )
-    counts = materialize(value_counts(long, keys), spark, "percentile-values")
+    counts = value_counts(long, keys)
     targets = _targets(stats.select(*gm, "n", "nulls")).filter((F.col("target") > 0) & (F.col("k") > 0))
 
     nonnull = F.col("n") - F.col("nulls")
@@ -161,6 +161,14 @@ def percentile_bounds(
     band_cols = [*gm, "bound", "k", "lo", "hi", "prev_lo", "prev_hi"]
 
     converged = False
+    if stats.filter(nonnull > band_limit).limit(1).count() == 0:
+        # Every group has at most band_limit values: rank each whole range directly.
+        bands = bands.withColumn("below", F.lit(0).cast("bigint"))
+        converged = True
+        max_rounds = 0
+    else:
+        # Several rounds read the value counts: store them once.
+        counts = materialize(counts, spark, "percentile-values")
     for _ in range(max_rounds):
         bands = materialize(bands.select(*band_cols), spark, "percentile-bands")
         joined = counts.join(broadcast_if_small(bands), gm)
