@@ -12,7 +12,8 @@ from ledgerline.plans import clean_reports, landing_reports, mart
 from tests.conftest import data_root
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
-UNPARTITIONED_WINDOW = re.compile(r"Window \[.*\], \[\], \[")
+# A window specification that starts with a sort order or a frame has no partition key.
+UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\(([^,()]+ (ASC|DESC)|specifiedwindowframe)")
 
 QUERIES = [
     landing_reports.profile_issues, landing_reports.length_profile, landing_reports.check_domain,
@@ -37,3 +38,8 @@ def test_plan_runs_on_the_jvm_without_global_windows(spark, fn):
 def test_profile_reads_each_extract_once(spark):
     plan = _plan(landing_reports.profile_issues(spark, os.path.join(data_root(), "sf0.001")))
     assert len(re.findall(r"FileScan parquet", plan)) == 2
+
+
+def test_window_check_detects_a_global_window(spark):
+    plan = _plan(landing_reports.id_gap_ranges(spark, os.path.join(data_root(), "sf0.001")))
+    assert UNPARTITIONED_WINDOW.search(plan)
