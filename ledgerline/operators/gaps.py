@@ -1,8 +1,13 @@
 """Missing ids between 1 and the largest id.
 
 Gap runs are found with ``lead`` inside fixed-width id buckets, so every
-window partition holds at most one bucket of ids; the runs that cross
-bucket borders come from a small per-bucket summary.
+window partition holds at most one bucket of ids.  Runs that cross bucket
+borders are found on a hierarchy of bucket summaries: at each level the
+non-empty children of one parent (at most ``fanout`` of them) are ordered
+in a window partitioned by the parent.  Two consecutive non-empty buckets
+are neighbouring children of their lowest common parent, so every run is
+found exactly once, and no window ever holds more than one bucket of ids
+or ``fanout`` summaries, however sparse the ids are.
 """
 
 from __future__ import annotations
@@ -11,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
+DEFAULT_FANOUT = 1 << 10
+LONG_RANGE = 1 << 63
 
 
 def distinct_ids(df: DataFrame, id_col: str) -> DataFrame:
@@ -48,29 +55,37 @@ def id_gap_summary(ids: DataFrame) -> DataFrame:
     return per_digit.unionByName(total)
 
 
-def id_gap_ranges(ids: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def id_gap_ranges(ids: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                  fanout: int = DEFAULT_FANOUT) -> DataFrame:
     """Maximal runs of missing ids in 1..max as (gap_start, gap_end, gap_size)."""
-    pos = ids.filter(F.col("id") >= 1).withColumn("b", F.floor(F.col("id") / bucket_width))
+    pos = ids.filter(F.col("id") >= 1).withColumn("b", F.floor(F.col("id") / bucket_width).cast("bigint"))
     w = Window.partitionBy("b").orderBy("id")
-    inner = (
+    runs = (
         pos.withColumn("nxt", F.lead("id").over(w))
         .filter(F.col("nxt") - F.col("id") > 1)
         .select((F.col("id") + 1).alias("gap_start"), (F.col("nxt") - 1).alias("gap_end"))
     )
-    per_bucket = pos.groupBy("b").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-    wb = Window.orderBy("b")
-    across = (
-        per_bucket.withColumn("next_lo", F.lead("lo").over(wb))
-        .filter(F.col("next_lo") - F.col("hi") > 1)
-        .select((F.col("hi") + 1).alias("gap_start"), (F.col("next_lo") - 1).alias("gap_end"))
-    )
+    level = pos.groupBy(F.col("b").alias("key")).agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+    width = bucket_width
+    while True:
+        parent = F.floor(F.col("key") / fanout).cast("bigint")
+        children = level.withColumn("parent", parent)
+        wl = Window.partitionBy("parent").orderBy("key")
+        runs = runs.unionByName(
+            children.withColumn("next_lo", F.lead("lo").over(wl))
+            .filter(F.col("next_lo") - F.col("hi") > 1)
+            .select((F.col("hi") + 1).alias("gap_start"), (F.col("next_lo") - 1).alias("gap_end"))
+        )
+        width *= fanout
+        if width >= LONG_RANGE:
+            break
+        level = children.groupBy(F.col("parent").alias("key")).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     head = (
         pos.agg(F.min("id").alias("first"))
         .filter(F.col("first") > 1)
         .select(F.lit(1).cast("bigint").alias("gap_start"), (F.col("first") - 1).alias("gap_end"))
     )
-    runs = inner.unionByName(across).unionByName(head)
-    return runs.withColumn("gap_size", F.col("gap_end") - F.col("gap_start") + 1)
+    return runs.unionByName(head).withColumn("gap_size", F.col("gap_end") - F.col("gap_start") + 1)
 
 
 def explain_id_gaps(ids: DataFrame, audit: DataFrame, id_col: str = "row_id",

@@ -74,6 +74,8 @@ def test_gaps_are_listed_and_explained_by_latest_record(spark):
     ids = spark.createDataFrame([(1,), (2,), (5,), (9,)], "id long")
     runs = sorted(tuple(r) for r in gaps.id_gap_ranges(ids, bucket_width=4).collect())
     assert runs == [(3, 4, 2), (6, 8, 3)]
+    runs = sorted(tuple(r) for r in gaps.id_gap_ranges(ids, bucket_width=2, fanout=1 << 16).collect())
+    assert runs == [(3, 4, 2), (6, 8, 3)]
     # Made-up audit records for the test.
     audit = spark.createDataFrame(
         [(1, dt.datetime(2020, 1, 1), 3, "a", "old", "s"), (2, dt.datetime(2020, 1, 2), 3, "a", "new", "s"),
@@ -289,3 +291,19 @@ def test_banded_percentiles_on_skewed_groups(spark):
     banded = {r["sub_category"]: (r["n"], r["p01"], r["p99"])
               for r in outliers.percentile_bounds(long, ["sub_category"], band_limit=5).collect()}
     assert banded == exact
+
+
+def test_gap_runs_for_sparse_ids_match_a_scan(spark):
+    import random
+
+    rng = random.Random(3)
+    values = sorted({rng.randint(1, 5000) for _ in range(700)} | {9_000_000_000_000, 9_000_000_000_002})
+    ids = spark.createDataFrame([(v,) for v in values], "id long")
+    want, prev = [], 0
+    for v in values:
+        if v - prev > 1:
+            want.append((prev + 1, v - 1, v - prev - 1))
+        prev = v
+    for width, fanout in ((8, 1 << 8), (1 << 20, 1 << 10)):
+        got = sorted(tuple(r) for r in gaps.id_gap_ranges(ids, bucket_width=width, fanout=fanout).collect())
+        assert got == want

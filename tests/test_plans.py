@@ -18,6 +18,7 @@ UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\(([^,()]+ (ASC|DESC)|sp
 QUERIES = [
     landing_reports.profile_issues, landing_reports.length_profile, landing_reports.check_domain,
     landing_reports.duplicate_groups, landing_reports.enforce_contract, landing_reports.check_calendar,
+    landing_reports.id_gap_ranges,
     clean_reports.canonical_id, clean_reports.dependency_violation_rows, clean_reports.percentile_bounds,
     clean_reports.outlier_label, clean_reports.word_catalog, clean_reports.impute_from_peers,
     mart.kpi_core, mart.discount_analysis, mart.orders_analysis_ready, mart.reconcile_totals,
@@ -41,5 +42,8 @@ def test_profile_reads_each_extract_once(spark):
 
 
 def test_window_check_detects_a_global_window(spark):
-    plan = _plan(landing_reports.id_gap_ranges(spark, os.path.join(data_root(), "sf0.001")))
-    assert UNPARTITIONED_WINDOW.search(plan)
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.range(10).withColumn("next", F.lead("id").over(Window.orderBy("id")))
+    assert UNPARTITIONED_WINDOW.search(_plan(df))
