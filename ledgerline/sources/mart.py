@@ -3,18 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+                   partition_by: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Write each table under ``root/<name>`` unless it already exists.
 
-    An existing table is left unchanged.  Returns (table_name, row_count)
-    with the size of each stored table after the job.
+    An existing table is left unchanged.  ``partition_by`` maps a table to
+    ``(partition_column, tie_breaker)``: its rows are range-partitioned on
+    both columns before the write, so each task holds a few adjacent
+    partition values (few files) and a heavy value is split over several
+    tasks by the tie-breaker, and the files are laid out by the partition
+    column for pruning.  Returns (table_name, row_count) with the size of
+    each stored table after the job.
     """
     sizes = []
     for name, df in tables.items():
         path = f"{root.rstrip('/')}/{name}"
-        df.write.mode("ignore").parquet(path)
+        spec = (partition_by or {}).get(name)
+        if spec is None:
+            df.write.mode("ignore").parquet(path)
+        else:
+            column, tie = spec
+            df.repartitionByRange(F.col(column), F.col(tie)).write.mode("ignore").partitionBy(column).parquet(path)
         sizes.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(sizes, "table_name string, row_count bigint")
 
