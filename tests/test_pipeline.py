@@ -38,3 +38,21 @@ def test_every_removed_line_is_logged_and_counts_add_up(spark):
     assert validated.select("product_name", "product_id_std").distinct().groupBy("product_id_std").count().filter(
         "count > 1"
     ).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from ledgerline.plans import clean_reports, landing_reports, mart
+    from tests.oracle import rows_of
+
+    data = os.path.join(data_root(), "odd")
+    queries = [mart.kpi_core, clean_reports.percentile_bounds, landing_reports.drop_duplicates,
+               clean_reports.canonical_id, landing_reports.id_gap_ranges]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for parts in ("1", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append([rows_of(q(spark, data).collect()) for q in queries])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
