@@ -8,10 +8,14 @@ from ledgerline.plans import retail
 from ledgerline.plans.landing_reports import INGEST_EXTRACTS_SQL, typed_sql
 from ledgerline.sources.tables import arrival_pattern, new_run_dir
 from ledgerline.sources.versioned import merge_into, write_version
-from ledgerline.streaming.audit_mirror import mirror_audit_log
+from ledgerline.streaming.audit_mirror import mirror_audit_log, read_mirror
 from ledgerline.streaming.file_ingest import ingest_files
 
 
+def schema_of_log(spark: SparkSession, source: str) -> list[str]:
+    return spark.read.parquet(source).columns
+
+
 def audit_mirror_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the audit log into a new backup log, then restart once; return the backup.
 
@@ -21,7 +25,7 @@ def audit_mirror_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source = arrival_pattern(data_dir, retail.AUDIT_LOG)
     for _ in range(2):
         mirror_audit_log(spark, source, f"{root}/mirror", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/mirror")
+    return read_mirror(spark, f"{root}/mirror").select(*schema_of_log(spark, source))
 
 
 AUDIT_MIRROR_STREAM_SQL = "SELECT DISTINCT * FROM audit_log_landing"

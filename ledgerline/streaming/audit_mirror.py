@@ -5,23 +5,44 @@ is reduced to one record per log id and appended only with the ids the
 mirror does not hold yet, so a batch replayed after a failure or restart
 adds nothing: the sink is idempotent, and the checkpoint records which
 files were already read.
+
+Copies of a record are identical, ``logged_at`` included, so the mirror is
+stored partitioned by the UTC day of ``logged_at`` and a batch compares
+itself only with the days it touches, not with the whole mirror.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.sources.audit_store import read_log
 
+DAY_COLUMN = "logged_day"
+
+
+def logged_day(time_col: str = "logged_at"):
+    """Days since 1970-01-01 in UTC, independent of the session time zone."""
+    return F.floor(F.unix_seconds(F.col(time_col)) / 86400).cast("int")
+
+
+def read_mirror(spark: SparkSession, mirror_path: str) -> DataFrame:
+    """The mirrored records with their own columns only (no storage partition column)."""
+    return spark.read.parquet(mirror_path).drop(DAY_COLUMN)
+
 
 def _append_new(mirror_path: str, id_col: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        unique = batch.dropDuplicates([id_col])
+        unique = batch.dropDuplicates([id_col]).withColumn(DAY_COLUMN, logged_day())
         existing = read_log(spark, mirror_path)
         if existing is not None:
-            unique = unique.join(existing.select(id_col), id_col, "left_anti")
-        unique.write.mode("append").parquet(mirror_path)
+            days = [r[0] for r in unique.select(DAY_COLUMN).distinct().collect()]
+            touched = F.col(DAY_COLUMN).isin([d for d in days if d is not None])
+            if None in days:
+                touched = touched | F.col(DAY_COLUMN).isNull()
+            unique = unique.join(existing.filter(touched).select(id_col), id_col, "left_anti")
+        unique.write.mode("append").partitionBy(DAY_COLUMN).parquet(mirror_path)
 
     return write_batch
 
