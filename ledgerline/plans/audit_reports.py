@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans import retail
-from ledgerline.sources.audit_store import append_audit
+from ledgerline.sources.audit_store import append_audit, read_audit_log
 from ledgerline.sources.tables import new_run_dir, read_table
 
 LOG = "audit_log_landing"
@@ -59,7 +59,7 @@ def audit_append_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed audit records to a new, empty log and return the stored log."""
     path = new_run_dir(spark, "audit_log")
     append_audit(spark, _log(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return read_audit_log(spark, path)
 
 
 AUDIT_APPEND_LOG_SQL = f"""SELECT DISTINCT * FROM (

@@ -3,6 +3,11 @@
 Appends are idempotent: a record whose uniqueness key is already stored is
 skipped.  Parquet has no transactions, so each log has exactly one writer at
 a time; readers only ever see whole committed files.
+
+The log is stored partitioned by ``source_table`` and ``total_rows``, both
+part of the uniqueness key: a record can only collide with records in its
+own partition, so an append reads just the few partitions its batch touches
+(one per table size of the run), not the whole log.
 """
 
 from __future__ import annotations
@@ -13,14 +18,28 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.audit import AUDIT_COLUMNS, AUDIT_KEY
 
+PARTITION_COLUMNS = ["source_table", "total_rows"]
+AUDIT_SCHEMA = (
+    "log_id bigint, logged_at timestamp, row_id bigint, attribute string, reason string, "
+    "solution string, source_table string, total_rows bigint, status_log string"
+)
+
 
 def read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """Any Parquet log at ``path``, or None when nothing is stored there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
+def read_audit_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored audit log with its nine columns in order, or None if empty."""
+    if read_log(spark, path) is None:
+        return None
+    return spark.read.schema(AUDIT_SCHEMA).parquet(path).select(*AUDIT_COLUMNS)
+
+
 def unique_batch(records: DataFrame, key: list[str] = AUDIT_KEY, id_col: str = "log_id") -> DataFrame:
     """One record per non-NULL key (smallest id); NULL-key records kept once each.
 
@@ -47,9 +66,18 @@ def new_records(spark: SparkSession, records: DataFrame, path: str,
                 key: list[str] = AUDIT_KEY, id_col: str = "log_id") -> DataFrame:
     """Records of ``records`` not yet stored in the log at ``path``."""
     batch = unique_batch(records.select(*AUDIT_COLUMNS), key, id_col)
-    existing = read_log(spark, path)
+    existing = read_audit_log(spark, path)
     if existing is None:
         return batch
+    touched = None
+    for row in batch.select(*PARTITION_COLUMNS).distinct().collect():
+        same = F.col("source_table").eqNullSafe(F.lit(row[0])) & F.col("total_rows").eqNullSafe(
+            F.lit(row[1]).cast("bigint")
+        )
+        touched = same if touched is None else touched | same
+    if touched is None:
+        return batch
+    existing = existing.filter(touched)
     stored_keys = existing.select(*key).dropna()
     keyed = batch.dropna(subset=key).join(stored_keys, key, "left_anti")
     loose = batch.filter(F.greatest(*[F.col(k).isNull() for k in key])).join(
@@ -60,5 +88,6 @@ def new_records(spark: SparkSession, records: DataFrame, path: str,
 
 def append_audit(spark: SparkSession, records: DataFrame, path: str) -> str:
     """Append the records not yet present to the log at ``path``; return ``path``."""
-    new_records(spark, records, path).write.mode("append").parquet(path)
+    new = new_records(spark, records, path)
+    new.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
     return path
