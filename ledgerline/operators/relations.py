@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import broadcast_if_small, join_lookup
+from ledgerline.operators.joins import join_lookup
 
 
 def _unpivot(df: DataFrame, entries) -> DataFrame:
@@ -27,7 +27,9 @@ def check_domain(df: DataFrame, domains: dict[str, str], allowed: DataFrame,
     One row per (domain, observed value): its length, whether it is allowed
     exactly, the length of the allowed value equal to it after trimming,
     its row count and the table's row count.  Values outside the list are
-    kept.  One scan of ``df`` serves every domain.
+    kept.  One scan of ``df`` serves every domain; the observed and allowed
+    values are joined as distinct sets, so neither side is ever packed into
+    one row, whatever the size of a list.
     """
     long = _unpivot(
         df,
@@ -35,23 +37,27 @@ def check_domain(df: DataFrame, domains: dict[str, str], allowed: DataFrame,
     )
     observed = long.groupBy("value_domain", "value").agg(F.count(F.lit(1)).alias("row_count"))
     totals = observed.groupBy("value_domain").agg(F.sum("row_count").alias("total_rows"))
-    lists = allowed.groupBy(F.col(domain_col).alias("value_domain")).agg(
-        F.map_from_entries(
-            F.collect_set(F.struct(F.col(value_col), F.length(F.col(value_col))))
-        ).alias("allowed_lengths")
+    lists = allowed.select(
+        F.col(domain_col).alias("a_domain"), F.col(value_col).alias("a_value")
+    ).filter(F.col("a_value").isNotNull()).distinct()
+    exact = lists.select("a_domain", "a_value", F.lit(True).alias("in_list"))
+    trimmed = lists.select(
+        F.col("a_domain").alias("t_domain"), F.col("a_value").alias("t_value"),
+        F.length("a_value").alias("expected_length"),
     )
-    joined = observed.join(broadcast_if_small(lists, 10_000), "value_domain", "left").join(
-        totals, "value_domain"
+    o = observed.alias("o")
+    joined = (
+        o.join(exact, (F.col("o.value_domain") == F.col("a_domain")) & (F.col("o.value") == F.col("a_value")), "left")
+        .join(trimmed, (F.col("o.value_domain") == F.col("t_domain")) & (F.trim(F.col("o.value")) == F.col("t_value")),
+              "left")
+        .join(totals, "value_domain")
     )
-    v = F.col("value")
-    in_list = F.coalesce(F.array_contains(F.map_keys("allowed_lengths"), v), F.lit(False))
-    expected = F.try_element_at(F.col("allowed_lengths"), F.trim(v))
     return joined.select(
         "value_domain",
         "value",
-        F.length(v).alias("value_length"),
-        in_list.alias("in_list"),
-        expected.alias("expected_length"),
+        F.length("value").alias("value_length"),
+        F.coalesce(F.col("in_list"), F.lit(False)).alias("in_list"),
+        F.col("expected_length"),
         "row_count",
         F.col("total_rows").cast("bigint").alias("total_rows"),
     )
