@@ -1,11 +1,17 @@
 """Duplicate detection and removal without windows over the duplicate key.
 
-Rows are first collapsed to (tuple, id, copies) by a partial aggregate, and
-each tuple's representative id is found by a second aggregate.  Both combine
-map-side, so even a duplicate group holding a large share of the table never
-lands in one task before the shuffle.  The representative is attached with
-a join on (tuple, id), which is unique on both sides, so a big group's many
-ids hash to many partitions.
+Duplicates are rare, so every row first gets a 64-bit hash of its tuple and
+only the hash is counted (a narrow shuffle of longs).  A row whose hash
+occurs once has a unique tuple and is kept without further work.  Rows that
+share a hash (real duplicates, plus any hash collisions) are then grouped
+exactly on the full tuple, so the result never depends on the hash.
+
+Those candidate rows are collapsed to (tuple, id, copies) by a partial
+aggregate, and each tuple's representative id is found by a second
+aggregate.  Both combine map-side, so even a duplicate group holding a large
+share of the table never lands in one task before the shuffle.  The
+representative is attached with a join on (tuple, id), which is unique on
+both sides, so a big group's many ids hash to many partitions.
 """
 
 from __future__ import annotations
@@ -13,6 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import join_lookup
+
+_HASH = "__tuple_hash"
+
 
 # Largest count expanded by one task; larger counts are split and spread first.
 EXPAND_CHUNK = 100_000
@@ -50,6 +60,25 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
     return cond
 
 
+def split_by_tuple_hash(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``(unique, candidates)``: rows whose tuple hash occurs once, and all other rows.
+
+    Unique rows have a tuple no other row shares.  Candidates still need an
+    exact comparison on ``cols``.  Both keep ``df``'s columns.
+    """
+    hashed = df.withColumn(_HASH, F.xxhash64(*[F.col(c) for c in cols]))
+    shared = (
+        hashed.groupBy(_HASH).agg(F.count(F.lit(1)).alias("__n"))
+        .filter(F.col("__n") > 1)
+        .select(_HASH, F.lit(True).alias("__shared"))
+    )
+    flagged = join_lookup(hashed, shared, [_HASH], "left")
+    is_shared = F.coalesce(F.col("__shared"), F.lit(False))
+    unique = flagged.filter(~is_shared).select(*df.columns)
+    candidates = flagged.filter(is_shared).select(*df.columns)
+    return unique, candidates
+
+
 def copy_counts(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
     """(tuple, id, copies): identical rows collapsed with their multiplicity."""
     return df.groupBy(*cols, id_col).agg(F.count(F.lit(1)).alias("__copies"))
@@ -57,14 +86,19 @@ def copy_counts(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
 
 def duplicate_count(df: DataFrame, cols: list[str]) -> DataFrame:
     """Total rows, distinct tuples over ``cols`` and surplus rows."""
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-    return groups.agg(
-        F.sum("__n").cast("bigint").alias("total_rows"),
-        F.count(F.lit(1)).alias("unique_rows"),
-    ).select(
-        F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
-        "unique_rows",
-        (F.coalesce(F.col("total_rows"), F.lit(0)) - F.col("unique_rows")).cast("bigint").alias("surplus_rows"),
+    unique, candidates = split_by_tuple_hash(df, cols)
+    singles = unique.agg(F.count(F.lit(1)).alias("singles"))
+    groups = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("in_groups"),
+        F.count(F.lit(1)).alias("tuples"),
+    )
+    both = singles.crossJoin(groups)
+    total = F.col("singles") + F.col("in_groups")
+    distinct = F.col("singles") + F.col("tuples")
+    return both.select(
+        total.cast("bigint").alias("total_rows"),
+        distinct.cast("bigint").alias("unique_rows"),
+        (total - distinct).cast("bigint").alias("surplus_rows"),
     )
 
 
@@ -83,7 +117,8 @@ def duplicate_groups(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
     as its rows occur.  The list is built from the collapsed (id, copies)
     pairs, so identical copies cost one entry each.
     """
-    counts = copy_counts(df, cols, id_col)
+    _, candidates = split_by_tuple_hash(df, cols)
+    counts = copy_counts(candidates, cols, id_col)
     grouped = counts.groupBy(*cols).agg(
         F.min(id_col).alias("rep_row_id"),
         F.sum("__copies").cast("bigint").alias("group_size"),
@@ -108,16 +143,19 @@ def duplicate_flags(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
     Both kept and removed rows derive from this one table, so storing it
     once avoids computing the duplicate aggregates twice.
     """
-    counts = copy_counts(df, cols, id_col)
+    unique, candidates = split_by_tuple_hash(df, cols)
+    counts = copy_counts(candidates, cols, id_col)
     reps = group_representatives(counts, cols, id_col)
     flagged = reps.select(*cols, F.col("__rep").alias(id_col), F.lit(1).alias("__is_rep"))
     c, f = counts.alias("c"), flagged.alias("f")
     kept = F.coalesce(f["__is_rep"], F.lit(0))
-    return c.join(f, _null_safe_on(c, f, cols + [id_col]), "left").select(
+    exact = c.join(f, _null_safe_on(c, f, cols + [id_col]), "left").select(
         *[c[x] for x in cols + [id_col]],
         kept.alias("__kept"),
-        (c["__copies"] - kept).alias("__removed"),
+        (c["__copies"] - kept).cast("bigint").alias("__removed"),
     )
+    alone = unique.select(*cols, id_col, F.lit(1).alias("__kept"), F.lit(0).cast("bigint").alias("__removed"))
+    return alone.unionByName(exact)
 
 
 def split_flags(flags: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -307,3 +307,15 @@ def test_gap_runs_for_sparse_ids_match_a_scan(spark):
     for width, fanout in ((8, 1 << 8), (1 << 20, 1 << 10)):
         got = sorted(tuple(r) for r in gaps.id_gap_ranges(ids, bucket_width=width, fanout=fanout).collect())
         assert got == want
+
+
+def test_hash_collisions_are_resolved_exactly(spark):
+    # NULLs in different columns give the same 64-bit tuple hash; the rows still differ.
+    rows = [(1, "a", None), (2, None, "a"), (3, "a", None), (4, "b", "c")]
+    df = spark.createDataFrame(rows, "row_id long, x string, y string")
+    status = sorted(tuple(r) for r in dedup.duplicate_status(df, ["x", "y"], "row_id").collect())
+    assert status == [(1, "kept"), (2, "kept"), (3, "removed"), (4, "kept")]
+    counts = tuple(dedup.duplicate_count(df, ["x", "y"]).collect()[0])
+    assert counts == (4, 3, 1)
+    groups = [tuple(r) for r in dedup.duplicate_groups(df, ["x", "y"], "row_id").collect()]
+    assert groups == [(1, 2, "1,3")]
