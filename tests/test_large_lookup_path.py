@@ -18,6 +18,9 @@ CASES = [
     (clean_reports.impute_from_peers, clean_reports.IMPUTE_FROM_PEERS_SQL),
     (clean_reports.dependency_violation_rows, clean_reports.DEPENDENCY_VIOLATION_ROWS_SQL),
     (landing_reports.enforce_contract, landing_reports.ENFORCE_CONTRACT_SQL),
+    (landing_reports.drop_duplicates, landing_reports.DROP_DUPLICATES_SQL),
+    (landing_reports.duplicate_groups, landing_reports.DUPLICATE_GROUPS_SQL),
+    (landing_reports.duplicate_count, landing_reports.DUPLICATE_COUNT_SQL),
     (mart.orders_analysis_ready, mart.ORDERS_ANALYSIS_READY_SQL),
     (mart.discount_analysis, mart.DISCOUNT_ANALYSIS_SQL),
 ]
