@@ -56,3 +56,13 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_command_line_runs_the_pipeline(spark, tmp_path, capsys):
+    from ledgerline.__main__ import main
+
+    out = tmp_path / "bi"
+    assert main([os.path.join(data_root(), "sf0.001"), "--export", str(out)]) == 0
+    printed = capsys.readouterr().out
+    assert "validated" in printed and "kpi_core" in printed
+    assert (out / "kpi_core").exists()
