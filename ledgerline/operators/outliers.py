@@ -88,7 +88,7 @@ def percentile_bounds_window(long: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _band_from_sketch(qs: Column, local_rank: Column, count: Column) -> tuple[Column, Column]:
-    f = local_rank.cast("double") / count.cast("double")
+    f = F.try_divide(local_rank.cast("double"), count.cast("double"))
     j = F.floor(f * GRID).cast("int")
     lo_i = F.greatest(j - MARGIN_STEPS, F.lit(0))
     hi_i = F.least(j + MARGIN_STEPS + 1, F.lit(GRID))
@@ -237,10 +237,8 @@ def _next_bands(counts: DataFrame, checked: DataFrame, covered: Column, wide: Co
     joined = counts.join(broadcast_if_small(to_split), gm).filter(_in_band())
     edges = joined.groupBy(*gm, "bound").agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
     located = joined.join(F.broadcast(edges), gm + ["bound"])
-    bucket = F.least(
-        F.floor((F.col("value") - F.col("vmin")) / (F.col("vmax") - F.col("vmin")) * HISTOGRAM_BUCKETS),
-        F.lit(HISTOGRAM_BUCKETS - 1),
-    ).cast("int")
+    share = F.coalesce(F.try_divide(F.col("value") - F.col("vmin"), F.col("vmax") - F.col("vmin")), F.lit(0.0))
+    bucket = F.least(F.floor(share * HISTOGRAM_BUCKETS), F.lit(HISTOGRAM_BUCKETS - 1)).cast("int")
     hist = located.groupBy(*gm, "bound", "k", "below", bucket.alias("b")).agg(
         F.sum("c").alias("rows"), F.min("value").alias("b_lo"), F.max("value").alias("b_hi")
     )
@@ -284,7 +282,7 @@ def approx_percentile_bounds(long: DataFrame, keys: list[str], rank_error: float
     for name, pct in _BOUNDS:
         t = F.expr(f"(n * {pct}) div 100")
         k = t - F.col("nulls")
-        idx = F.round((k.cast("double") - 0.5) / nonnull.cast("double") * steps).cast("int")
+        idx = F.round(F.try_divide(k.cast("double") - 0.5, nonnull.cast("double")) * steps).cast("int")
         idx = F.least(F.greatest(idx, F.lit(0)), F.lit(steps))
         out.append(F.when((t > 0) & (k > 0), F.element_at("qs", idx + 1)).alias(name))
     return stats.select(*keys, "metric", F.col("n").cast("bigint").alias("n"), *out)

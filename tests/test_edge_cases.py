@@ -319,3 +319,12 @@ def test_hash_collisions_are_resolved_exactly(spark):
     assert counts == (4, 3, 1)
     groups = [tuple(r) for r in dedup.duplicate_groups(df, ["x", "y"], "row_id").collect()]
     assert groups == [(1, 2, "1,3")]
+
+
+def test_groups_of_only_nulls_give_null_bounds(spark):
+    df = spark.createDataFrame([("g", 1, None), ("g", 2, None), ("h", 3, 1.0)],
+                               "sub_category string, row_id long, value double")
+    long = df.select("sub_category", "row_id", F.lit("m").alias("metric"), "value")
+    for fn in (outliers.approx_percentile_bounds, outliers.percentile_bounds):
+        got = {r["sub_category"]: (r["p01"], r["p99"]) for r in fn(long, ["sub_category"]).collect()}
+        assert got == {"g": (None, None), "h": (None, None)}
