@@ -66,6 +66,8 @@ def id_gap_ranges(ids: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
         .select((F.col("id") + 1).alias("gap_start"), (F.col("nxt") - 1).alias("gap_end"))
     )
     level = pos.groupBy(F.col("b").alias("key")).agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+    # Climb only until one parent covers every id: the largest id bounds the levels needed.
+    top = pos.agg(F.max("id")).collect()[0][0] or 0
     width = bucket_width
     while True:
         parent = F.floor(F.col("key") / fanout).cast("bigint")
@@ -77,7 +79,7 @@ def id_gap_ranges(ids: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
             .select((F.col("hi") + 1).alias("gap_start"), (F.col("next_lo") - 1).alias("gap_end"))
         )
         width *= fanout
-        if width >= LONG_RANGE:
+        if width >= LONG_RANGE or width > top:
             break
         level = children.groupBy(F.col("parent").alias("key")).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     head = (
