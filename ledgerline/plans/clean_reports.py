@@ -340,7 +340,7 @@ FROM {CLEAN} GROUP BY category, sub_category"""
 
 # -- product identity --------------------------------------------------------
 
-def identity_rules(identity_map: DataFrame) -> list[AuditRule]:
+def identity_rules() -> list[AuditRule]:
     """Steps 17 and 18: rows of names with several ids, rows of ids with several names."""
     return [
         AuditRule(17, "name_many_ids", "product_name, product_id", F.col("__id_count") > 1,
@@ -367,7 +367,7 @@ def with_identity(df: DataFrame, identity_map: DataFrame) -> DataFrame:
 def canonical_id(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _clean(spark, data_dir)
     rows = with_identity(df, resolved_identity(df))
-    log_rules(spark, rows, identity_rules(rows)[:1], retail.CLEAN_TABLE)
+    log_rules(spark, rows, identity_rules()[:1], retail.CLEAN_TABLE)
     return rows.select("row_id", "canonical_id")
 
 
@@ -386,7 +386,7 @@ SELECT c.row_id, s.canonical_id FROM {CLEAN} c LEFT JOIN std s ON c.product_name
 def disambiguate_id(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _clean(spark, data_dir)
     rows = with_identity(df, resolved_identity(df))
-    log_rules(spark, rows, identity_rules(rows)[1:], retail.CLEAN_TABLE)
+    log_rules(spark, rows, identity_rules()[1:], retail.CLEAN_TABLE)
     return rows.select("row_id", "product_id_std")
 
 

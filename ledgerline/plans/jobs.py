@@ -164,7 +164,7 @@ def validate_stage(spark: SparkSession, clean: DataFrame, run: Run,
 
     ids = resolved_identity(patched)
     rows = materialize(with_identity(patched, ids), spark, "identified")
-    run.log(rows, identity_rules(rows), retail.CLEAN_TABLE)
+    run.log(rows, identity_rules(), retail.CLEAN_TABLE)
 
     run.log(rows, [invalid_row_rule()], retail.CLEAN_TABLE)
     kept, removed = checks.drop_invalid(rows.drop("__id_count"),
