@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources.tables import materialize
 
-# Lookups up to this many rows are broadcast once their size is known.
+# Lookups up to this many rows, and this many bytes of data, are broadcast once their size is known.
 DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 64 << 20
 # Copies of each lookup row in a uniformly salted join.
 DEFAULT_SALT_BUCKETS = 32
 # Rows of one key that a single join task should receive at most.
@@ -114,18 +115,34 @@ def join_lookup(
     if max_broadcast_rows is None:
         max_broadcast_rows = DEFAULT_BROADCAST_ROWS
     stored = materialize(small, spark, "lookup")
-    if stored.count() <= max_broadcast_rows:
+    rows, size = measure(stored)
+    if rows <= max_broadcast_rows and size <= DEFAULT_BROADCAST_BYTES:
         return big.join(F.broadcast(stored), on, how)
     return hot_key_join(big, stored, on, how, salt_source)
 
 
+def measure(df: DataFrame) -> tuple[int, int]:
+    """Row count and approximate data size in bytes, from one aggregate.
+
+    Text counts its UTF-8 bytes and every other value 8 bytes, a bound on
+    what a broadcast of ``df`` has to ship.
+    """
+    widths = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if f.dataType.typeName() == "string" else F.lit(8)
+        for f in df.schema.fields
+    ]
+    per_row = widths[0] if len(widths) == 1 else sum(widths[1:], widths[0])
+    row = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(per_row), F.lit(0))).collect()[0]
+    return int(row[0]), int(row[1])
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a lookup table after checking its row count.
+    """Broadcast hint for a lookup table after checking its rows and bytes.
 
-    Meant for lookup lists (allowed values, place lists) that are read
-    from small stored tables, where counting is cheap.  Larger inputs are
-    returned unhinted and joined by shuffle.
+    Meant for stored lookups (bands, bounds, lists) where measuring is
+    cheap.  Larger inputs are returned unhinted and joined by shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    rows, size = measure(df)
+    if rows <= max_rows and size <= DEFAULT_BROADCAST_BYTES:
         return F.broadcast(df)
     return df

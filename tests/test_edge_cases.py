@@ -328,3 +328,10 @@ def test_groups_of_only_nulls_give_null_bounds(spark):
     for fn in (outliers.approx_percentile_bounds, outliers.percentile_bounds):
         got = {r["sub_category"]: (r["p01"], r["p99"]) for r in fn(long, ["sub_category"]).collect()}
         assert got == {"g": (None, None), "h": (None, None)}
+
+
+def test_lookup_size_is_measured_in_rows_and_bytes(spark):
+    from ledgerline.operators.joins import measure
+
+    df = spark.createDataFrame([("abc", 1), ("é", None), (None, 3)], "s string, n long")
+    assert measure(df) == (3, 3 + 8 + 2 + 8 + 0 + 8)
