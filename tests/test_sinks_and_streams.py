@@ -149,3 +149,15 @@ def test_landing_round_trips_through_headered_csv(spark, scratch):
     back = retail.landing_csv(spark, paths)
     want = retail.landing(spark, odd).fillna("")
     assert rows_of(back.collect()) == rows_of(want.collect())
+
+
+def test_large_facts_are_stored_by_date(spark, scratch):
+    validated = retail.validated_snapshot(spark, _odd())
+    root = os.path.join(scratch, "star")
+    mart.publish_star(spark, validated, root, min_rows_per_partition=1)
+    assert any(name.startswith("date_key=") for name in os.listdir(os.path.join(root, "fact_orders")))
+    stored = spark.read.parquet(os.path.join(root, "fact_orders")).select(*mart.fact_table(validated).columns)
+    assert rows_of(stored.collect()) == rows_of(mart.fact_table(validated).collect())
+    small = os.path.join(scratch, "small")
+    mart.publish_star(spark, validated, small)
+    assert not any(name.startswith("date_key=") for name in os.listdir(os.path.join(small, "fact_orders")))
