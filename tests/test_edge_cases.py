@@ -335,3 +335,24 @@ def test_lookup_size_is_measured_in_rows_and_bytes(spark):
 
     df = spark.createDataFrame([("abc", 1), ("é", None), (None, 3)], "s string, n long")
     assert measure(df) == (3, 3 + 8 + 2 + 8 + 0 + 8)
+
+
+def test_postal_patch_changes_only_the_named_combination(spark):
+    from ledgerline.plans import clean_reports
+
+    # Made-up lines: one matches the patched postal code and city, the others differ slightly.
+    rows = [(1, "92024", "San Diego"), (2, "92024", "San Diego "), (3, "92025", "San Diego"), (4, "92024", "Encinitas")]
+    df = spark.createDataFrame(rows, "row_id long, postal_code string, city string")
+    got = dict(clean_reports.apply_postal_patch(df).select("row_id", "city").collect())
+    assert got == {1: "Encinitas", 2: "San Diego ", 3: "San Diego", 4: "Encinitas"}
+
+
+def test_product_specific_rewrites(spark):
+    names = ["DAX Wood Document Frame. 5 x 7", "GBC Standard Plastic Binding Systems' Combs",
+             "GBC Standard Plastic Binding Systems Combs"]
+    df = _one_col(spark, names, "product_name")
+    got = [r[0] for r in repair.rewrite_text(df, "product_name", retail.NAME_REWRITES).collect()]
+    assert got == ["DAX Wood Document Frame 5 x 7", "GBC Standard Plastic Binding Systems Combs",
+                   "GBC Standard Plastic Binding Systems Combs"]
+    review = dict(tuple(r) for r in repair.classify_text(df, "product_name", retail.NAME_REVIEW_PATTERNS).collect())
+    assert review == {"DAX Wood Document Frame. 5 x 7": "DAX", "GBC Standard Plastic Binding Systems' Combs": "GBC"}
