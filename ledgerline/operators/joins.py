@@ -8,14 +8,18 @@ or split the hot keys so one key's rows are spread over many tasks.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.sources.tables import materialize
 
-# Lookups up to this many rows, and this many bytes of data, are broadcast once their size is known.
+# Lookups up to this many rows are broadcast once their size is known (and their bytes are
+# within the session's spark.sql.autoBroadcastJoinThreshold).
 DEFAULT_BROADCAST_ROWS = 200_000
-DEFAULT_BROADCAST_BYTES = 64 << 20
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+          "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
 # Copies of each lookup row in a uniformly salted join.
 DEFAULT_SALT_BUCKETS = 32
 # Rows of one key that a single join task should receive at most.
@@ -106,21 +110,39 @@ def join_lookup(
 ) -> DataFrame:
     """Attach a per-key lookup (unique on ``on``) to a large, possibly skewed frame.
 
-    The lookup is written once to the shared work folder, so its row count
-    is read from file metadata and its lineage is not recomputed.  It is
-    broadcast when that count is at most ``max_broadcast_rows``; otherwise
-    the join splits the hot keys of ``big`` (see :func:`hot_key_join`).
+    The lookup is written once to the shared work folder, so measuring it
+    does not recompute its lineage.  It is broadcast when it has at most
+    ``max_broadcast_rows`` rows and its bytes are within the session's
+    broadcast threshold; otherwise the join splits the hot keys of ``big``
+    (see :func:`hot_key_join`).
     """
     spark = big.sparkSession
     if max_broadcast_rows is None:
         max_broadcast_rows = DEFAULT_BROADCAST_ROWS
     stored = materialize(small, spark, "lookup")
-    rows, size = measure(stored)
-    if rows <= max_broadcast_rows and size <= DEFAULT_BROADCAST_BYTES:
+    if _fits(stored, max_broadcast_rows):
         return big.join(F.broadcast(stored), on, how)
     return hot_key_join(big, stored, on, how, salt_source)
 
 
+def broadcast_byte_limit(spark) -> int:
+    """The session's broadcast threshold in bytes; 0 when broadcasting is switched off."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
+    match = re.fullmatch(r"(-?\d+)\s*([a-z]*)", text)
+    if not match or match.group(2) not in _UNITS:
+        return 10 << 20
+    value = int(match.group(1)) * _UNITS[match.group(2)]
+    return max(value, 0)
+
+
+def _fits(df: DataFrame, max_rows: int) -> bool:
+    limit = broadcast_byte_limit(df.sparkSession)
+    if limit == 0:
+        return False
+    rows, size = measure(df)
+    return rows <= max_rows and size <= limit
+
+
 def measure(df: DataFrame) -> tuple[int, int]:
     """Row count and approximate data size in bytes, from one aggregate.
 
@@ -142,7 +164,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     Meant for stored lookups (bands, bounds, lists) where measuring is
     cheap.  Larger inputs are returned unhinted and joined by shuffle.
     """
-    rows, size = measure(df)
-    if rows <= max_rows and size <= DEFAULT_BROADCAST_BYTES:
+    if _fits(df, max_rows):
         return F.broadcast(df)
     return df

@@ -356,3 +356,17 @@ def test_product_specific_rewrites(spark):
                    "GBC Standard Plastic Binding Systems Combs"]
     review = dict(tuple(r) for r in repair.classify_text(df, "product_name", retail.NAME_REVIEW_PATTERNS).collect())
     assert review == {"DAX Wood Document Frame. 5 x 7": "DAX", "GBC Standard Plastic Binding Systems' Combs": "GBC"}
+
+
+def test_broadcast_limit_follows_the_session(spark):
+    from ledgerline.operators.joins import broadcast_byte_limit
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20MB")
+        assert broadcast_byte_limit(spark) == 20 << 20
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert broadcast_byte_limit(spark) == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert broadcast_byte_limit(spark) > 0

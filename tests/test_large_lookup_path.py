@@ -36,3 +36,14 @@ def large_path(monkeypatch):
 def test_large_lookup_path_gives_same_rows(spark, large_path, fn, sql):
     path = os.path.join(data_root(), "sf0.01")
     assert_same(fn(spark, path), duck(path), sql)
+
+
+def test_queries_hold_with_broadcasts_switched_off(spark):
+    path = os.path.join(data_root(), "odd")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for fn, sql in CASES[:4]:
+            assert_same(fn(spark, path), duck(path), sql)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
