@@ -161,3 +161,41 @@ def test_large_facts_are_stored_by_date(spark, scratch):
     small = os.path.join(scratch, "small")
     mart.publish_star(spark, validated, small)
     assert not any(name.startswith("date_key=") for name in os.listdir(os.path.join(small, "fact_orders")))
+
+
+def test_csv_extracts_stream_exactly_once(spark, scratch):
+    from ledgerline.sources.csv_io import write_csv
+
+    odd = _odd()
+    headers = {v: k for k, v in retail.CSV_HEADERS.items()}
+    landing = retail.landing_extract(spark, odd, retail.EXTRACTS[0]).fillna("")
+    renamed = landing.select(*[F.col(c).alias(headers[c]) for c in landing.columns])
+    folder = os.path.join(scratch, "csv_landing")
+    first = renamed.filter(F.pmod(F.xxhash64(*renamed.columns), F.lit(2)) == 0)
+    second = renamed.filter(F.pmod(F.xxhash64(*renamed.columns), F.lit(2)) == 1)
+    write_csv(first.coalesce(1), os.path.join(folder, "part_a"))
+    table, checkpoint = os.path.join(scratch, "raw"), os.path.join(scratch, "cp")
+    pattern = os.path.join(folder, "part_*", "*.csv")
+    ingest_files(spark, [pattern], retail.ORDER_COLUMNS, retail.conform, table, checkpoint,
+                 csv_headers=retail.CSV_HEADERS)
+    write_csv(second.coalesce(1), os.path.join(folder, "part_b"))
+    ingest_files(spark, [pattern], retail.ORDER_COLUMNS, retail.conform, table, checkpoint,
+                 csv_headers=retail.CSV_HEADERS)
+    ingest_files(spark, [pattern], retail.ORDER_COLUMNS, retail.conform, table, checkpoint,
+                 csv_headers=retail.CSV_HEADERS)
+    got = spark.read.parquet(table)
+    assert rows_of(got.collect()) == rows_of(retail.conform(landing).collect())
+
+
+def test_csv_stream_refuses_a_reordered_file(spark, scratch):
+    from ledgerline.sources.csv_io import write_csv
+
+    headers = {v: k for k, v in retail.CSV_HEADERS.items()}
+    landing = retail.landing_extract(spark, _odd(), retail.EXTRACTS[0]).fillna("").limit(20)
+    renamed = landing.select(*[F.col(c).alias(headers[c]) for c in landing.columns])
+    folder = os.path.join(scratch, "csv_landing")
+    write_csv(renamed.coalesce(1), os.path.join(folder, "part_a"))
+    write_csv(renamed.select(*reversed(renamed.columns)).coalesce(1), os.path.join(folder, "part_b"))
+    with pytest.raises(Exception):
+        ingest_files(spark, [os.path.join(folder, "part_*", "*.csv")], retail.ORDER_COLUMNS, retail.conform,
+                     os.path.join(scratch, "raw"), os.path.join(scratch, "cp"), csv_headers=retail.CSV_HEADERS)
