@@ -33,7 +33,14 @@ from ledgerline.plans.clean_reports import (
     resolved_identity,
     with_identity,
 )
-from ledgerline.plans.clean_reports import BOUNDS_SQL, DELETE_SQL, FLAG_SQL, IDENTITY_SQL, NAME_REWRITE_SQL
+from ledgerline.plans.clean_reports import (
+    BOUNDS_SQL,
+    DELETE_SQL,
+    FLAG_SQL,
+    IDENTITY_SQL,
+    LABEL_SQL,
+    NAME_REWRITE_SQL,
+)
 from ledgerline.plans.landing_reports import (
     DISCOUNT_VALUE_SQL,
     LANDING_SQL,
@@ -312,3 +319,49 @@ UNION ALL SELECT 5, 'clean', (SELECT count(*) FROM cl)
 UNION ALL SELECT 6, 'invalid_removed', (SELECT count(*) FROM cl WHERE {DELETE_SQL})
 UNION ALL SELECT 7, 'validated', (SELECT count(*) FROM vd)
 UNION ALL SELECT 8, 'outlier_flagged', (SELECT count(*) FROM vd WHERE flag_percentiles <> 'OK')"""
+
+
+def removed_lines(run: Run) -> DataFrame:
+    """(stage, row_id, reason) for every line a run held back or removed."""
+    stages = dict(run.stages)
+    held = stages["quarantined"].select(
+        F.lit("quarantined").alias("stage"), "row_id",
+        F.concat(F.lit("breaks "), F.array_join("failed_rules", ", ")).alias("reason"),
+    )
+    copies = stages["duplicates_removed"].select(
+        F.lit("duplicate").alias("stage"), "row_id", F.lit("duplicate row").alias("reason")
+    )
+    invalid = stages["invalid_removed"].select(
+        F.lit("invalid").alias("stage"), "row_id",
+        checks.first_rule_label(retail.business_rules(), retail.OK_LABEL).alias("reason"),
+    )
+    return held.unionByName(copies).unionByName(invalid)
+
+
+def pipeline_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing line one run of cleaning and validation held back or removed, and why.
+
+    Lines breaking the clean contract are held back with the rules they
+    break, surplus copies are removed as duplicates, and invalid lines with
+    the first business rule they break.
+    """
+    run = new_run(spark, "removals")
+    clean = clean_stage(spark, retail.landing(spark, data_dir), run)
+    validate_stage(spark, clean, run)
+    return removed_lines(run)
+
+
+_HELD_RULES_SQL = ", ".join([
+    "CASE WHEN length(customer_id) <> 8 THEN 'customer_id_length' END",
+    "CASE WHEN length(order_id) <> 14 THEN 'order_id_length' END",
+    "CASE WHEN length(product_id) <> 15 THEN 'product_id_length' END",
+    "CASE WHEN quantity < 0 THEN 'quantity_negative' END",
+    f"CASE WHEN {REQUIRED_NULL_SQL} THEN 'required_missing' END",
+    "CASE WHEN sales < 0 THEN 'sales_negative' END",
+])
+PIPELINE_REMOVALS_SQL = f"""WITH {clean_ctes(LANDING_SQL)}, cl AS ({_CLEAN_SELECT_SQL}),
+held AS (SELECT row_id, list_sort(list_filter([{_HELD_RULES_SQL}], lambda x: x IS NOT NULL)) AS rules FROM m),
+copies AS (SELECT row_id, row_number() OVER (PARTITION BY {_TUPLE_SQL} ORDER BY row_id) AS copy FROM c2)
+SELECT 'quarantined' AS stage, row_id, 'breaks ' || array_to_string(rules, ', ') AS reason FROM held WHERE len(rules) > 0
+UNION ALL SELECT 'duplicate', row_id, 'duplicate row' FROM copies WHERE copy > 1
+UNION ALL SELECT 'invalid', row_id, {LABEL_SQL} FROM cl WHERE {DELETE_SQL}"""
