@@ -66,3 +66,26 @@ def test_command_line_runs_the_pipeline(spark, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "validated" in printed and "kpi_core" in printed
     assert (out / "kpi_core").exists()
+
+
+def test_results_do_not_depend_on_ansi_mode(spark):
+    from ledgerline.plans import clean_reports, landing_reports, mart
+    from tests.oracle import assert_same, duck
+
+    data = os.path.join(data_root(), "odd")
+    con = duck(data)
+    cases = [
+        (landing_reports.ingest_extracts, landing_reports.INGEST_EXTRACTS_SQL),
+        (landing_reports.impute_with_flag, landing_reports.IMPUTE_WITH_FLAG_SQL),
+        (landing_reports.check_calendar, landing_reports.CHECK_CALENDAR_SQL),
+        (clean_reports.group_stats, clean_reports.GROUP_STATS_SQL),
+        (clean_reports.percentile_bounds, clean_reports.PERCENTILE_BOUNDS_SQL),
+        (mart.kpi_core, mart.KPI_CORE_SQL),
+    ]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for fn, sql in cases:
+            assert_same(fn(spark, data), con, sql)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
