@@ -51,7 +51,7 @@ from ledgerline.plans.landing_reports import (
 )
 from ledgerline.plans.mart import KPI_SQL, STAR_TABLES_SQL
 from ledgerline.plans.mart import publish_star
-from ledgerline.sources.audit_store import append_audit
+from ledgerline.sources.audit_store import append_audit, read_audit_log
 from ledgerline.sources.snapshot import snapshot_table
 from ledgerline.sources.tables import materialize, new_run_dir
 
@@ -365,3 +365,79 @@ copies AS (SELECT row_id, row_number() OVER (PARTITION BY {_TUPLE_SQL} ORDER BY
 SELECT 'quarantined' AS stage, row_id, 'breaks ' || array_to_string(rules, ', ') AS reason FROM held WHERE len(rules) > 0
 UNION ALL SELECT 'duplicate', row_id, 'duplicate row' FROM copies WHERE copy > 1
 UNION ALL SELECT 'invalid', row_id, {LABEL_SQL} FROM cl WHERE {DELETE_SQL}"""
+
+
+# -- audit coverage ----------------------------------------------------------
+
+# The solution text each removing audit rule writes, by the removal stage it records.
+REMOVAL_SOLUTIONS = {
+    "quarantined": "quarantine line",
+    "duplicate": "delete surplus copy",
+    "invalid": "delete row",
+}
+
+
+def coverage_of(removed: DataFrame, log: DataFrame) -> DataFrame:
+    """Per removal stage, how far the audit log accounts for the removed lines.
+
+    ``removed`` holds (stage, row_id, ...) per removed line, ``log`` the
+    audit records.  Ids are matched within a stage, once per distinct id
+    (identical records are stored once), with NULL ids matching each other.
+    Columns: ``removed_lines``, ``removed_ids``, ``logged_ids`` (removed ids
+    with a removal record), ``unlogged_ids`` (removed ids without one) and
+    ``logged_not_removed`` (ids with a removal record whose line was kept).
+    Both sides are stacked and grouped once on (stage, id) instead of
+    joined: grouping matches NULL ids without a NULL-safe join, and partial
+    aggregation collapses a hot id map-side before the shuffle.
+    """
+    stage_of = F.create_map(*[F.lit(v) for pair in REMOVAL_SOLUTIONS.items() for v in pair[::-1]])
+    lines = removed.select("stage", F.col("row_id").cast("bigint").alias("row_id"),
+                           F.lit(1).cast("bigint").alias("lines"), F.lit(False).alias("logged"))
+    logged = (log.filter(F.col("solution").isin(*REMOVAL_SOLUTIONS.values()))
+              .select(stage_of[F.col("solution")].alias("stage"), F.col("row_id").cast("bigint").alias("row_id"),
+                      F.lit(0).cast("bigint").alias("lines"), F.lit(True).alias("logged")))
+    per_id = (lines.unionByName(logged).groupBy("stage", "row_id")
+              .agg(F.sum("lines").alias("lines"), F.bool_or("logged").alias("logged"))
+              .withColumn("removed", F.col("lines") > 0))
+    return per_id.groupBy("stage").agg(
+        F.sum("lines").cast("bigint").alias("removed_lines"),
+        F.count_if("removed").alias("removed_ids"),
+        F.count_if(F.col("removed") & F.col("logged")).alias("logged_ids"),
+        F.count_if(F.col("removed") & ~F.col("logged")).alias("unlogged_ids"),
+        F.count_if(~F.col("removed") & F.col("logged")).alias("logged_not_removed"),
+    )
+
+
+def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one run's audit log records every line the run removed, per removal stage.
+
+    Runs cleaning and validation, then compares the lines each stage held
+    back or removed with the removal records in the run's stored audit log.
+    ``unlogged_ids`` above zero means a removal left no trace; a positive
+    ``logged_not_removed`` means the log claims removals that did not
+    happen (invalid lines the business rules label but keep, such as a
+    discount above 1).
+    """
+    run = new_run(spark, "audit-coverage")
+    clean = clean_stage(spark, retail.landing(spark, data_dir), run)
+    validate_stage(spark, clean, run)
+    return coverage_of(removed_lines(run), read_audit_log(spark, run.audit_log))
+
+
+AUDIT_COVERAGE_SQL = f"""WITH {clean_ctes(LANDING_SQL)}, cl AS ({_CLEAN_SELECT_SQL}),
+held AS (SELECT row_id, list_filter([{_HELD_RULES_SQL}], lambda x: x IS NOT NULL) AS rules FROM m),
+copies AS (SELECT row_id, row_number() OVER (PARTITION BY {_TUPLE_SQL} ORDER BY row_id) AS copy FROM c2),
+removed AS (SELECT 'quarantined' AS stage, row_id FROM held WHERE len(rules) > 0
+    UNION ALL SELECT 'duplicate', row_id FROM copies WHERE copy > 1
+    UNION ALL SELECT 'invalid', row_id FROM cl WHERE {DELETE_SQL}),
+lines AS (SELECT stage, row_id::BIGINT AS row_id, count(*) AS lines FROM removed GROUP BY ALL),
+logged AS (SELECT DISTINCT stage, row_id::BIGINT AS row_id FROM (
+    SELECT 'quarantined' AS stage, row_id FROM held WHERE len(rules) > 0
+    UNION ALL SELECT 'duplicate', row_id FROM copies WHERE copy > 1
+    UNION ALL SELECT 'invalid', row_id FROM cl WHERE {LABEL_SQL} <> 'Data OK')),
+b AS (SELECT coalesce(r.stage, l.stage) AS stage, r.lines, r.stage IS NOT NULL AS removed, l.stage IS NOT NULL AS logged
+      FROM lines r FULL JOIN logged l ON r.stage = l.stage AND r.row_id IS NOT DISTINCT FROM l.row_id)
+SELECT stage, coalesce(sum(lines), 0)::BIGINT AS removed_lines, count_if(removed)::BIGINT AS removed_ids,
+    count_if(removed AND logged)::BIGINT AS logged_ids, count_if(removed AND NOT logged)::BIGINT AS unlogged_ids,
+    count_if(logged AND NOT removed)::BIGINT AS logged_not_removed
+FROM b GROUP BY stage"""

@@ -89,3 +89,22 @@ def test_results_do_not_depend_on_ansi_mode(spark):
             assert_same(fn(spark, data), con, sql)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_coverage_counts_ids_once_and_matches_null_ids(spark):
+    removed = spark.createDataFrame(
+        [("duplicate", 1), ("duplicate", 1), ("duplicate", None), ("invalid", 7), ("invalid", 8)],
+        "stage string, row_id bigint",
+    )
+    # Made-up audit records: id 1 twice, the NULL id, id 7 and id 9 (a line that was kept).
+    log = spark.createDataFrame(
+        [(1, "delete surplus copy"), (1, "delete surplus copy"), (None, "delete surplus copy"),
+         (7, "delete row"), (9, "delete row"), (8, "set to 0 and flag NO")],
+        "row_id bigint, solution string",
+    )
+    got = {r["stage"]: r.asDict() for r in jobs.coverage_of(removed, log).collect()}
+    assert got["duplicate"] == {"stage": "duplicate", "removed_lines": 3, "removed_ids": 2, "logged_ids": 2,
+                                "unlogged_ids": 0, "logged_not_removed": 0}
+    assert got["invalid"] == {"stage": "invalid", "removed_lines": 2, "removed_ids": 2, "logged_ids": 1,
+                              "unlogged_ids": 1, "logged_not_removed": 1}
+    assert set(got) == {"duplicate", "invalid"}
