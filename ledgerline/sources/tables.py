@@ -67,6 +67,41 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Workspace:
+    """The intermediate Parquet tables of one run, below the shared work folder.
+
+    ``drop`` deletes a table that this workspace stored itself, once no later
+    step reads it, so a long run does not keep every stage on disk.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, name)
+        self._stored: dict[str, str] = {}
+        self._count = 0
+
+    def path(self, name: str) -> str:
+        """A fresh path for files that a step writes itself."""
+        self._count += 1
+        return f"{self.root}/{name}-{self._count}"
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` under ``name`` and return it read back; an earlier table of that name stays."""
+        path = self.path(name)
+        df.write.mode("errorifexists").parquet(path)
+        self._stored[path] = name
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str, keep_latest: bool = False) -> None:
+        """Delete the stored tables of these names, or all of them but the latest of each name."""
+        for name in names:
+            paths = [path for path, stored in self._stored.items() if stored == name]
+            for path in paths[:-1] if keep_latest else paths:
+                target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+                del self._stored[path]
+
+
 def arrival_pattern(data_dir: str, name: str) -> str:
     """Glob matching the files of table ``name`` that land in ``data_dir``.
 
