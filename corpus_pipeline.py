@@ -35,8 +35,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share; one row per copy, shuffled."""
-    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.struct("*").alias("document"))
-    return mixing.deal_mix(mixing.mix_sources(sized)).select("document.*")
+    return mixing.deal_mix(docs, mixing.word_count(F.col("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -162,14 +162,27 @@ def mix_sources(
     )
 
 
-def deal_mix(mixed: DataFrame, seed: int = 17) -> DataFrame:
-    """One row for each copy in the mix, each shard in one partition run and shuffled within.
+def deal_mix(docs: DataFrame, size: Column, id_column: str = "doc_id", source_column: str = "source", **options) -> DataFrame:
+    """The mix itself: the rows of ``docs``, once for each copy, dealt to shards and shuffled there.
 
-    Takes what ``mix_sources`` returns and gives its rows with ``shard`` instead of ``shards``.
+    ``size`` counts the words of a row; ``options`` are those of ``mix_sources``.  Rows of a shard lie together
+    in runs of a random order; the columns are those of ``docs``.  The choice is made on ids, sources and sizes
+    alone, and joined to the rows by a hash of all their columns, so whole texts move only with their own copies.
+    Equal rows are told apart by a number.
     """
-    copies = mixed.select("*", F.posexplode("shards").alias("copy", "shard")).drop("shards")
-    order = F.xxhash64(F.lit(seed), *(F.col(f"`{name}`") for name in mixed.columns if name != "shards"), "copy")
-    return copies.repartitionByRange("shard", order).sortWithinPartitions("shard", order).drop("copy")
+    turn = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    row = F.xxhash64(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+    small = docs.select(row, F.col(f"`{id_column}`").alias("id"), F.col(f"`{source_column}`").alias("source"), size.alias("size"))
+    mixed = mix_sources(small.withColumn("turn", turn), "id", **options).where(F.size("shards") > 0)
+    chosen = mixed.select(F.col("row").alias("mixed_row"), F.col("turn").alias("mixed_turn"), "shards")
+    whole = docs.select(row, F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("document")).withColumn("turn", turn)
+    # The difference keeps the turn out of the join's keys, so the rows stay where the numbering put them.
+    copies = whole.join(chosen, (F.col("row") == F.col("mixed_row")) & (F.col("turn") - F.col("mixed_turn") == 0)).select(
+        "document", "row", F.posexplode("shards").alias("copy", "shard")
+    )
+    order = F.xxhash64(F.lit(options.get("seed", 17)), "row", "copy")
+    dealt = copies.withColumn("place", order)
+    return dealt.repartition("shard", F.pmod("place", F.lit(8))).sortWithinPartitions("shard", "place").select("document.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -227,7 +227,11 @@ def test_mix_meets_targets(spark):
     assert {s for r in found for s in r.shards} == set(range(5)) and max(len(r.shards) for r in found) <= 2
     again = mixing.mix_sources(docs, shards=5, shard_blocks=8)
     assert sorted((str(r.doc_id), r.shards) for r in again.collect()) == sorted((str(r.doc_id), r.shards) for r in found)
-    assert mixing.deal_mix(mixed).count() == sum(len(r.shards) for r in found)
+    repeated = docs.unionByName(docs.where("doc_id < 20"))
+    dealt = Counter(tuple(r) for r in mixing.deal_mix(repeated, mixing.F.col("size")).collect())
+    given = Counter(tuple(r) for r in repeated.collect())
+    assert repeated.columns == mixing.deal_mix(repeated, mixing.F.col("size")).columns
+    assert 700 < sum(dealt.values()) and all(n <= 2 * given[row] for row, n in dealt.items())
     assert mixing.mix_sources(docs.limit(0)).collect() == []
 
 
