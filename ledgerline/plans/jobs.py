@@ -38,18 +38,8 @@ from ledgerline.plans.clean_reports import (
     DELETE_SQL,
     FLAG_SQL,
     IDENTITY_SQL,
-    LABEL_SQL,
-    NAME_REWRITE_SQL,
 )
-from ledgerline.plans.landing_reports import (
-    DISCOUNT_VALUE_SQL,
-    LANDING_SQL,
-    RECODE_CATEGORY_SQL,
-    REQUIRED_NULL_SQL,
-    place_lookup,
-    typed_sql,
-)
-from ledgerline.plans.mart import KPI_SQL, STAR_TABLES_SQL
+from ledgerline.plans.landing_reports import place_lookup
 from ledgerline.plans.mart import publish_star
 from ledgerline.sources.audit_store import append_audit, read_audit_log
 from ledgerline.sources.snapshot import snapshot_table
@@ -213,6 +203,7 @@ def end_to_end_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing extracts through cleaning, validation and the star schema to the KPI view."""
     run = new_run(spark, "end-to-end")
     clean = clean_stage(spark, retail.landing(spark, data_dir), run)
+    place_report(clean, place_lookup(spark, data_dir), run)
     validated, _ = validate_stage(spark, clean, run)
     publish_star(spark, validated, f"{run.root}/star")
     return spark.table("kpi_core")
@@ -242,46 +233,7 @@ def pipeline_row_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_sizes(run)
 
 
-# -- the pipeline stated in SQL ---------------------------------------------
-
-_STRING_COLUMNS = [c for c in retail.ORDER_COLUMNS
-                   if c not in ("row_id", "order_date", "ship_date", "sales", "quantity", "profit")]
-_TUPLE_SQL = ", ".join(retail.TUPLE_COLUMNS)
-_TRIMMED_SQL = ", ".join(
-    f"trim({c}, ' ') AS {c}" if c in _STRING_COLUMNS else c for c in retail.ORDER_COLUMNS
-)
-
-
-def clean_ctes(landing_sql: str) -> str:
-    """The cleaning steps as SQL CTEs, from landing text (``t``) to imputed regions (``rg``)."""
-    return f"""t AS {typed_sql(landing_sql)},
-m AS (SELECT * REPLACE (CASE WHEN discount = '' THEN 'BLANK' ELSE discount END AS discount,
-        CASE WHEN region = '' OR contains(region, '--') THEN 'Unknown' ELSE region END AS region,
-        replace(product_name, '  ', ' ') AS product_name) FROM t),
-ok AS (SELECT * FROM m WHERE NOT (coalesce(length(order_id) <> 14, false) OR coalesce(length(customer_id) <> 8, false)
-        OR coalesce(length(product_id) <> 15, false) OR {REQUIRED_NULL_SQL}
-        OR coalesce(sales < 0, false) OR coalesce(quantity < 0, false))),
-tr AS (SELECT {_TRIMMED_SQL} FROM ok),
-c2 AS (SELECT * REPLACE (replace(product_name, '  ', ' ') AS product_name) FROM tr),
-dd AS (SELECT min(row_id) AS row_id, {_TUPLE_SQL} FROM c2 GROUP BY {_TUPLE_SQL}),
-rc AS (SELECT * REPLACE ({RECODE_CATEGORY_SQL} AS category) FROM dd),
-im AS (SELECT * REPLACE (CASE WHEN discount = 'BLANK' THEN 0::DECIMAL(4,2) ELSE {DISCOUNT_VALUE_SQL} END AS discount),
-        CASE WHEN discount = 'BLANK' THEN 'NO' ELSE 'YES' END AS discount_flag FROM rc),
-donors AS (SELECT state, postal_code, min(region) AS donor FROM im
-           WHERE region IS DISTINCT FROM 'Unknown' GROUP BY state, postal_code),
-rg AS (SELECT im.* REPLACE (CASE WHEN im.region = 'Unknown' THEN coalesce(d.donor, im.region) ELSE im.region END AS region)
-       FROM im LEFT JOIN donors d ON im.state = d.state AND im.postal_code = d.postal_code)"""
-
-
-_CLEAN_SELECT_SQL = "SELECT " + ", ".join(
-    c if c != "product_name" else f"{NAME_REWRITE_SQL} AS product_name" for c in CLEAN_COLUMNS
-) + " FROM rg"
-
-
-def clean_sql(landing_sql: str) -> str:
-    """The cleaning stage in SQL, from landing text to the 20 clean columns."""
-    return f"WITH {clean_ctes(landing_sql)} {_CLEAN_SELECT_SQL}"
-
+# -- the validation stage stated in SQL ---------------------------------------------
 
 def validated_sql(clean_relation: str) -> str:
     """The validation stage in SQL, from a clean relation to the 23 validated columns."""
@@ -304,21 +256,7 @@ SELECT k.*, CASE WHEN coalesce(f1, 'OK') = 'OK' AND coalesce(f2, 'OK') = 'OK' AN
 FROM k LEFT JOIN w ON k.row_id = w.row_id"""
 
 
-CLEAN_ORDERS_JOB_SQL = clean_sql(LANDING_SQL)
 VALIDATE_ORDERS_JOB_SQL = validated_sql("orders_clean_snapshot")
-END_TO_END_KPI_SQL = f"""WITH cl AS ({CLEAN_ORDERS_JOB_SQL}), vd AS ({validated_sql("cl")}),
-{STAR_TABLES_SQL.replace("orders_validated_snapshot", "vd")}
-{KPI_SQL}"""
-
-PIPELINE_ROW_FLOW_SQL = f"""WITH {clean_ctes(LANDING_SQL)}, cl AS ({_CLEAN_SELECT_SQL}), vd AS ({validated_sql("cl")})
-SELECT 1 AS step, 'raw' AS stage, (SELECT count(*) FROM t)::BIGINT AS row_count
-UNION ALL SELECT 2, 'quarantined', (SELECT count(*) FROM m) - (SELECT count(*) FROM ok)
-UNION ALL SELECT 3, 'duplicates_removed', (SELECT count(*) FROM c2) - (SELECT count(*) FROM dd)
-UNION ALL SELECT 4, 'deduplicated', (SELECT count(*) FROM dd)
-UNION ALL SELECT 5, 'clean', (SELECT count(*) FROM cl)
-UNION ALL SELECT 6, 'invalid_removed', (SELECT count(*) FROM cl WHERE {DELETE_SQL})
-UNION ALL SELECT 7, 'validated', (SELECT count(*) FROM vd)
-UNION ALL SELECT 8, 'outlier_flagged', (SELECT count(*) FROM vd WHERE flag_percentiles <> 'OK')"""
 
 
 def removed_lines(run: Run) -> DataFrame:
@@ -351,22 +289,6 @@ def pipeline_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     return removed_lines(run)
 
 
-_HELD_RULES_SQL = ", ".join([
-    "CASE WHEN length(customer_id) <> 8 THEN 'customer_id_length' END",
-    "CASE WHEN length(order_id) <> 14 THEN 'order_id_length' END",
-    "CASE WHEN length(product_id) <> 15 THEN 'product_id_length' END",
-    "CASE WHEN quantity < 0 THEN 'quantity_negative' END",
-    f"CASE WHEN {REQUIRED_NULL_SQL} THEN 'required_missing' END",
-    "CASE WHEN sales < 0 THEN 'sales_negative' END",
-])
-PIPELINE_REMOVALS_SQL = f"""WITH {clean_ctes(LANDING_SQL)}, cl AS ({_CLEAN_SELECT_SQL}),
-held AS (SELECT row_id, list_sort(list_filter([{_HELD_RULES_SQL}], lambda x: x IS NOT NULL)) AS rules FROM m),
-copies AS (SELECT row_id, row_number() OVER (PARTITION BY {_TUPLE_SQL} ORDER BY row_id) AS copy FROM c2)
-SELECT 'quarantined' AS stage, row_id, 'breaks ' || array_to_string(rules, ', ') AS reason FROM held WHERE len(rules) > 0
-UNION ALL SELECT 'duplicate', row_id, 'duplicate row' FROM copies WHERE copy > 1
-UNION ALL SELECT 'invalid', row_id, {LABEL_SQL} FROM cl WHERE {DELETE_SQL}"""
-
-
 # -- audit coverage ----------------------------------------------------------
 
 # The solution text each removing audit rule writes, by the removal stage it records.
@@ -422,22 +344,3 @@ def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_stage(spark, retail.landing(spark, data_dir), run)
     validate_stage(spark, clean, run)
     return coverage_of(removed_lines(run), read_audit_log(spark, run.audit_log))
-
-
-AUDIT_COVERAGE_SQL = f"""WITH {clean_ctes(LANDING_SQL)}, cl AS ({_CLEAN_SELECT_SQL}),
-held AS (SELECT row_id, list_filter([{_HELD_RULES_SQL}], lambda x: x IS NOT NULL) AS rules FROM m),
-copies AS (SELECT row_id, row_number() OVER (PARTITION BY {_TUPLE_SQL} ORDER BY row_id) AS copy FROM c2),
-removed AS (SELECT 'quarantined' AS stage, row_id FROM held WHERE len(rules) > 0
-    UNION ALL SELECT 'duplicate', row_id FROM copies WHERE copy > 1
-    UNION ALL SELECT 'invalid', row_id FROM cl WHERE {DELETE_SQL}),
-lines AS (SELECT stage, row_id::BIGINT AS row_id, count(*) AS lines FROM removed GROUP BY ALL),
-logged AS (SELECT DISTINCT stage, row_id::BIGINT AS row_id FROM (
-    SELECT 'quarantined' AS stage, row_id FROM held WHERE len(rules) > 0
-    UNION ALL SELECT 'duplicate', row_id FROM copies WHERE copy > 1
-    UNION ALL SELECT 'invalid', row_id FROM cl WHERE {LABEL_SQL} <> 'Data OK')),
-b AS (SELECT coalesce(r.stage, l.stage) AS stage, r.lines, r.stage IS NOT NULL AS removed, l.stage IS NOT NULL AS logged
-      FROM lines r FULL JOIN logged l ON r.stage = l.stage AND r.row_id IS NOT DISTINCT FROM l.row_id)
-SELECT stage, coalesce(sum(lines), 0)::BIGINT AS removed_lines, count_if(removed)::BIGINT AS removed_ids,
-    count_if(removed AND logged)::BIGINT AS logged_ids, count_if(removed AND NOT logged)::BIGINT AS unlogged_ids,
-    count_if(logged AND NOT removed)::BIGINT AS logged_not_removed
-FROM b GROUP BY stage"""

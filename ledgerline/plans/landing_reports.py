@@ -246,7 +246,7 @@ def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = materialize(dedup.duplicate_flags(df, retail.TUPLE_COLUMNS, "row_id"), spark, "duplicates")
     kept, removed = dedup.split_flags(flags, df.columns)
     rule = AuditRule(6, "duplicate_row", "ALL", F.lit(True), "duplicate row", "delete surplus copy")
-    log_rules(spark, removed, [rule], retail.CLEAN_TABLE)
+    log_rules(spark, removed, [rule], retail.CLEAN_TABLE, total_rows=F.lit(df.count()))
     return kept.select("row_id", F.lit("kept").alias("status")).unionByName(
         removed.select("row_id", F.lit("removed").alias("status"))
     )

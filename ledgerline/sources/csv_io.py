@@ -31,5 +31,6 @@ def read_csv_typed(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
     """Read CSV written by :func:`write_csv`, converting columns to ``like``'s types."""
     # An unquoted empty field is NULL; a quoted "" must stay the empty string,
     # so no text value may be mistaken for the NULL marker on reading.
-    options = dict(CSV_OPTIONS, nullValue="\u0000")
+    # Texts may hold line breaks, so a record can span lines.
+    options = dict(CSV_OPTIONS, nullValue="\u0000", multiLine="true")
     return spark.read.options(**options).schema(like.schema).csv(path)

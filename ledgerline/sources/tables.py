@@ -105,7 +105,8 @@ class Workspace:
 def arrival_pattern(data_dir: str, name: str) -> str:
     """Glob matching the files of table ``name`` that land in ``data_dir``.
 
-    A file stream over this pattern picks up every later delivery named
-    ``<name>*.parquet`` in the same folder.
+    A file stream over this pattern picks up ``<name>.parquet`` and every later
+    delivery in the same folder named ``<name>-<anything>.parquet``, but no
+    other table whose name begins alike.
     """
-    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+    return f"{data_dir.rstrip('/')}/{name}{{,-*}}.parquet"

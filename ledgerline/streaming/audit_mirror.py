@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources.audit_store import read_log
+from ledgerline.streaming.file_ingest import ANY_AGE
 
 DAY_COLUMN = "logged_day"
 
@@ -56,7 +57,7 @@ def mirror_audit_log(spark: SparkSession, log_path: str, mirror_path: str, check
     unchanged.
     """
     schema = spark.read.parquet(log_path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.option("maxFileAge", ANY_AGE).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (

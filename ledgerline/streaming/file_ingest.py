@@ -37,6 +37,10 @@ def _csv_stream(spark: SparkSession, src: str, header_to_column: dict[str, str],
     )
 
 
+#: By default a stream skips files much older than the newest one, and would lose late deliveries.
+ANY_AGE = "36500d"
+
+
 def ingest_files(spark: SparkSession, sources: list[str], columns: list[str],
                  transform: Callable[[DataFrame], DataFrame], table_path: str, checkpoint: str,
                  max_files_per_trigger: int | None = None,
@@ -48,7 +52,7 @@ def ingest_files(spark: SparkSession, sources: list[str], columns: list[str],
     """
     streams = []
     for src in sources:
-        reader = spark.readStream
+        reader = spark.readStream.option("maxFileAge", ANY_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         if csv_headers is not None:

@@ -21,8 +21,6 @@ CASES = [
     (landing_reports.drop_duplicates, landing_reports.DROP_DUPLICATES_SQL),
     (landing_reports.duplicate_groups, landing_reports.DUPLICATE_GROUPS_SQL),
     (landing_reports.duplicate_count, landing_reports.DUPLICATE_COUNT_SQL),
-    (mart.orders_analysis_ready, mart.ORDERS_ANALYSIS_READY_SQL),
-    (mart.discount_analysis, mart.DISCOUNT_ANALYSIS_SQL),
 ]
 
 

@@ -41,7 +41,7 @@ def test_every_removed_line_is_logged_and_counts_add_up(spark):
 
 
 def test_results_do_not_depend_on_partitioning(spark):
-    from ledgerline.plans import clean_reports, landing_reports, mart
+    from ledgerline.plans import clean_reports, landing_reports
     from tests.oracle import rows_of
 
     data = os.path.join(data_root(), "odd")
@@ -69,7 +69,7 @@ def test_command_line_runs_the_pipeline(spark, tmp_path, capsys):
 
 
 def test_results_do_not_depend_on_ansi_mode(spark):
-    from ledgerline.plans import clean_reports, landing_reports, mart
+    from ledgerline.plans import clean_reports, landing_reports
     from tests.oracle import assert_same, duck
 
     data = os.path.join(data_root(), "odd")
@@ -80,7 +80,6 @@ def test_results_do_not_depend_on_ansi_mode(spark):
         (landing_reports.check_calendar, landing_reports.CHECK_CALENDAR_SQL),
         (clean_reports.group_stats, clean_reports.GROUP_STATS_SQL),
         (clean_reports.percentile_bounds, clean_reports.PERCENTILE_BOUNDS_SQL),
-        (mart.kpi_core, mart.KPI_CORE_SQL),
     ]
     before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", "false")

@@ -4,6 +4,7 @@ file streams that survive restarts."""
 from __future__ import annotations
 
 import os
+import time
 import tempfile
 
 import pytest
@@ -61,7 +62,7 @@ def test_star_rerun_changes_nothing(spark, scratch):
 def test_csv_round_trip_keeps_rows(spark, scratch):
     # Made-up values chosen to stress quoting, padding and NULL versus empty text.
     df = spark.createDataFrame(
-        [(1, ' a, "b" ', None, 1.5), (2, "", "x", None), (3, "  lead", "trail  ", 0.1 + 0.2)],
+        [(1, ' a, "b" ', None, 1.5), (2, "", "x", None), (3, "  lead", "trail  ", 0.1 + 0.2), (4, "two\nlines", "x", 1.0)],
         "id long, s string, t string, d double",
     )
     path = write_csv(df, os.path.join(scratch, "csv"))
@@ -151,16 +152,34 @@ def test_landing_round_trips_through_headered_csv(spark, scratch):
     assert rows_of(back.collect()) == rows_of(want.collect())
 
 
-def test_large_facts_are_stored_by_date(spark, scratch):
+def test_fact_keeps_its_columns_and_incomplete_tables_are_refused(spark, scratch):
     validated = retail.validated_snapshot(spark, _odd())
     root = os.path.join(scratch, "star")
-    mart.publish_star(spark, validated, root, min_rows_per_partition=1)
-    assert any(name.startswith("date_key=") for name in os.listdir(os.path.join(root, "fact_orders")))
-    stored = spark.read.parquet(os.path.join(root, "fact_orders")).select(*mart.fact_table(validated).columns)
+    mart.publish_star(spark, validated, root)
+    stored = spark.read.parquet(os.path.join(root, "fact_orders"))
+    assert stored.columns == mart.fact_table(validated).columns
     assert rows_of(stored.collect()) == rows_of(mart.fact_table(validated).collect())
-    small = os.path.join(scratch, "small")
-    mart.publish_star(spark, validated, small)
-    assert not any(name.startswith("date_key=") for name in os.listdir(os.path.join(small, "fact_orders")))
+    os.remove(os.path.join(root, "fact_orders", "_SUCCESS"))
+    with pytest.raises(ValueError, match="incomplete"):
+        mart.publish_star(spark, validated, root)
+
+
+def test_late_dated_files_arrive_once(spark, scratch):
+    log = spark.read.parquet(os.path.join(_odd(), "audit_log_landing.parquet"))
+    landing = os.path.join(scratch, "late")
+    os.makedirs(landing)
+    mirror, checkpoint = os.path.join(scratch, "mirror"), os.path.join(scratch, "cp")
+    first, late = _split_into_files(spark, log, landing, "audit", 2)
+    os.rename(late, late + ".waiting")
+    mirror_audit_log(spark, os.path.join(landing, "*.parquet"), mirror, checkpoint)
+    os.rename(late + ".waiting", late)
+    month_ago = time.time() - 30 * 86400
+    for name in os.listdir(late):
+        os.utime(os.path.join(late, name), (month_ago, month_ago))
+    for _ in range(2):
+        mirror_audit_log(spark, os.path.join(landing, "*.parquet"), mirror, checkpoint)
+    got = spark.read.parquet(mirror).select(*AUDIT_COLUMNS)
+    assert rows_of(got.collect()) == rows_of(log.distinct().collect())
 
 
 def test_csv_extracts_stream_exactly_once(spark, scratch):
