@@ -25,10 +25,12 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: Runs that may hold an encoded key: base64 (either alphabet, also broken into lines of at least 40
-#: characters) or hex of either case.  DER starts with a SEQUENCE, SSH keys with a length below 256.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:MI|MC|MH|MF|MD|ME|AAAA)[A-Za-z0-9+/_-]{30,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: Runs that may hold an encoded key: base64 (either alphabet, also broken into lines) or hex of either
+#: case.  DER starts with a SEQUENCE, public SSH keys with a length below 256, private ones with their name.
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:MI|MC|MH|MF|MD|ME|AAAA|b3Blbn)[A-Za-z0-9+/_-]{30,}={0,2}")
+_NEXT_LINE = re.compile(r"\r?\n([A-Za-z0-9+/_-]+={0,2})")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}(?![0-9A-Fa-f])")
+_SSH_PRIVATE = b"openssh-key-v1\0"
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
 
 
@@ -58,7 +60,7 @@ def is_der_key(data: bytes) -> bool:
     """Whether the bytes are one DER sequence shaped like a private or public key.
 
     The lengths of the outer sequence and of all its parts must fill it exactly.  It must start with a
-    version number (private keys) or an algorithm sequence that names an object id (public keys).
+    version number (private keys) or an algorithm sequence that names an object id (public and encrypted keys).
     """
     whole = _der_element(data, 0)
     if not whole or whole[0] != 0x30 or whole[2] != len(data):
@@ -76,21 +78,52 @@ def is_der_key(data: bytes) -> bool:
     if tag == 0x02:
         return end - start == 1 and data[start] <= 3 and any(t in (0x02, 0x04, 0x30) for t, _, _ in parts[1:])
     inner = _der_element(data, start) if tag == 0x30 else None
-    return bool(inner) and inner[0] == 0x06 and parts[1][0] == 0x03
+    return bool(inner) and inner[0] == 0x06 and parts[1][0] in (0x03, 0x04)
 
 
 def is_ssh_key(data: bytes) -> bool:
-    """Whether the bytes are length-prefixed fields that fill them exactly, the first a key type's name."""
-    fields, at = [], 0
+    """Whether the bytes are a public or private SSH key whose length-prefixed fields fill them exactly.
+
+    The first field of a public key names its type.  A private key file starts with a fixed name, three
+    fields on its encryption and the number of keys; a field for each public key and one for the rest follow.
+    """
+    private = data.startswith(_SSH_PRIVATE)
+    fields, at = [], len(_SSH_PRIVATE) if private else 0
     while at + 4 <= len(data):
+        if private and len(fields) == 3:
+            fields.append(data[at : at + 4])
+            at += 4
+            continue
         end = at + 4 + int.from_bytes(data[at : at + 4], "big")
         if end > len(data):
             return False
         fields.append(data[at + 4 : end])
         at = end
+    if private:
+        return at == len(data) and len(fields) >= 6 and len(fields) == 5 + int.from_bytes(fields[3], "big")
     return at == len(data) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
 
 
+def _base64_key(text: str, line: re.Match) -> tuple[int | None, int]:
+    """The kind of the key that starts with a base64 line, or None, and where to read on.
+
+    A key broken into lines has lines of one width and perhaps a shorter last one.  The line after a key can
+    look like its last line (``-----END``), and several keys can have a line each, so all three ends are tried.
+    """
+    ends, width = [line.end()], len(line[0])
+    while (following := _NEXT_LINE.match(text, ends[-1])) and len(following[1]) <= width:
+        ends.append(following.end())
+        if len(following[1]) < width:
+            break
+    for end in dict.fromkeys((ends[0], ends[-2:][0], ends[-1])):
+        data = _unbase64(text[line.start() : end])
+        if data and is_der_key(data):
+            return 3, end
+        if data and is_ssh_key(data):
+            return 4, end
+    return None, ends[-2:][0]
+
+
 def is_signed_token(run: str) -> bool:
     """Whether the first part of a dotted run is a JSON object that names a signing algorithm."""
     try:
@@ -107,10 +140,12 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    for m in _BASE64.finditer(text):
-        data = _unbase64(m[0])
-        if data and (is_der_key(data) or is_ssh_key(data)):
-            found.append((m.start(), 3 if data[0] == 0x30 else 4, m.end()))
+    line = _BASE64.search(text)
+    while line:
+        kind, end = _base64_key(text, line)
+        if kind is not None:
+            found.append((line.start(), kind, end))
+        line = _BASE64.search(text, end)
     for m in _HEX_KEY.finditer(text):
         if len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
             found.append((m.start(), 3, m.end()))

@@ -156,6 +156,23 @@ def test_secret_spans():
     assert kinds(f"see {token}, eyJub3RhdG9rZW4.abcdef.abc") == [("signed_token", token)]
     ssh = base64.b64encode(b"".join(len(f).to_bytes(4, "big") + f for f in (b"ssh-ed25519", bytes(32)))).decode()
     assert kinds(f"ssh-ed25519 {ssh} me") == [("ssh_key", ssh)]
+    assert kinds(f"{ssh}\n{ssh}\nwords") == [("ssh_key", ssh)] * 2
+
+
+@pytest.mark.parametrize("filler", range(6))
+def test_armoured_keys_of_any_length(filler):
+    """Made-up keys; whether base64 ends in a padding or a full line depends on their length."""
+    rng = random.Random(filler)
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    der = _der(0x30, _der(0x30, _der(6, b"\x2a\x03")) + _der(4, rng.randbytes(160 + filler)))
+    ssh = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(rng.randbytes(51)) + field(rng.randbytes(130 + filler))
+    for data, kind in ((der, "der_key"), (ssh, "ssh_key")):
+        for width in (64, 76, 4 * -(-len(data) // 3)):
+            encoded = base64.b64encode(data).decode()
+            body = "\n".join(encoded[i : i + width] for i in range(0, len(encoded), width))
+            text = f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----\n"
+            found = [(secret_scan.KINDS[k], text[a:b]) for a, k, b in secret_scan.find_secrets(text)]
+            assert found == [(kind, body)]
 
 
 def test_plain_patterns():
