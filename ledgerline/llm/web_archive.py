@@ -28,6 +28,8 @@ from ledgerline.sources.tables import Workspace
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.tsv"
 #: A task starts a new package at this size, and one read covers about so many bytes of records.
 PACKAGE_BYTES, READ_BYTES = 512 << 20, 4 << 20
+#: Records are unpacked from steps of this size, since what a step holds beyond its record is copied.
+_STEP = 16 << 10
 #: Shorter payloads are stored again: a reference would not be smaller.
 LEAST_REVISIT = 100
 
@@ -178,10 +180,16 @@ def _records(data: bytes) -> Iterator[tuple[dict[str, str], dict[str, str], byte
     def fields(block: bytes) -> dict[str, str]:
         return {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in block.decode("utf-8", "replace").split("\r\n")[1:])}
 
-    while data:
-        member = zlib.decompressobj(wbits=31)
-        head, _, rest = (member.decompress(data) + member.flush()).partition(b"\r\n\r\n")
-        data = member.unused_data
+    at = 0
+    while at < len(data):
+        member, parts = zlib.decompressobj(wbits=31), []
+        while not member.eof:
+            if at >= len(data):
+                raise ValueError("the last record is cut off")
+            parts.append(member.decompress(data[at : at + _STEP]))
+            at = min(at + _STEP, len(data))
+        at -= len(member.unused_data)
+        head, _, rest = b"".join(parts).partition(b"\r\n\r\n")
         warc = fields(head)
         http, _, payload = rest[: int(warc["content-length"])].partition(b"\r\n\r\n")
         yield warc, fields(http), payload
