@@ -4,10 +4,13 @@ Each half of the vectors has a codebook of its own, and the pairs of codes form
 lives in the cell of its two nearest codes and looks for partners in the nearest cells, in the order of their
 distance.  How many cells it visits is learned from known near-duplicates, so that the visits reach a wanted
 share of them.  Whatever is found is verified with the exact cosine.
+
+Equal vectors are collapsed first and take part as one vector with a count, so copies are never compared.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,15 +88,16 @@ def _compare(cosine: float):
         if len(own) and len(other):
             linked = units[0] @ units[1].T >= cosine
             marks, their_marks = own["mark"].to_numpy(), other["mark"].to_numpy()
+            copies, their_copies = own["copies"].to_numpy(np.float64), other["copies"].to_numpy(np.float64)
             cell, their_home = int(own["cell"].iloc[0]), other["home"].to_numpy()
             # Two vectors of this cell meet twice here, once on either side; others may meet in both their cells.
             linked &= (their_home != cell)[None, :] | (marks[:, None] < their_marks[None, :])
             visited = np.array(own["cells"].tolist(), np.int64)
             for foreign in np.unique(their_home[(their_home < cell) & linked.any(axis=0)]):
                 linked[np.ix_((visited == foreign).any(axis=1), their_home == foreign)] = False
-            for names, totals in ((marks, linked.sum(axis=1)), (their_marks, linked.sum(axis=0))):
+            for names, totals in ((marks, linked @ their_copies), (their_marks, copies @ linked)):
                 for mark, total in zip(names[totals > 0].tolist(), totals[totals > 0].tolist()):
-                    counts[mark] = counts.get(mark, 0) + total
+                    counts[mark] = counts.get(mark, 0) + int(total)
             edges = _spanning(linked, marks, their_marks)
         return pd.DataFrame(
             [(mark, total, None) for mark, total in counts.items()] + [(a, 0, b) for a, b in edges], columns=["mark", "links", "partner"]
@@ -133,8 +137,8 @@ def near_duplicate_vectors(
 
     Returns ``id_column``, ``n_links`` (other vectors found with at least this cosine), ``component_id`` (the
     smallest id reachable through links) and ``kept`` (whether that is the vector's own id).  Vectors that are
-    null or zero, or hold a null or non-finite component, link with nothing; so do vectors of another width
-    than the first of the sample.  Rows that repeat an id are vectors of their own.
+    null or zero, or hold a null or non-finite component, link with nothing; vectors of another width than the
+    first of the sample link only with their copies.  Rows that repeat an id are vectors of their own.
 
     Codebooks and the number of visits are fitted on at most about ``sample_rows`` vectors, chosen by a hash.
     Every vector is indexed, in cells of about ``cell_rows``.  A cell of any size is compared in parts.
@@ -143,27 +147,25 @@ def near_duplicate_vectors(
     given = vectors.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{vector_column}`").cast("array<double>").alias("vector"))
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mark = TaskContext.get().partitionId() << 33
         for batch in batches:
             units = []
             for vector in batch["vector"].to_pylist():
                 unit = np.array(vector, np.float64) if vector and None not in vector else np.zeros(1)
                 unit = unit / np.abs(unit).max() if np.isfinite(unit).all() and unit.any() else np.zeros(1)
                 units.append((unit / np.linalg.norm(unit)).tobytes() if unit.any() else None)
-            marks = pa.array(range(mark, mark + len(units)), pa.int64())
-            mark += len(units)
-            yield pa.RecordBatch.from_arrays([batch["id"], marks, pa.array(units, pa.binary())], ["id", "mark", "unit"])
+            digests = [unit and hashlib.blake2b(unit, digest_size=16).digest() for unit in units]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(digests, pa.binary()), pa.array(units, pa.binary())], ["id", "digest", "unit"])
 
     kind = given.schema["id"].dataType.simpleString()
-    rows = work.store(given.mapInArrow(normalise, f"id {kind}, mark long, unit binary"), "units")
-    usable = rows.where("unit is not null")
+    rows = work.store(given.mapInArrow(normalise, f"id {kind}, digest binary, unit binary"), "units")
+    distinct = rows.where("unit is not null").groupBy("digest", "unit").agg(F.count("*").alias("copies"), F.min("id").alias("least_id"))
+    usable = work.store(distinct.withColumn("mark", F.monotonically_increasing_id()), "distinct")
     count = usable.count()
-    chosen = usable.where(F.pmod(F.xxhash64("mark"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_rows / max(1, count)))
-    drawn = [row.unit for row in chosen.select("unit", "mark").orderBy("mark").collect()]
+    chosen = usable.where(F.pmod(F.xxhash64("digest"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_rows / max(1, count)))
+    drawn = [row.unit for row in chosen.select("unit", "digest").orderBy("digest").collect()]
+    alone = rows.where("unit is null").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     if not drawn:
-        return rows.select(
-            F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept")
-        )
+        return _named(alone, id_column)
     width = len(drawn[0])
     sample = np.frombuffer(b"".join(unit for unit in drawn if len(unit) == width), np.float64).reshape(-1, width // 8)
     codes = int(min(len(sample), 1024, max(1, round((count / cell_rows) ** 0.5))))
@@ -177,44 +179,45 @@ def near_duplicate_vectors(
 
     indexed = work.store(
         usable.where(F.octet_length("unit") == width)
-        .select("mark", "unit", F.arrow_udf(find_cells, "array<bigint>")("unit").alias("cells"))
+        .select("mark", "copies", "unit", F.arrow_udf(find_cells, "array<bigint>")("unit").alias("cells"))
         .withColumn("home", F.element_at("cells", 1)),
         "indexed",
     )
     part = F.pmod(F.xxhash64("mark"), F.col("parts"))
     residents = indexed.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count("*") / PART_ROWS).alias("own_parts"))
-    visiting = indexed.select("mark", "unit", "home", F.explode("cells").alias("cell"))
+    visiting = indexed.select("mark", "copies", "unit", "home", F.explode("cells").alias("cell"))
     visitors = visiting.groupBy("cell").agg(F.ceil(F.count("*") / PART_ROWS).alias("other_parts"))
     sizes = work.store(residents.join(visitors, "cell"), "sizes")
     # Every part of the residents meets every part of the visitors, each pair of parts in one group.
     own = (
-        indexed.select("mark", "unit", "home", "cells", F.col("home").alias("cell"))
+        indexed.select("mark", "copies", "unit", "home", "cells", F.col("home").alias("cell"))
         .join(sizes, "cell")
         .withColumn("parts", F.col("own_parts"))
-        .select("cell", part.alias("a"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_parts") - 1)).alias("b"), "mark", "unit", "home", "cells", F.lit(True).alias("resident"))
+        .select("cell", part.alias("a"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_parts") - 1)).alias("b"), "mark", "copies", "unit", "home", "cells", F.lit(True).alias("resident"))
     )
     other = (
         visiting.join(sizes, "cell")
         .withColumn("parts", F.col("other_parts"))
-        .select("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("own_parts") - 1)).alias("a"), part.alias("b"), "mark", "unit", "home", F.lit(None).cast("array<bigint>").alias("cells"), F.lit(False).alias("resident"))
+        .select("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("own_parts") - 1)).alias("a"), part.alias("b"), "mark", "copies", "unit", "home", F.lit(None).cast("array<bigint>").alias("cells"), F.lit(False).alias("resident"))
     )
     found = work.store(
         own.unionByName(other).groupBy("cell", "a", "b").applyInPandas(_compare(cosine), "mark long, links long, partner long"), "links"
     )
     links = found.where("partner is null").groupBy("mark").agg(F.sum("links").alias("n_links"))
     members = connected_components(found.where("partner is not null").select("mark", "partner"), Workspace(vectors.sparkSession, "vector-links"))
-    ids = rows.select(F.col("mark").alias("node"), "id")
-    named = members.join(ids, "node").groupBy("component").agg(F.min("id").alias("component_id"))
-    groups = members.join(named, "component").select(F.col("node").alias("mark"), "component_id")
-    component = F.coalesce("component_id", "id")
-    return (
-        rows.drop("unit")
-        .join(links, "mark", "left")
+    least = usable.select(F.col("mark").alias("node"), "least_id")
+    names = members.join(least, "node").groupBy("component").agg(F.min("least_id").alias("component_id"))
+    groups = members.join(names, "component").select(F.col("node").alias("mark"), "component_id")
+    answers = (
+        usable.join(links, "mark", "left")
         .join(groups, "mark", "left")
-        .select(
-            F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
-        )
+        .select("digest", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "least_id").alias("component_id"))
     )
+    return _named(rows.where("unit is not null").select("id", "digest").join(answers, "digest").drop("digest").unionByName(alone), id_column)
+
+
+def _named(found: DataFrame, id_column: str) -> DataFrame:
+    return found.select(F.col("id").alias(id_column), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,3 +89,11 @@ def test_vector_groups_match_brute_force(spark, vectors, monkeypatch, part_rows)
     assert sum(groups[1000 + g * 50 + i] == 1000 + g * 50 for g in range(5) for i in range(40)) >= 190
     assert vector_dedup.near_duplicate_vectors(table.where("vec_id >= 2000 and vec_id < 2250")).where("n_links > 0 or not kept").count() == 0
     assert vector_dedup.near_duplicate_vectors(table.limit(0)).collect() == []
+
+
+def test_copies_of_a_vector_are_counted(spark):
+    rows = [(i, [1.0, 2.0, 0.5]) for i in range(10, 3010)] + [(3, [1.0, 2.0, 0.51]), (4, [2.0, -1.0, 0.0]), (None, [1.0, 2.0, 0.5])]
+    found = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    links = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found}
+    assert len(found) == len(rows)
+    assert links == {i: (3001, 3, False) for i in range(10, 3010)} | {3: (3001, 3, True), 4: (0, 4, True), None: (3001, 3, False)}
