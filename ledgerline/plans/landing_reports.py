@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import digits_padded, strict_date
+from ledgerline.functions.text import halve_space_runs
 from ledgerline.operators import checks, dedup, gaps, profile, relations, repair
 from ledgerline.operators.audit import audit_capture as capture_records
 from ledgerline.operators.audit import AuditRule, to_log_records
@@ -126,6 +127,31 @@ PROFILE_ISSUES_SQL = " UNION ALL ".join(
 )
 
 
+def profile_repairs(landing: DataFrame) -> DataFrame:
+    """The issue profile of the landing text beside that of the typed, marked and trimmed lines."""
+    marked = repair.mark_missing(
+        retail.conform(landing),
+        {
+            "discount": (F.col("discount") == "", retail.BLANK_MARK),
+            "region": ((F.col("region") == "") | F.col("region").contains("--"), retail.UNKNOWN_REGION),
+        },
+    )
+    repaired = repair.trim_all(marked.withColumn("product_name", halve_space_runs("product_name")))
+
+    def counts(df: DataFrame, when: str) -> DataFrame:
+        found = profile.profile_issues(df, retail.ORDER_COLUMNS)
+        return found.select("column_name", *(F.col(f"{issue}_count").alias(f"{issue}_{when}") for issue in issues))
+
+    issues = ("null", "blank", "double_space", "dash")
+    both = counts(landing, "before").join(counts(repaired, "after"), "column_name")
+    return both.select("column_name", *(f"{issue}_{when}" for issue in issues for when in ("before", "after")))
+
+
+def reprofile_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the first repairs solved in each order column and what remains."""
+    return profile_repairs(retail.landing(spark, data_dir))
+
+
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.distinct_values(retail.landing(spark, data_dir), ["category", "sub_category"])
 

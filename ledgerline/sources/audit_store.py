@@ -4,40 +4,52 @@ Appends are idempotent: a record whose uniqueness key is already stored is
 skipped.  Parquet has no transactions, so each log has exactly one writer at
 a time; readers only ever see whole committed files.
 
-The log is stored partitioned by ``source_table`` and ``total_rows``, both
-part of the uniqueness key: a record can only collide with records in its
+The log is stored partitioned by table and table size, both part of the
+uniqueness key: a record can only collide with records in its
 own partition, so an append reads just the few partitions its batch touches
-(one per table size of the run), not the whole log.
+(one per table size of the run), not the whole log.  The folders carry values
+of their own, since a folder name cannot tell an empty text from NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.audit import AUDIT_COLUMNS, AUDIT_KEY
 
-PARTITION_COLUMNS = ["source_table", "total_rows"]
 AUDIT_SCHEMA = (
     "log_id bigint, logged_at timestamp, row_id bigint, attribute string, reason string, "
     "solution string, source_table string, total_rows bigint, status_log string"
 )
 
 
+def _folders() -> dict[str, Column]:
+    """The partition columns of the stored log."""
+    return {"table_folder": F.concat(F.lit("table-"), F.col("source_table")), "size_folder": F.col("total_rows")}
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame | None:
     """Any Parquet log at ``path``, or None when nothing is stored there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
 def read_audit_log(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored audit log with its nine columns in order, or None if empty."""
+    stored = _with_folders(spark, path)
+    return None if stored is None else stored.select(*AUDIT_COLUMNS)
+
+
+def _with_folders(spark: SparkSession, path: str) -> DataFrame | None:
     if read_log(spark, path) is None:
         return None
-    return spark.read.schema(AUDIT_SCHEMA).parquet(path).select(*AUDIT_COLUMNS)
+    return spark.read.schema(f"{AUDIT_SCHEMA}, table_folder string, size_folder bigint").parquet(path)
 
 
 def unique_batch(records: DataFrame, key: list[str] = AUDIT_KEY, id_col: str = "log_id") -> DataFrame:
@@ -66,12 +78,12 @@ def new_records(spark: SparkSession, records: DataFrame, path: str,
                 key: list[str] = AUDIT_KEY, id_col: str = "log_id") -> DataFrame:
     """Records of ``records`` not yet stored in the log at ``path``."""
     batch = unique_batch(records.select(*AUDIT_COLUMNS), key, id_col)
-    existing = read_audit_log(spark, path)
+    existing = _with_folders(spark, path)
     if existing is None:
         return batch
     touched = None
-    for row in batch.select(*PARTITION_COLUMNS).distinct().collect():
-        same = F.col("source_table").eqNullSafe(F.lit(row[0])) & F.col("total_rows").eqNullSafe(
+    for row in batch.select(*(c.alias(name) for name, c in _folders().items())).distinct().collect():
+        same = F.col("table_folder").eqNullSafe(F.lit(row[0])) & F.col("size_folder").eqNullSafe(
             F.lit(row[1]).cast("bigint")
         )
         touched = same if touched is None else touched | same
@@ -89,5 +101,5 @@ def new_records(spark: SparkSession, records: DataFrame, path: str,
 def append_audit(spark: SparkSession, records: DataFrame, path: str) -> str:
     """Append the records not yet present to the log at ``path``; return ``path``."""
     new = new_records(spark, records, path)
-    new.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    new.withColumns(_folders()).write.mode("append").partitionBy(*_folders()).parquet(path)
     return path

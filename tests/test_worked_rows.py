@@ -8,8 +8,11 @@ from decimal import Decimal
 import pytest
 
 from ledgerline.operators import checks, repair
-from ledgerline.plans import mart, retail
+from ledgerline.operators.audit import AUDIT_COLUMNS
+from ledgerline.plans import clean_reports, landing_reports, mart, retail
 from ledgerline.plans.jobs import VALIDATED_COLUMNS
+from ledgerline.sources.audit_store import AUDIT_SCHEMA, append_audit, read_audit_log
+from ledgerline.sources.tables import new_run_dir
 
 
 def _lines(spark, rows):
@@ -73,3 +76,60 @@ def test_first_matching_rewrite_wins(spark):
         rule = next(r for r in rules if r.pattern.lower() in name.lower())
         assert found[i] == (rule.constant if rule.constant is not None else name.replace(rule.find, rule.replace_with).strip(" "))
     assert (found[len(names) - 2], found[len(names) - 1]) == (names[-2], None)
+
+
+def test_overview_compares_with_the_year_before(spark):
+    lines = _lines(spark, [
+        {},
+        {"region": "East", "sales": Decimal("5.00")},
+        {"order_date": date(2017, 2, 28), "sales": Decimal("30.00"), "order_id": "CA-2017-100003"},
+        {"order_date": date(2017, 3, 1), "region": None},
+        {"order_date": None},
+        {"discount_flag": "NO"},
+    ])
+    found = {(r.level, r.year_month, r.region, r.category): r for r in mart.overview(lines).collect()}
+    office = "Office Supplies"
+    assert set(found) == {
+        (level, month, region if "region" in level else None, office if "category" in level else None)
+        for level in ("total", "region", "category", "region_category")
+        for month, region in (("2016-02", "Central"), ("2016-02", "East"), ("2017-02", "Central"), ("2017-03", None))
+    }
+    before, after = found["total", "2016-02", None, None], found["total", "2017-02", None, None]
+    assert (before.order_count, before.total_sales, before.aov, before.previous_sales, before.sales_growth) == (1, Decimal("15.00"), 15.0, None, None)
+    assert (after.previous_sales, after.sales_growth) == (Decimal("15.00"), 1.0)
+    assert found["region", "2017-02", "Central", None].sales_growth == 2.0
+
+
+def test_identity_repairs_resolve_conflicts(spark):
+    pairs = [("a", "1"), ("a", "1"), ("a", "2"), ("b", "1"), ("c", "3"), (None, "3"), ("d", None)]
+    lines = _lines(spark, [{"product_name": name, "product_id": number} for name, number in pairs])
+    found = {(r.stage, r.rule): (r.violating_values, r.violating_rows) for r in clean_reports.identity_conflicts(lines).collect()}
+    assert found == {
+        ("original", "name_ids"): (1, 3), ("original", "id_names"): (1, 3), ("canonical", "name_ids"): (0, 0),
+        ("canonical", "id_names"): (1, 4), ("standard", "name_ids"): (0, 0), ("standard", "id_names"): (0, 0),
+    }
+    assert clean_reports.identity_conflicts(lines.limit(0)).count() == 6
+
+
+def test_profile_before_and_after_repairs(spark):
+    usual = dict.fromkeys(retail.ORDER_COLUMNS, "1") | {"order_date": "02/30/2015", "ship_date": "01/02/2015"}
+    rows = [usual | {"region": "--", "discount": "", "product_name": "a   b  c "}, usual | {"city": " ", "product_name": "a  b"}]
+    landing = spark.createDataFrame([tuple(row[c] for c in retail.ORDER_COLUMNS) for row in rows], ", ".join(f"{c} string" for c in retail.ORDER_COLUMNS))
+    found = {r[0]: tuple(r)[1:] for r in landing_reports.profile_repairs(landing).collect()}
+    assert len(found) == 19
+    assert found["order_date"] == (0, 2, 0, 0, 0, 0, 0, 0)
+    assert found["region"] == (0, 0, 0, 0, 0, 0, 1, 0)
+    assert found["discount"] == (0, 0, 1, 0, 0, 0, 0, 0)
+    assert found["city"] == (0, 0, 1, 1, 0, 0, 0, 0)
+    assert found["product_name"] == (0, 0, 0, 0, 2, 1, 0, 0)
+
+
+def test_audit_log_keeps_empty_table_names(spark):
+    """Made-up records of a table with an empty name, and of none, come back as they were and only once."""
+    rows = [(i, None, i, "a", "r", "s", table, size, None) for i, (table, size) in enumerate([("", 5), (None, 5), ("orders", None), ("orders", 7)])]
+    records = spark.createDataFrame(rows, AUDIT_SCHEMA)
+    path = new_run_dir(spark, "log")
+    for _ in range(2):
+        append_audit(spark, records, path)
+    assert {tuple(r) for r in read_audit_log(spark, path).select(*AUDIT_COLUMNS).collect()} == set(rows)
+    assert read_audit_log(spark, path).count() == len(rows)
