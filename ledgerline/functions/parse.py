@@ -35,24 +35,19 @@ def plain_decimal_or_zero(
 
     Text that is not a plain signed decimal (blank, currency sign, thousands
     separator, words) gives ``default`` (0 by default, as the source system
-    treated unparseable amounts).  Outer spaces are ignored.
+    treated unparseable amounts).  An amount too large for the type gives NULL,
+    so that a contract can hold the line back.  Outer spaces are ignored.
     """
     t = F.trim(_col(c))
     wide = t.try_cast(f"decimal(38,{max(scale + 6, 10)})")
     value = F.round(wide, scale).try_cast(f"decimal({precision},{scale})")
-    parsed = F.when(t.rlike(PLAIN_DECIMAL), value)
-    if default is None:
-        return parsed
-    return F.coalesce(parsed, F.lit(default).cast(f"decimal({precision},{scale})"))
+    return F.when(t.rlike(PLAIN_DECIMAL), value).otherwise(F.lit(default).cast(f"decimal({precision},{scale})"))
 
 
 def plain_integer_or_zero(c: Column | str, default: int | None = 0) -> Column:
-    """Integer text as an int; anything else gives ``default``."""
+    """Integer text as an int, NULL if it is too large for one; anything else gives ``default``."""
     t = F.trim(_col(c))
-    parsed = F.when(t.rlike(PLAIN_INTEGER), t.try_cast("int"))
-    if default is None:
-        return parsed
-    return F.coalesce(parsed, F.lit(default).cast("int"))
+    return F.when(t.rlike(PLAIN_INTEGER), t.try_cast("int")).otherwise(F.lit(default).cast("int"))
 
 
 def digits_padded(c: Column | str, width: int = 5, default_digits: str = "0") -> Column:

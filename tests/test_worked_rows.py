@@ -9,6 +9,7 @@ import pytest
 
 from ledgerline.operators import checks, repair
 from ledgerline.operators.audit import AUDIT_COLUMNS
+from ledgerline.operators.contract import Contract, flag_violations
 from ledgerline.plans import clean_reports, landing_reports, mart, retail
 from ledgerline.plans.jobs import VALIDATED_COLUMNS
 from ledgerline.sources.audit_store import AUDIT_SCHEMA, append_audit, read_audit_log
@@ -133,3 +134,13 @@ def test_audit_log_keeps_empty_table_names(spark):
         append_audit(spark, records, path)
     assert {tuple(r) for r in read_audit_log(spark, path).select(*AUDIT_COLUMNS).collect()} == set(rows)
     assert read_audit_log(spark, path).count() == len(rows)
+
+
+def test_numbers_too_large_are_held_back(spark):
+    usual = dict.fromkeys(retail.ORDER_COLUMNS, "1") | {"order_id": "CA-2016-100001", "customer_id": "AB-10001", "product_id": "OFF-PA-10000001"}
+    rows = [usual, usual | {"sales": "123456789.50"}, usual | {"quantity": "3000000000"}, usual | {"sales": "n/a"}]
+    landing = spark.createDataFrame([tuple(row[c] for c in retail.ORDER_COLUMNS) for row in rows], ", ".join(f"{c} string" for c in retail.ORDER_COLUMNS))
+    typed = retail.conform(landing)
+    assert [(r.sales, r.quantity) for r in typed.collect()] == [(1, 1), (None, 1), (1, None), (0, 1)]
+    contract = Contract(required=retail.clean_contract().required)
+    assert [len(r.failed_rules) for r in flag_violations(typed, contract).collect()] == [0, 1, 1, 0]
