@@ -66,7 +66,8 @@ def flag_violations(df: DataFrame, contract: Contract) -> DataFrame:
             .filter(F.col("__n") > 1)
             .select(*contract.unique, F.lit(True).alias("__repeated"))
         )
-        frame = join_lookup(df, repeated, contract.unique, "left")
+        # Copies of a line may agree in every column, so a key with many rows is split by their position.
+        frame = join_lookup(df, repeated, contract.unique, "left", salt_source=F.monotonically_increasing_id())
         rules[name] = F.coalesce(F.col("__repeated"), F.lit(False))
     hits = F.array(*[F.when(F.coalesce(p, F.lit(False)), F.lit(n)) for n, p in rules.items()])
     failed = F.array_sort(F.filter(hits, lambda x: x.isNotNull()))

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import join_lookup
+from ledgerline.sources.tables import materialize
 
-_HASH = "__tuple_hash"
+_HASH, _SHARED = "__tuple_hash", "__shared"
 
 
 # Largest count expanded by one task; larger counts are split and spread first.
@@ -60,23 +61,23 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
     return cond
 
 
-def split_by_tuple_hash(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """``(unique, candidates)``: rows whose tuple hash occurs once, and all other rows.
+def with_shared_mark(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``df`` plus ``__shared``: whether another row has the same hash over ``cols``.
 
-    Unique rows have a tuple no other row shares.  Candidates still need an
-    exact comparison on ``cols``.  Both keep ``df``'s columns.
+    A row without the mark has a tuple that no other row shares.  Marked rows
+    still need an exact comparison.  Rows that share a hash very often are
+    spread over tasks by their position, since copies may not differ in any
+    column; ``df`` should therefore come row by row from stored files, where a
+    repeated task meets the same rows in the same order.
     """
     hashed = df.withColumn(_HASH, F.xxhash64(*[F.col(c) for c in cols]))
     shared = (
         hashed.groupBy(_HASH).agg(F.count(F.lit(1)).alias("__n"))
         .filter(F.col("__n") > 1)
-        .select(_HASH, F.lit(True).alias("__shared"))
+        .select(_HASH, F.lit(True).alias(_SHARED))
     )
-    flagged = join_lookup(hashed, shared, [_HASH], "left")
-    is_shared = F.coalesce(F.col("__shared"), F.lit(False))
-    unique = flagged.filter(~is_shared).select(*df.columns)
-    candidates = flagged.filter(is_shared).select(*df.columns)
-    return unique, candidates
+    flagged = join_lookup(hashed, shared, [_HASH], "left", salt_source=F.monotonically_increasing_id())
+    return flagged.select(*df.columns, F.coalesce(_SHARED, F.lit(False)).alias(_SHARED))
 
 
 def copy_counts(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
@@ -86,20 +87,11 @@ def copy_counts(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
 
 def duplicate_count(df: DataFrame, cols: list[str]) -> DataFrame:
     """Total rows, distinct tuples over ``cols`` and surplus rows."""
-    unique, candidates = split_by_tuple_hash(df, cols)
-    singles = unique.agg(F.count(F.lit(1)).alias("singles"))
-    groups = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).agg(
-        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("in_groups"),
-        F.count(F.lit(1)).alias("tuples"),
-    )
-    both = singles.crossJoin(groups)
-    total = F.col("singles") + F.col("in_groups")
-    distinct = F.col("singles") + F.col("tuples")
-    return both.select(
-        total.cast("bigint").alias("total_rows"),
-        distinct.cast("bigint").alias("unique_rows"),
-        (total - distinct).cast("bigint").alias("surplus_rows"),
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.count(F.lit(1)).alias("unique_rows"),
     )
+    return groups.select("*", (F.col("total_rows") - F.col("unique_rows")).alias("surplus_rows"))
 
 
 def group_representatives(counts: DataFrame, cols: list[str], id_col: str) -> DataFrame:
@@ -117,8 +109,7 @@ def duplicate_groups(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
     as its rows occur.  The list is built from the collapsed (id, copies)
     pairs, so identical copies cost one entry each.
     """
-    _, candidates = split_by_tuple_hash(df, cols)
-    counts = copy_counts(candidates, cols, id_col)
+    counts = copy_counts(with_shared_mark(df, cols).filter(_SHARED), cols, id_col)
     grouped = counts.groupBy(*cols).agg(
         F.min(id_col).alias("rep_row_id"),
         F.sum("__copies").cast("bigint").alias("group_size"),
@@ -140,11 +131,12 @@ def duplicate_flags(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
 
     ``__kept`` is 1 for the representative (smallest id) of each tuple, and
     ``__removed`` counts the copies of that (tuple, id) that are surplus.
-    Both kept and removed rows derive from this one table, so storing it
-    once avoids computing the duplicate aggregates twice.
+    Both kept and removed rows derive from this result, which is read from
+    stored files: the marked rows, moved at most once, and the few that share a
+    hash after their exact comparison.
     """
-    unique, candidates = split_by_tuple_hash(df, cols)
-    counts = copy_counts(candidates, cols, id_col)
+    marked = materialize(with_shared_mark(df, cols), df.sparkSession, "duplicate-marks")
+    counts = copy_counts(marked.filter(_SHARED), cols, id_col)
     reps = group_representatives(counts, cols, id_col)
     flagged = reps.select(*cols, F.col("__rep").alias(id_col), F.lit(1).alias("__is_rep"))
     c, f = counts.alias("c"), flagged.alias("f")
@@ -154,7 +146,8 @@ def duplicate_flags(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
         kept.alias("__kept"),
         (c["__copies"] - kept).cast("bigint").alias("__removed"),
     )
-    alone = unique.select(*cols, id_col, F.lit(1).alias("__kept"), F.lit(0).cast("bigint").alias("__removed"))
+    exact = materialize(exact, df.sparkSession, "duplicate-groups")
+    alone = marked.filter(~F.col(_SHARED)).select(*cols, id_col, F.lit(1).alias("__kept"), F.lit(0).cast("bigint").alias("__removed"))
     return alone.unionByName(exact)
 
 

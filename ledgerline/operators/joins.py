@@ -107,11 +107,13 @@ def join_lookup(
     how: str = "left",
     max_broadcast_rows: int | None = None,
     salt_source: Column | None = None,
+    is_stored: bool = False,
 ) -> DataFrame:
-    """Attach a per-key lookup (unique on ``on``) to a large, possibly skewed frame.
+    """Attach a per-key lookup to a large, possibly skewed frame.
 
     The lookup is written once to the shared work folder, so measuring it
-    does not recompute its lineage.  It is broadcast when it has at most
+    does not recompute its lineage; ``is_stored`` says that it already comes
+    from stored files.  It is broadcast when it has at most
     ``max_broadcast_rows`` rows and its bytes are within the session's
     broadcast threshold; otherwise the join splits the hot keys of ``big``
     (see :func:`hot_key_join`).
@@ -119,7 +121,7 @@ def join_lookup(
     spark = big.sparkSession
     if max_broadcast_rows is None:
         max_broadcast_rows = DEFAULT_BROADCAST_ROWS
-    stored = materialize(small, spark, "lookup")
+    stored = small if is_stored else materialize(small, spark, "lookup")
     if _fits(stored, max_broadcast_rows):
         return big.join(F.broadcast(stored), on, how)
     return hot_key_join(big, stored, on, how, salt_source)
@@ -157,13 +159,3 @@ def measure(df: DataFrame) -> tuple[int, int]:
     row = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(per_row), F.lit(0))).collect()[0]
     return int(row[0]), int(row[1])
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a lookup table after checking its rows and bytes.
-
-    Meant for stored lookups (bands, bounds, lists) where measuring is
-    cheap.  Larger inputs are returned unhinted and joined by shuffle.
-    """
-    if _fits(df, max_rows):
-        return F.broadcast(df)
-    return df

@@ -33,7 +33,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.joins import join_lookup
 from ledgerline.sources.tables import materialize
 
 GRID = 1000
@@ -107,6 +107,11 @@ def value_counts(long: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _with_bands(counts: DataFrame, bands: DataFrame, group: list[str]) -> DataFrame:
+    """Pair every value of a group with the group's stored bands; a large group is split by value."""
+    return join_lookup(counts, bands, group, "inner", salt_source=F.xxhash64("value"), is_stored=True)
+
+
 def _in_band() -> Column:
     lo_ok = F.col("lo").isNull() | (F.col("value") >= F.col("lo"))
     hi_ok = F.col("hi").isNull() | (F.col("value") <= F.col("hi"))
@@ -171,7 +176,7 @@ def percentile_bounds(
         counts = materialize(counts, spark, "percentile-values")
     for _ in range(max_rounds):
         bands = materialize(bands.select(*band_cols), spark, "percentile-bands")
-        joined = counts.join(broadcast_if_small(bands), gm)
+        joined = _with_bands(counts, bands, gm)
         below_lo = F.col("lo").isNotNull() & (F.col("value") < F.col("lo"))
         inside = _in_band()
         measured = joined.groupBy(*gm, "bound").agg(
@@ -206,7 +211,7 @@ def percentile_bounds(
             F.lit(None).cast("double").alias("hi"), F.lit(0).cast("bigint").alias("below"),
         )
     final_bands = materialize(final_bands, spark, "percentile-final")
-    in_band = counts.join(broadcast_if_small(final_bands), gm).filter(_in_band())
+    in_band = _with_bands(counts, final_bands, gm).filter(_in_band())
     w = Window.partitionBy(*gm, "bound").orderBy("value")
     ranked = in_band.withColumn(
         "cum", F.col("below") + F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0))
@@ -234,9 +239,10 @@ def _next_bands(counts: DataFrame, checked: DataFrame, covered: Column, wide: Co
     """
     spark = counts.sparkSession
     to_split = materialize(checked.filter(wide), spark, "percentile-split")
-    joined = counts.join(broadcast_if_small(to_split), gm).filter(_in_band())
+    joined = _with_bands(counts, to_split, gm).filter(_in_band())
     edges = joined.groupBy(*gm, "bound").agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
-    located = joined.join(F.broadcast(edges), gm + ["bound"])
+    measured = materialize(to_split.join(edges, gm + ["bound"]), spark, "percentile-edges")
+    located = _with_bands(counts, measured, gm).filter(_in_band())
     share = F.coalesce(F.try_divide(F.col("value") - F.col("vmin"), F.col("vmax") - F.col("vmin")), F.lit(0.0))
     bucket = F.least(F.floor(share * HISTOGRAM_BUCKETS), F.lit(HISTOGRAM_BUCKETS - 1)).cast("int")
     hist = located.groupBy(*gm, "bound", "k", "below", bucket.alias("b")).agg(
@@ -292,13 +298,13 @@ def flag_outliers(long: DataFrame, bounds: DataFrame, keys: list[str], id_col: s
     """One (id, metric, flag) row per population row and metric.
 
     ``bounds`` should be stored (see ``materialize``): its size is checked
-    before it is broadcast.
+    before it is broadcast, and without a broadcast large groups are split by id.
 
     'LOW_OUTLIER <metric>' strictly below p01, 'HIGH_OUTLIER <metric>'
     strictly above p99, else 'OK' (NULL value or bound included).
     """
-    small = broadcast_if_small(bounds.select(*keys, "metric", "p01", "p99"))
-    joined = long.join(small, keys + ["metric"], "left")
+    joined = join_lookup(long, bounds.select(*keys, "metric", "p01", "p99"), keys + ["metric"], "left",
+                         salt_source=F.xxhash64(id_col), is_stored=True)
     return joined.select(id_col, "metric", _flag(F.col("value"), F.col("p01"), F.col("p99"), F.col("metric")).alias("flag"))
 
 
@@ -327,18 +333,20 @@ def outlier_label(
     keys: list[str],
     metrics: dict[str, Column],
     in_population: Column,
+    salt_source: Column | None = None,
     label_col: str = "flag_percentiles",
 ) -> DataFrame:
     """Fold the per-metric flags of each row into one label, row-locally.
 
     The label is 'OK' when every flag is OK (rows outside the population
     included), otherwise the flags in metric order joined by ',' with '-'
-    for a passing metric.  Only the small per-group bounds table is moved
-    (broadcast); the rows are not shuffled.
+    for a passing metric.  The small per-group bounds are broadcast, so the rows
+    stay where they are.  In a session without broadcasts, ``salt_source``
+    spreads the rows of a large group over several tasks.
     """
     names = list(metrics)
     wide = wide_bounds(bounds, keys, names)
-    joined = df.join(broadcast_if_small(wide), keys, "left")
+    joined = join_lookup(df, wide, keys, "left", salt_source=salt_source)
     slots = []
     for m, expr in metrics.items():
         v = expr.cast("double")

@@ -35,13 +35,13 @@ def audit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 AUDIT_TIMELINE_SQL = f"SELECT logged_at, count(DISTINCT log_id)::BIGINT AS record_count FROM {LOG} GROUP BY logged_at"
 
 
-def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard(log: DataFrame) -> DataFrame:
     """Per audited rule: distinct records, distinct affected lines, first and last time.
 
     Repeated deliveries share a log id and are identical, so records are
     first reduced to one per log id (a shuffle on the id only).
     """
-    records = _log(spark, data_dir).dropDuplicates(["log_id"])
+    records = log.dropDuplicates(["log_id"])
     return records.groupBy("source_table", "attribute", "reason").agg(
         F.count(F.lit(1)).alias("record_count"),
         F.count_distinct("row_id").alias("affected_rows"),
@@ -50,6 +50,11 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard of the landed audit log."""
+    return scorecard(_log(spark, data_dir))
+
+
 QUALITY_SCORECARD_SQL = f"""SELECT source_table, attribute, reason, count(DISTINCT log_id)::BIGINT AS record_count,
   count(DISTINCT row_id)::BIGINT AS affected_rows, min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at
 FROM {LOG} GROUP BY ALL"""

@@ -486,7 +486,8 @@ def outlier_rule() -> AuditRule:
 
 def label_outliers(df: DataFrame, bounds: DataFrame) -> DataFrame:
     return outliers.outlier_label(
-        df, bounds, retail.PERCENTILE_GROUP, retail.percentile_metrics(), retail.percentile_population()
+        df, bounds, retail.PERCENTILE_GROUP, retail.percentile_metrics(), retail.percentile_population(),
+        salt_source=F.xxhash64("row_id"),
     )
 
 

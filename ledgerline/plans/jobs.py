@@ -1,10 +1,11 @@
 """The whole retail pipeline: landing extracts -> clean -> validated -> star -> KPIs.
 
-Every stage reads the previous stage from stored files (``materialize`` or a
-snapshot in the shared work folder), so a lost executor only recomputes the
-current stage, each stage's row count comes from file metadata, and the many
-audit branches of a stage do not recompute its lineage.  All audit records
-of one run go to one append-only log.
+The order lines are stored four times: as typed, with their duplicates marked,
+clean and validated.  Steps that work row by row are not stored; they run
+again for each reader, which costs less than writing the table.  A lost
+executor recomputes only the current stage.  The jobs delete what they stored
+for their own use and keep the snapshots.  All audit records of a run go to
+one append-only log, which several runs can share.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ from ledgerline.plans.landing_reports import place_lookup
 from ledgerline.plans.mart import publish_star
 from ledgerline.sources.audit_store import append_audit, read_audit_log
 from ledgerline.sources.snapshot import snapshot_table
-from ledgerline.sources.tables import materialize, new_run_dir
+from ledgerline.sources.tables import materialize, new_run_dir, temporary_tables
 
 CLEAN_COLUMNS = retail.ORDER_COLUMNS + ["discount_flag"]
 VALIDATED_COLUMNS = CLEAN_COLUMNS + ["canonical_id", "product_id_std", "flag_percentiles"]
@@ -55,17 +56,18 @@ class Run:
 
     root: str
     logged_at: Column
+    log_path: str | None = None
     pending: list[DataFrame] = field(default_factory=list)
     stages: list[tuple[str, DataFrame]] = field(default_factory=list)
 
     def record(self, name: str, df: DataFrame) -> DataFrame:
-        """Remember a stored stage so its size can be reported."""
+        """Remember a stage so its size can be reported."""
         self.stages.append((name, df))
         return df
 
     @property
     def audit_log(self) -> str:
-        return f"{self.root}/audit_log"
+        return self.log_path or f"{self.root}/audit_log"
 
     def snapshot(self, df: DataFrame, name: str) -> DataFrame:
         return snapshot_table(df, f"{self.root}/snapshots/{name}")
@@ -79,12 +81,14 @@ class Run:
     def flush(self, spark: SparkSession) -> None:
         """Append all queued records of the stage to the log in one write."""
         if self.pending:
-            append_audit(spark, reduce(lambda a, b: a.unionByName(b), self.pending), self.audit_log)
+            records = materialize(reduce(lambda a, b: a.unionByName(b), self.pending), spark, "audit-records")
+            append_audit(spark, records, self.audit_log)
             self.pending = []
 
 
-def new_run(spark: SparkSession, name: str = "pipeline") -> Run:
-    return Run(new_run_dir(spark, name), F.current_timestamp())
+def new_run(spark: SparkSession, name: str = "pipeline", audit_log: str | None = None) -> Run:
+    """A run with a new folder; it appends to ``audit_log``, or to a log of its own."""
+    return Run(new_run_dir(spark, name), F.current_timestamp(), audit_log)
 
 
 def clean_stage(spark: SparkSession, landing: DataFrame, run: Run) -> DataFrame:
@@ -104,44 +108,45 @@ def clean_stage(spark: SparkSession, landing: DataFrame, run: Run) -> DataFrame:
     contract = retail.clean_contract()
     row_contract = Contract(required=contract.required, lengths=contract.lengths,
                             non_negative=contract.non_negative)
-    flagged = materialize(flag_violations(marked, row_contract), spark, "contract-check")
+    flagged = flag_violations(marked, row_contract)
     broken = F.size("failed_rules") > 0
     held_back = run.record("quarantined", flagged.filter(broken))
     accepted = flagged.filter(~broken).drop("failed_rules")
     run.log(held_back, [AuditRule(21, "contract_quarantine", "ALL", F.lit(True),
                                   F.concat(F.lit("breaks "), F.array_join("failed_rules", ", ")),
-                                  "quarantine line")], retail.CLEAN_TABLE, F.lit(flagged.count()))
+                                  "quarantine line")], retail.CLEAN_TABLE, F.lit(raw.count()))
 
-    trimmed = materialize(repair.trim_all(accepted).select(*retail.ORDER_COLUMNS), spark, "trimmed")
+    accepted_rows = F.lit(accepted.count())
+    trimmed = repair.trim_all(accepted).select(*retail.ORDER_COLUMNS)
     run.log(trimmed, [AuditRule(5, "name_spaces_clean", "product_name", F.col("product_name").contains("  "),
-                                "double spaces in name", "replace with single space")], retail.CLEAN_TABLE)
+                                "double spaces in name", "replace with single space")], retail.CLEAN_TABLE,
+            accepted_rows)
     collapsed = trimmed.withColumn("product_name", halve_space_runs("product_name"))
 
-    flags = materialize(dedup.duplicate_flags(collapsed, retail.TUPLE_COLUMNS, "row_id"), spark, "duplicates")
+    flags = dedup.duplicate_flags(collapsed, retail.TUPLE_COLUMNS, "row_id")
     kept, removed = dedup.split_flags(flags, retail.ORDER_COLUMNS)
     removed = run.record("duplicates_removed", removed)
     dup_rule = AuditRule(6, "duplicate_row", "ALL", F.lit(True), "duplicate row", "delete surplus copy")
-    run.log(removed, [dup_rule], retail.CLEAN_TABLE, F.lit(collapsed.count()))
-    unique = run.record("deduplicated", materialize(kept, spark, "deduplicated"))
+    run.log(removed, [dup_rule], retail.CLEAN_TABLE, accepted_rows)
+    unique = run.record("deduplicated", kept)
+    unique_rows = F.lit(unique.count())
     repeated = unique.groupBy("row_id").count().filter(F.col("count") > 1)
     if repeated.limit(1).count() > 0:
         raise ContractViolation("row_id is not unique after deduplication")
 
-    run.log(unique, retail.category_rules(), retail.CLEAN_TABLE)
+    run.log(unique, retail.category_rules(), retail.CLEAN_TABLE, unique_rows)
     recoded = repair.recode_values(unique, "category", retail.CATEGORY_SYNONYMS)
 
     run.log(recoded, [AuditRule(12, "discount_imputed", "discount", F.col("discount") == retail.BLANK_MARK,
-                                "discount imputed", "set to 0 and flag NO")], retail.CLEAN_TABLE)
+                                "discount imputed", "set to 0 and flag NO")], retail.CLEAN_TABLE, unique_rows)
     imputed = repair.impute_with_flag(
         recoded, "discount", F.col("discount") == retail.BLANK_MARK, F.lit(0).cast("decimal(4,2)"),
         retail.discount_value(F.col("discount")), "discount_flag",
     )
-    staged = materialize(imputed, spark, "imputed")
 
-    run.log(staged, [region_imputed_rule()], retail.CLEAN_TABLE)
-    regions = relations.impute_from_peers(staged, "region", ["state", "postal_code"], retail.UNKNOWN_REGION,
+    run.log(imputed, [region_imputed_rule(), *name_rewrite_rules()], retail.CLEAN_TABLE, unique_rows)
+    regions = relations.impute_from_peers(imputed, "region", ["state", "postal_code"], retail.UNKNOWN_REGION,
                                           salt_source=F.xxhash64("row_id"))
-    run.log(staged, name_rewrite_rules(), retail.CLEAN_TABLE)
     clean = repair.rewrite_text(regions, "product_name", retail.NAME_REWRITES)
     stored = run.record("clean", run.snapshot(clean.select(*CLEAN_COLUMNS), "clean_orders"))
     run.flush(spark)
@@ -152,26 +157,25 @@ def validate_stage(spark: SparkSession, clean: DataFrame, run: Run,
                    keep_discount_above_one: bool = True) -> tuple[DataFrame, DataFrame]:
     """Clean table to the 23-column validated table, logging rules 16 to 20.
 
-    Returns ``(validated, removed)``.  Id frequencies count every clean
+    Returns ``(validated, removed)``; removed lines have the clean columns.  Id frequencies count every clean
     line, including lines deleted later; percentiles use the lines that
     remain.
     """
-    run.log(clean, [postal_patch_rule()], retail.CLEAN_TABLE)
+    clean_rows = F.lit(clean.count())
+    run.log(clean, [postal_patch_rule()], retail.CLEAN_TABLE, clean_rows)
     patched = apply_postal_patch(clean)
 
-    ids = resolved_identity(patched)
-    rows = materialize(with_identity(patched, ids), spark, "identified")
-    run.log(rows, identity_rules(), retail.CLEAN_TABLE)
+    rows = with_identity(patched, resolved_identity(patched))
+    run.log(rows, [*identity_rules(), invalid_row_rule()], retail.CLEAN_TABLE, clean_rows)
 
-    run.log(rows, [invalid_row_rule()], retail.CLEAN_TABLE)
-    kept, removed = checks.drop_invalid(rows.drop("__id_count"),
-                                        retail.business_rules(keep_discount_above_one))
-    kept = materialize(kept, spark, "valid")
-    removed = run.record("invalid_removed", materialize(removed, spark, "invalid"))
-
-    labelled = materialize(label_outliers(kept, bounds_of(kept)), spark, "labelled")
-    run.log(labelled, [outlier_rule()], retail.CLEAN_TABLE)
+    # The bounds need no identity, so they are found without that join.
+    rules = retail.business_rules(keep_discount_above_one)
+    valid, removed = checks.drop_invalid(patched, rules)
+    run.record("invalid_removed", removed)
+    kept, _ = checks.drop_invalid(rows, rules)
+    labelled = label_outliers(kept, bounds_of(valid))
     validated = run.record("validated", run.snapshot(labelled.select(*VALIDATED_COLUMNS), "validated_orders"))
+    run.log(validated, [outlier_rule()], retail.CLEAN_TABLE, F.lit(validated.count()))
     run.record("outlier_flagged", validated.filter(F.col("flag_percentiles") != "OK"))
     run.flush(spark)
     return validated, removed
@@ -180,8 +184,9 @@ def validate_stage(spark: SparkSession, clean: DataFrame, run: Run,
 def clean_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both extracts to the clean table (snapshots and audit log in a new run folder)."""
     run = new_run(spark, "clean-job")
-    clean = clean_stage(spark, retail.landing(spark, data_dir), run)
-    place_report(clean, place_lookup(spark, data_dir), run)
+    with temporary_tables(spark):
+        clean = clean_stage(spark, retail.landing(spark, data_dir), run)
+        place_report(clean, place_lookup(spark, data_dir), run)
     return clean
 
 
@@ -195,16 +200,18 @@ def place_report(clean: DataFrame, lookup: DataFrame, run: Run) -> DataFrame:
 def validate_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean snapshot to the validated table (snapshot and audit log in a new run folder)."""
     run = new_run(spark, "validate-job")
-    validated, _ = validate_stage(spark, retail.clean_snapshot(spark, data_dir), run)
+    with temporary_tables(spark):
+        validated, _ = validate_stage(spark, retail.clean_snapshot(spark, data_dir), run)
     return validated
 
 
 def end_to_end_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing extracts through cleaning, validation and the star schema to the KPI view."""
     run = new_run(spark, "end-to-end")
-    clean = clean_stage(spark, retail.landing(spark, data_dir), run)
-    place_report(clean, place_lookup(spark, data_dir), run)
-    validated, _ = validate_stage(spark, clean, run)
+    with temporary_tables(spark):
+        clean = clean_stage(spark, retail.landing(spark, data_dir), run)
+        place_report(clean, place_lookup(spark, data_dir), run)
+        validated, _ = validate_stage(spark, clean, run)
     publish_star(spark, validated, f"{run.root}/star")
     return spark.table("kpi_core")
 
@@ -228,9 +235,10 @@ def pipeline_row_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     removed as invalid, validated, and flagged as outliers.
     """
     run = new_run(spark, "row-flow")
-    clean = clean_stage(spark, retail.landing(spark, data_dir), run)
-    validate_stage(spark, clean, run)
-    return stage_sizes(run)
+    with temporary_tables(spark):
+        clean = clean_stage(spark, retail.landing(spark, data_dir), run)
+        validate_stage(spark, clean, run)
+        return run.snapshot(stage_sizes(run), "row_flow")
 
 
 # -- the validation stage stated in SQL ---------------------------------------------
@@ -284,9 +292,10 @@ def pipeline_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     the first business rule they break.
     """
     run = new_run(spark, "removals")
-    clean = clean_stage(spark, retail.landing(spark, data_dir), run)
-    validate_stage(spark, clean, run)
-    return removed_lines(run)
+    with temporary_tables(spark):
+        clean = clean_stage(spark, retail.landing(spark, data_dir), run)
+        validate_stage(spark, clean, run)
+        return run.snapshot(removed_lines(run), "removed_lines")
 
 
 # -- audit coverage ----------------------------------------------------------
@@ -341,6 +350,7 @@ def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     discount above 1).
     """
     run = new_run(spark, "audit-coverage")
-    clean = clean_stage(spark, retail.landing(spark, data_dir), run)
-    validate_stage(spark, clean, run)
-    return coverage_of(removed_lines(run), read_audit_log(spark, run.audit_log))
+    with temporary_tables(spark):
+        clean = clean_stage(spark, retail.landing(spark, data_dir), run)
+        validate_stage(spark, clean, run)
+        return run.snapshot(coverage_of(removed_lines(run), read_audit_log(spark, run.audit_log)), "audit_coverage")

@@ -269,7 +269,7 @@ def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept or removed per landing line; the kept and removed lines are stored
     separately in the work folder and every removed line is audited."""
     df = retail.landing(spark, data_dir).withColumn("row_id", F.col("row_id").try_cast("bigint"))
-    flags = materialize(dedup.duplicate_flags(df, retail.TUPLE_COLUMNS, "row_id"), spark, "duplicates")
+    flags = dedup.duplicate_flags(df, retail.TUPLE_COLUMNS, "row_id")
     kept, removed = dedup.split_flags(flags, df.columns)
     rule = AuditRule(6, "duplicate_row", "ALL", F.lit(True), "duplicate row", "delete surplus copy")
     log_rules(spark, removed, [rule], retail.CLEAN_TABLE, total_rows=F.lit(df.count()))

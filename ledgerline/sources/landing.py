@@ -24,13 +24,16 @@ def read_landing_parquet(spark: SparkSession, paths: list[str], columns: list[st
 
 
 def read_landing_csv(
-    spark: SparkSession, paths: list[str], header_to_column: dict[str, str]
+    spark: SparkSession, paths: list[str], header_to_column: dict[str, str], line_breaks: bool = True
 ) -> DataFrame:
     """Read headered CSV extracts as text.
 
     Every field stays text; an empty field becomes ``''`` (not NULL); doubled
     quotes inside quoted fields are unescaped; outer spaces are kept.  Each
     file is read without a schema so its own header names the columns.
+
+    Quoted fields may hold line breaks.  Spark then reads each file in one
+    task; ``line_breaks=False`` lets it split large files that have none.
     """
     frames = []
     for path in paths:
@@ -38,6 +41,7 @@ def read_landing_csv(
             spark.read.option("header", True)
             .option("escape", '"')
             .option("inferSchema", False)
+            .option("multiLine", line_breaks)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)

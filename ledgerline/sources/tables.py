@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The folders that ``materialize`` made inside the current ``temporary_tables`` block.
+_MADE: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
@@ -63,10 +69,34 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     Survives lost executors because the files live in the shared folder.
     """
     path = new_run_dir(spark, name)
+    if (made := _MADE.get()) is not None:
+        made.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` stores inside the block when the block ends.
+
+    What is used afterwards must not read them: results belong in a snapshot.
+    """
+    made: list[str] = []
+    token = _MADE.set(made)
+    try:
+        yield
+    finally:
+        _MADE.reset(token)
+        for path in made:
+            _delete(spark, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 class Workspace:
     """The intermediate Parquet tables of one run, below the shared work folder.
 
@@ -97,8 +127,7 @@ class Workspace:
         for name in names:
             paths = [path for path, stored in self._stored.items() if stored == name]
             for path in paths[:-1] if keep_latest else paths:
-                target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-                target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+                _delete(self.spark, path)
                 del self._stored[path]
 
 

@@ -7,7 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from ledgerline.plans import jobs, retail
+from ledgerline.plans import audit_reports, jobs, mart, retail
+from ledgerline.sources.audit_store import read_audit_log
 from tests.conftest import data_root
 
 
@@ -68,6 +69,34 @@ def test_command_line_runs_the_pipeline(spark, tmp_path, capsys):
     assert (out / "kpi_core").exists()
 
 
+def test_runs_on_csv_extracts_share_one_audit_log(spark, tmp_path):
+    from ledgerline.__main__ import main
+
+    headers = {column: header for header, column in retail.CSV_HEADERS.items()}
+    lines = retail.landing(spark, os.path.join(data_root(), "odd"))
+    # Made up for the test: a line break inside a quoted name.
+    lines = lines.withColumn("product_name", F.concat(F.col("product_name"), F.lit("\nrefill")))
+    named = lines.select(*(F.col(c).alias(headers[c]) for c in retail.ORDER_COLUMNS))
+    log = str(tmp_path / "log")
+    for number, part in enumerate(named.randomSplit([0.5, 0.5], seed=1)):
+        path = str(tmp_path / f"extract-{number}")
+        part.write.option("header", True).option("escape", '"').option("emptyValue", "").csv(path)
+        assert main(["--csv", path, "--audit-log", log]) == 0
+        stored = read_audit_log(spark, log)
+        assert stored.select("logged_at").distinct().count() >= number + 1
+    card = audit_reports.scorecard(stored).collect()
+    assert sum(r.record_count for r in card) == stored.select("log_id").distinct().count()
+    assert stored.where("source_table = 'clean_orders'").select("total_rows").distinct().count() >= 2
+
+
+def test_a_run_keeps_three_snapshots_and_no_temporary_tables(spark):
+    root = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(root)) if os.path.exists(root) else set()
+    jobs.end_to_end_kpi(spark, os.path.join(data_root(), "sf0.001"))
+    (made,) = set(os.listdir(root)) - before
+    assert sorted(os.listdir(f"{root}/{made}/snapshots")) == ["clean_orders", "raw_orders", "validated_orders"]
+
+
 def test_results_do_not_depend_on_ansi_mode(spark):
     from ledgerline.plans import clean_reports, landing_reports
     from tests.oracle import assert_same, duck

@@ -8,8 +8,10 @@ import re
 
 import pytest
 
-from ledgerline.plans import clean_reports, landing_reports, mart
+from ledgerline.operators import outliers
+from ledgerline.plans import clean_reports, landing_reports, mart, retail
 from tests.conftest import data_root
+from tests.oracle import rows_of
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
 # A window specification that starts with a sort order or a frame has no partition key.
@@ -24,6 +26,11 @@ QUERIES = [
     mart.kpi_core, mart.discount_analysis, mart.orders_analysis_ready, mart.reconcile_totals,
 ]
 
+OUTLIER_STEPS = [
+    clean_reports.label_outliers,
+    lambda lines, bounds: outliers.flag_outliers(clean_reports.population(lines), bounds, retail.PERCENTILE_GROUP, "row_id"),
+]
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -36,6 +43,24 @@ def test_plan_runs_on_the_jvm_without_global_windows(spark, fn):
     assert not UNPARTITIONED_WINDOW.search(plan)
 
 
+def test_large_groups_are_split_when_broadcasts_are_off(spark):
+    data = os.path.join(data_root(), "odd")
+    lines = clean_reports._clean(spark, data)
+    bounds = clean_reports.bounds_of(lines)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    expected = [rows_of(find(lines, bounds).collect()) for find in OUTLIER_STEPS]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for find, rows in zip(OUTLIER_STEPS, expected):
+            found = find(lines, bounds)
+            shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", _plan(found))
+            assert shuffles and all("__salt" in keys for keys in shuffles)
+            assert rows_of(found.collect()) == rows
+        assert rows_of(clean_reports.bounds_of(lines).collect()) == rows_of(bounds.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_profile_reads_each_extract_once(spark):
     plan = _plan(landing_reports.profile_issues(spark, os.path.join(data_root(), "sf0.001")))
     assert len(re.findall(r"FileScan parquet", plan)) == 2
