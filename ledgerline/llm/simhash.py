@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
+from ledgerline.operators.joins import join_lookup
 from ledgerline.sources.tables import Workspace
 
 SEED = 42
@@ -187,7 +188,8 @@ def _rows_with_component(
     named = groups.join(renamed, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "least_id").alias("component_id")
     )
-    return rows.join(named, "fingerprint")
+    # A text with very many copies is one key here; the position of its rows tells them apart.
+    return join_lookup(rows, named, ["fingerprint"], "inner", salt_source=F.monotonically_increasing_id())
 
 
 def keep_one_per_group(

@@ -8,6 +8,7 @@ import pytest
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.simhash import fingerprint_links, keep_one_per_group, near_duplicates, simhash
+from ledgerline.operators import joins
 from ledgerline.sources.tables import Workspace
 
 DOCS = "doc_id long, text string, component_id string"
@@ -88,3 +89,14 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near_duplicates(docs).collect() == []
     assert keep_one_per_group(docs).collect() == []
+
+
+def test_rows_of_a_very_common_text_are_split_and_kept(spark, monkeypatch):
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "DEFAULT_ROWS_PER_TASK", 50)
+    texts = [(i, "one text that very many rows repeat word for word") for i in range(700)] + [(i, f"text {i} of its own") for i in range(700, 900)]
+    docs = spark.createDataFrame(texts + texts[:300], "doc_id long, text string")
+    found = near_duplicates(docs).collect()
+    assert len(found) == 1200
+    assert {row.component_id for row in found if row.doc_id < 700} == {0}
+    assert sorted(row.doc_id for row in found) == sorted(i for i, _ in texts + texts[:300])
