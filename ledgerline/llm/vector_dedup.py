@@ -2,8 +2,8 @@
 
 Each half of the vectors has a codebook of its own, and the pairs of codes form a grid of cells.  A vector
 lives in the cell of its two nearest codes and looks for partners in the nearest cells, in the order of their
-distance.  How many cells it visits is learned from known near-duplicates, so that the visits reach a wanted
-share of them.  Whatever is found is verified with the exact cosine.
+distance.  How many cells it visits is learned from near-duplicates that some vectors have in the whole table,
+so that the visits reach a wanted share of them.  Whatever is found is verified with the exact cosine.
 
 Equal vectors are collapsed first and take part as one vector with a count, so copies are never compared.
 """
@@ -11,7 +11,7 @@ Equal vectors are collapsed first and take part as one vector with a count, so c
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,12 +25,14 @@ from ledgerline.sources.tables import Workspace
 
 #: Vectors of a cell that meet in one task; larger cells are compared part by part.
 PART_ROWS = 2048
-#: Most cells that a vector may visit.
-MOST_VISITS = 32
+#: Vectors whose near-duplicates are looked up in the whole table, to learn how many cells must be visited.
+PROBES = 5000
+#: Rows that are compared with all of them at a time.
+BLOCK_ROWS = 512
 
 
 def codebook(half: np.ndarray, codes: int, rounds: int = 10) -> np.ndarray:
-    """Centres of ``half`` by k-means, started from evenly spaced rows."""
+    """At most ``codes`` different centres of ``half`` by k-means, started from evenly spaced rows."""
     centres = half[np.linspace(0, len(half) - 1, codes).astype(int)].copy()
     for _ in range(rounds):
         nearest = _distances(half, centres).argmin(axis=1)
@@ -38,7 +40,7 @@ def codebook(half: np.ndarray, codes: int, rounds: int = 10) -> np.ndarray:
         np.add.at(sums, nearest, half)
         counts = np.bincount(nearest, minlength=codes)
         centres[counts > 0] = sums[counts > 0] / counts[counts > 0, None]
-    return centres
+    return np.unique(centres.round(12), axis=0)
 
 
 def _distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -46,35 +48,107 @@ def _distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def nearest_cells(units: np.ndarray, books: tuple[np.ndarray, np.ndarray], visits: int) -> np.ndarray:
-    """The nearest cells of each vector, nearest first.
+    """The ``visits`` nearest cells of each vector, the nearest first.
 
-    Only the first ``visits`` codes of each half can take part in the first ``visits`` cells, so the two
-    sorted sequences are cut there before their sums are ordered.
+    A cell of the i-th nearest code of one half and the j-th of the other has i * j - 1 cells that are no
+    farther, so only cells whose product is at most ``visits`` are put in order.
     """
-    middle = units.shape[1] // 2
-    sides = []
-    for half, book in zip((units[:, :middle], units[:, middle:]), books):
+    middle, (left, right) = units.shape[1] // 2, map(len, books)
+    visits = min(visits, left * right)
+    i, j = np.array([(i, j) for i in range(min(left, visits)) for j in range(min(right, visits // (i + 1)))]).T
+    step, found = max(1, 2**22 // len(i)), [np.zeros((0, visits), np.int64)]
+    for start in range(0, len(units), step):
+        rows, sums, cells = units[start : start + step], 0, 0
+        for half, book, place in ((rows[:, :middle], books[0], i), (rows[:, middle:], books[1], j)):
+            distance = _distances(half, book)
+            codes = np.argsort(distance, axis=1, kind="stable")
+            sums = sums + np.take_along_axis(distance, codes, axis=1)[:, place]
+            cells = cells * len(book) + codes[:, place]
+        found.append(np.take_along_axis(cells, np.argsort(sums, axis=1, kind="stable")[:, :visits], axis=1))
+    return np.concatenate(found)
+
+
+def _ranks(units: np.ndarray, partners: np.ndarray, books: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many cells each vector must visit to come to the cell where its partner lives."""
+    middle, sides = units.shape[1] // 2, []
+    for half, other, book in ((units[:, :middle], partners[:, :middle], books[0]), (units[:, middle:], partners[:, middle:], books[1])):
         distance = _distances(half, book)
-        codes = np.argsort(distance, axis=1, kind="stable")[:, :visits]
-        sides.append((codes, np.take_along_axis(distance, codes, axis=1)))
-    (left, near_left), (right, near_right) = sides
-    sums = (near_left[:, :, None] + near_right[:, None, :]).reshape(len(units), -1)
-    cells = (left[:, :, None].astype(np.int64) * len(books[1]) + right[:, None, :]).reshape(len(units), -1)
-    order = np.argsort(sums, axis=1, kind="stable")[:, :visits]
-    return np.take_along_axis(cells, order, axis=1)
-
-
-def _visits_for(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine: float, recall: float) -> int:
-    """The fewest visits that find the wanted share of the sample's near-duplicates from both sides."""
-    most = min(MOST_VISITS, len(books[0]) * len(books[1]))
-    cells, ranks = nearest_cells(sample, books, most), []
-    for start in range(0, len(sample), 1024):
-        a, b = np.nonzero(sample[start : start + 1024] @ sample.T >= cosine)
-        a, b = a[a + start != b] + start, b[a + start != b]
-        hit = cells[a] == cells[b, :1]
-        ranks.append(np.where(hit.any(axis=1), hit.argmax(axis=1) + 1, most))
-    found = np.concatenate(ranks)
-    return max(2, int(np.quantile(found, recall, method="higher"))) if len(found) else min(4, most)
+        home = _distances(other, book).argmin(axis=1)
+        sides.append((distance, np.take_along_axis(distance, home[:, None], axis=1)[:, 0]))
+    (left, to_left), (right, to_right) = sides
+    right, limit = np.sort(right, axis=1), (to_left + to_right)[:, None] - left - 1e-12
+    return np.array([1 + int(np.searchsorted(row, most).sum()) for row, most in zip(right, limit)], np.int64)
+
+
+def _partners(vectors: DataFrame, probes: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """For each probe that has near-duplicates in the whole table: their number, and one drawn at random.
+
+    Every task compares its rows with all probes, block by block, and returns at most one row for each probe.
+    """
+    marks, units = probes["mark"].to_numpy(), _matrix(probes["unit"])
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, draws, chosen, rng = np.zeros(len(marks), np.int64), np.full(len(marks), np.inf), np.zeros_like(units), None
+        for batch in batches:
+            all_marks, all_rows = batch["mark"].to_numpy(), _matrix(batch["unit"].to_pylist())
+            rng = rng or np.random.default_rng(int(all_marks[0]))
+            mixed = rng.permutation(len(all_rows))
+            for start in range(0, len(mixed), BLOCK_ROWS):
+                block = mixed[start : start + BLOCK_ROWS]
+                linked = (all_rows[block] @ units.T >= cosine) & (all_marks[block][:, None] != marks)
+                count = linked.sum(axis=0)
+                hit = np.flatnonzero(count)
+                # The least of such draws falls on each block in proportion to its number of partners.
+                draw = rng.exponential(size=len(hit)) / count[hit]
+                links[hit] += count[hit]
+                better = draw < draws[hit]
+                hit, draw = hit[better], draw[better]
+                draws[hit], chosen[hit] = draw, all_rows[block[linked[:, hit].argmax(axis=0)]]
+        hit = np.flatnonzero(links)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hit), pa.array(links[hit]), pa.array(draws[hit]), pa.array([row.tobytes() for row in chosen[hit]], pa.binary())], ["probe", "links", "draw", "unit"]
+        )
+
+    found = vectors.select("mark", "unit").mapInArrow(of_task, "probe long, links long, draw double, unit binary")
+    rows = found.groupBy("probe").agg(F.sum("links").alias("links"), F.min_by("unit", "draw").alias("unit")).collect()
+    return pd.DataFrame(rows, columns=["probe", "links", "unit"])
+
+
+def _made_up_partners(units: np.ndarray, cosine: float) -> np.ndarray:
+    """For each vector another one that has just the wanted cosine with it, in a random direction."""
+    aside = np.random.default_rng(0).normal(size=units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    return cosine * units + max(0.0, 1 - cosine**2) ** 0.5 * aside
+
+
+def _visits_for(vectors: DataFrame, probes: pd.DataFrame, books: tuple[np.ndarray, np.ndarray], cosine: float, recall: float) -> int:
+    """The fewest visits that find the wanted share of the probes' near-duplicates from both sides.
+
+    The share is reached among all links and also among the probes, so that a large group does not hide the
+    rest.  Where too few probes have near-duplicates to tell, made-up ones that are just near enough join them.
+    """
+    units, found = _matrix(probes["unit"]), _partners(vectors, probes, cosine)
+    links = np.repeat(found["links"].to_numpy(np.float64), 2)
+    ranks = np.zeros(0, np.int64)
+    if len(found):
+        own, other = units[found["probe"].to_numpy()], _matrix(found["unit"])
+        ranks = np.column_stack([_ranks(own, other, books), _ranks(other, own, books)]).ravel()
+    needed = [2]
+    if len(found):
+        order = np.argsort(ranks, kind="stable")
+        share = np.cumsum(links[order]) / links.sum()
+        needed += [ranks[order][min(np.searchsorted(share, recall), len(order) - 1)], np.quantile(ranks, recall, method="higher")]
+    if len(found) * (1 - recall) < 1:
+        ranks = np.concatenate([ranks, _ranks(units, _made_up_partners(units, cosine), books)])
+        needed.append(np.quantile(ranks, recall, method="higher"))
+    return int(max(needed))
+
+
+def _matrix(units: Iterable[bytes]) -> np.ndarray:
+    """Vectors of one width, stored as bytes, as the rows of a matrix."""
+    units = list(units)
+    return np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1)
 
 
 def _compare(cosine: float):
@@ -140,7 +214,8 @@ def near_duplicate_vectors(
     null or zero, or hold a null or non-finite component, link with nothing; vectors of another width than the
     first of the sample link only with their copies.  Rows that repeat an id are vectors of their own.
 
-    Codebooks and the number of visits are fitted on at most about ``sample_rows`` vectors, chosen by a hash.
+    Codebooks are fitted on at most about ``sample_rows`` vectors, chosen by a hash.  Some of these are compared
+    with all vectors, and every vector visits as many cells as finding ``recall`` of their near-duplicates takes.
     Every vector is indexed, in cells of about ``cell_rows``.  A cell of any size is compared in parts.
     """
     work = Workspace(vectors.sparkSession, "vector-groups")
@@ -162,20 +237,20 @@ def near_duplicate_vectors(
     usable = work.store(distinct.withColumn("mark", F.monotonically_increasing_id()), "distinct")
     count = usable.count()
     chosen = usable.where(F.pmod(F.xxhash64("digest"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_rows / max(1, count)))
-    drawn = [row.unit for row in chosen.select("unit", "digest").orderBy("digest").collect()]
+    drawn = chosen.select("mark", "unit").orderBy("digest").toPandas()
     alone = rows.where("unit is null").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    if not drawn:
+    if drawn.empty:
         return _named(alone, id_column)
-    width = len(drawn[0])
-    sample = np.frombuffer(b"".join(unit for unit in drawn if len(unit) == width), np.float64).reshape(-1, width // 8)
+    width = len(drawn["unit"].iloc[0])
+    drawn = drawn[drawn["unit"].map(len) == width]
+    sample = _matrix(drawn["unit"])
     codes = int(min(len(sample), 1024, max(1, round((count / cell_rows) ** 0.5))))
     middle = sample.shape[1] // 2
     books = codebook(sample[:, :middle], codes), codebook(sample[:, middle:], codes)
-    visits = _visits_for(sample, books, cosine, recall)
+    visits = _visits_for(usable.where(F.octet_length("unit") == width), drawn[:PROBES], books, cosine, recall)
 
     def find_cells(units: pa.Array) -> pa.Array:
-        held = np.frombuffer(b"".join(units.to_pylist()), np.float64).reshape(len(units), -1)
-        return pa.array(nearest_cells(held, books, visits).tolist(), pa.list_(pa.int64()))
+        return pa.array(nearest_cells(_matrix(units.to_pylist()), books, visits).tolist(), pa.list_(pa.int64()))
 
     indexed = work.store(
         usable.where(F.octet_length("unit") == width)

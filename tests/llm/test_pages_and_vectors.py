@@ -91,6 +91,19 @@ def test_vector_groups_match_brute_force(spark, vectors, monkeypatch, part_rows)
     assert vector_dedup.near_duplicate_vectors(table.limit(0)).collect() == []
 
 
+def test_rare_pairs_are_found_without_a_pair_in_the_sample(spark):
+    rng = np.random.default_rng(3)
+    units, aside = rng.normal(size=(2, 3000, 16))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    aside = aside[:300] - (aside[:300] * units[:300]).sum(axis=1, keepdims=True) * units[:300]
+    partners = 0.951 * units[:300] + (1 - 0.951**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = np.concatenate([units, partners])
+    linked = np.count_nonzero(rows @ rows.T >= 0.95) - len(rows)
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = vector_dedup.near_duplicate_vectors(table, sample_rows=150, cell_rows=4).agg({"n_links": "sum"}).first()[0]
+    assert 0.97 * linked <= found <= linked
+
+
 def test_copies_of_a_vector_are_counted(spark):
     rows = [(i, [1.0, 2.0, 0.5]) for i in range(10, 3010)] + [(3, [1.0, 2.0, 0.51]), (4, [2.0, -1.0, 0.0]), (None, [1.0, 2.0, 0.5])]
     found = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
