@@ -12,6 +12,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,18 +26,28 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
+#: Where a run may start: not inside a longer one, but right after an escaped line break or tab (a backslash and a letter).
+_START = r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nrt]))"
 #: Runs that may hold an encoded key: base64 (either alphabet, also broken into lines) or hex of either
 #: case.  DER starts with a SEQUENCE, public SSH keys with a length below 256, private ones with their name.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:MI|MC|MH|MF|MD|ME|AAAA|b3Blbn)[A-Za-z0-9+/_-]{30,}={0,2}")
-_NEXT_LINE = re.compile(r"\r?\n([A-Za-z0-9+/_-]+={0,2})")
+_BASE64 = re.compile(_START + r"(?:M[C-I]|AAAA|b3Blbn)[A-Za-z0-9+/_-]{30,}={0,2}")
+#: The next line of a key.  Line breaks can be escaped, and lines indented, cited, or quoted one by one.
+_NEXT_LINE = re.compile(
+    r"""
+    (?: (?:\\+r)?\\+n (?: ["'][\x20\t]*+[+,.]?+[\x20\t]*+ \r?\n )?    # escaped, perhaps at the end of a quoted line
+      | (?: ["'][\x20\t]*+[+,.]?+ )? [\x20\t]*+ \\? \r?\n )
+    [\x20\t>]*+ ["']? ([A-Za-z0-9+/_-]+={0,2})
+    """,
+    re.VERBOSE,
+)
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}(?![0-9A-Fa-f])")
 _SSH_PRIVATE = b"openssh-key-v1\0"
-_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
+_TOKEN = re.compile(r"(?:(?<![A-Za-z0-9_-])|(?<=\\[nrt]))eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
 
 
 def _unbase64(run: str) -> bytes | None:
-    """The bytes of a base64 or base64url run without its padding, or None."""
-    plain = re.sub(r"[\r\n=]", "", run).replace("-", "+").replace("_", "/")
+    """The bytes of a base64 or base64url run, whose padding does not matter, or None."""
+    plain = run.replace("=", "").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(plain + "=" * (-len(plain) % 4), validate=True)
     except binascii.Error:
@@ -104,24 +115,36 @@ def is_ssh_key(data: bytes) -> bool:
     return at == len(data) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
 
 
-def _base64_key(text: str, line: re.Match) -> tuple[int | None, int]:
-    """The kind of the key that starts with a base64 line, or None, and where to read on.
+def _key_kind(run: str) -> int | None:
+    """The place in KINDS of the key that a base64 run holds, or None."""
+    data = _unbase64(run)
+    return None if not data else 3 if is_der_key(data) else 4 if is_ssh_key(data) else None
+
+
+def _base64_keys(text: str) -> Iterator[tuple[int, int, int]]:
+    """All base64 keys of a text as ``(start, kind's place in KINDS, end)``.
 
     A key broken into lines has lines of one width and perhaps a shorter last one.  The line after a key can
     look like its last line (``-----END``), and several keys can have a line each, so all three ends are tried.
+    If none fits, each further line may still be a key of its own.
     """
-    ends, width = [line.end()], len(line[0])
-    while (following := _NEXT_LINE.match(text, ends[-1])) and len(following[1]) <= width:
-        ends.append(following.end())
-        if len(following[1]) < width:
-            break
-    for end in dict.fromkeys((ends[0], ends[-2:][0], ends[-1])):
-        data = _unbase64(text[line.start() : end])
-        if data and is_der_key(data):
-            return 3, end
-        if data and is_ssh_key(data):
-            return 4, end
-    return None, ends[-2:][0]
+    at = 0
+    while first := _BASE64.search(text, at):
+        lines, at = [(first.start(), first.end(), first[0])], first.end()
+        while (following := _NEXT_LINE.match(text, at)) and len(following[1]) <= len(first[0]):
+            lines.append((*following.span(1), following[1]))
+            at = following.end()
+            if len(following[1]) < len(first[0]):
+                break
+        for count in dict.fromkeys((1, max(1, len(lines) - 1), len(lines))):
+            kind = _key_kind("".join(line for _, _, line in lines[:count]))
+            if kind is not None:
+                at = lines[count - 1][1]
+                yield first.start(), kind, at
+                break
+        else:
+            at = lines[-2:][0][1]
+            yield from ((start, kind, end) for start, end, line in lines[1:-1] if (kind := _key_kind(line)) is not None)
 
 
 def is_signed_token(run: str) -> bool:
@@ -140,12 +163,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    line = _BASE64.search(text)
-    while line:
-        kind, end = _base64_key(text, line)
-        if kind is not None:
-            found.append((line.start(), kind, end))
-        line = _BASE64.search(text, end)
+    found += _base64_keys(text)
     for m in _HEX_KEY.finditer(text):
         if len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
             found.append((m.start(), 3, m.end()))

@@ -175,6 +175,29 @@ def test_armoured_keys_of_any_length(filler):
             assert found == [(kind, body)]
 
 
+@pytest.mark.parametrize("size", [100, 160, 163, 400])
+def test_keys_inside_other_formats(size):
+    """Made-up keys as they stand in JSON, YAML, mail and source code."""
+    encoded = base64.b64encode(_der(0x30, _der(2, b"\0") + _der(4, random.Random(size).randbytes(size - 5)))).decode()
+    lines = [encoded[i : i + 64] for i in range(0, len(encoded), 64)]
+    for between in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", "\n\t", "\n> ", "\n> > ", '"\n  "', '",\n  "', "' +\n  '", '\\n"\n  "', '\\n" +\n  "'):
+        body = between.join(lines)
+        text = f"-----BEGIN PRIVATE KEY-----{between}{body}{between}-----END PRIVATE KEY-----{between}"
+        found = [(secret_scan.KINDS[k], text[a:b]) for a, k, b in secret_scan.find_secrets(text)]
+        assert found == [("der_key", body)], between
+    other = "MI" + "x" * (len(encoded) - 2)
+    assert [text[1] for text in secret_scan.find_secrets(f'["{other}", \n "{encoded}",\n "{other}"]')] == [3]
+
+
+def test_short_keys_and_tokens_after_an_escaped_line_break():
+    """Made-up secrets: a key of 96 to 111 bytes, and a signed token."""
+    for size in (96, 104, 111):
+        key = base64.b64encode(_der(0x30, _der(2, b"\0") + _der(4, bytes(size - 5)))).decode()
+        assert key.startswith("MG") and secret_scan.find_secrets(f"key {key} end") == [(4, 3, 4 + len(key))]
+    token = base64.urlsafe_b64encode(b'{"alg":"HS256"}').decode().rstrip("=") + ".e30.c2ln"
+    assert secret_scan.find_secrets(f'"a\\n{token}"') == [(4, 5, 4 + len(token))]
+
+
 def test_plain_patterns():
     kinds = lambda text: [(secret_scan.KINDS[k], a, b) for a, k, b in secret_scan.find_secrets(text)]
     assert kinds("API_KEY = 'abcdef' paſſword=abcdefg") == [("assign", 0, 17)]
