@@ -11,7 +11,7 @@ from __future__ import annotations
 import heapq
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -68,54 +68,116 @@ def best_fit(lengths: np.ndarray, sequence: int) -> list[list[int]]:
     return bins
 
 
-def improve(bins: list[list[int]], lengths: np.ndarray, sequence: int, pool: int = 256, most_tries: int = 1000) -> list[list[int]]:
+def improve(bins: list[list[int]], lengths: np.ndarray, sequence: int) -> list[list[int]]:
     """Empty bins into the gaps of fuller ones by moves and swaps that raise the sum of squared fills.
 
-    Takes the emptiest bin and looks, for each of its pieces and pairs of pieces, for a piece elsewhere
-    that is a little shorter (or for plain room), so that the other bin gains.  It stops when the gaps add
-    up to less than one bin, when no exchange helps, or after ``most_tries`` looks.  Only the ``pool``
-    emptiest bins take part, where most of the room is, so the search takes a second or two at any size.
+    Takes the emptiest bin and looks among all others with room for the best exchange: one or two of its
+    pieces for a piece that is a little shorter, or for plain room, so that the other bin gains.  It stops
+    when the gaps add up to less than one bin, as no packing has fewer bins then, or when no exchange helps.
+
+    Bins that hold the same lengths are one kind with a count, and an exchange is made for as many of them at
+    once as there are.  Pieces are dealt to the kinds at the end.
     """
-    fills = [int(lengths[items].sum()) for items in bins]
-    emptiest = heapq.nsmallest(pool, (b for b in range(len(bins)) if fills[b] < sequence), key=fills.__getitem__)
-    fill = {b: fills[b] for b in emptiest}
-    bins_of = {b: list(items) for b, items in enumerate(bins)}
-    open_bins, stuck = set(emptiest), set()
-    for _ in range(most_tries):
-        givers = open_bins - stuck
-        if not givers or sum(sequence - fill[b] for b in open_bins) < sequence:
-            break
-        donor = min(givers, key=lambda b: (fill[b], b))
-        others = sorted(open_bins - {donor})
-        if not others:
-            break
-        # What the others can give in exchange: each of their pieces, or nothing (a plain move).
-        place = np.array([b for b in others for _ in range(len(bins_of[b]) + 1)])
-        given = np.array([item for b in others for item in (-1, *bins_of[b])])
-        size = np.where(given < 0, 0, lengths[given])
-        filled = np.array([fill[b] for b in place])
-        pieces = bins_of[donor]
-        offers = [(i,) for i in pieces] + [(i, j) for n, i in enumerate(pieces[:40]) for j in pieces[n + 1 : 40]]
-        best = None
-        for offer in offers:
-            gain = int(lengths[list(offer)].sum()) - size
-            # The squares of both fills together grow if the other bin ends up fuller than the donor was.
-            useful = (gain > 0) & (gain <= sequence - filled) & (filled + gain > fill[donor])
-            if useful.any():
-                at = int(np.argmax(np.where(useful, gain * (2 * (filled - fill[donor]) + 2 * gain), -1)))
-                score = int(gain[at]) * (2 * int(filled[at] - fill[donor]) + 2 * int(gain[at]))
-                if best is None or score > best[0]:
-                    best = score, offer, int(place[at]), int(given[at]), int(gain[at])
-        if best is None:
-            stuck.add(donor)
-            continue
-        _, offer, other, back, gain = best
-        bins_of[donor] = [i for i in pieces if i not in offer] + [back] * (back >= 0)
-        bins_of[other] = [i for i in bins_of[other] if i != back] + list(offer)
-        fill[donor] -= gain
-        fill[other] += gain
-        open_bins -= {b for b in (donor, other) if fill[b] in (0, sequence)}
-    return [items for items in bins_of.values() if items]
+    search = _Exchanges(sequence)
+    for kind, count in Counter(tuple(sorted(lengths[items].tolist())) for items in bins).items():
+        search.add(kind, count)
+    search.run()
+    by_length: dict[int, list[int]] = defaultdict(list)
+    for item in range(len(lengths) - 1, -1, -1):
+        by_length[int(lengths[item])].append(item)
+    return [[by_length[length].pop() for length in kind] for kind, count in search.counts.items() for _ in range(count)]
+
+
+class _Exchanges:
+    """Kinds of bins (their sorted lengths) with counts, and a list of what each kind with room can give."""
+
+    def __init__(self, sequence: int):
+        self.sequence, self.gap = sequence, 0
+        self.counts: dict[tuple[int, ...], int] = {}
+        self.places: dict[tuple[int, ...], slice] = {}
+        self.waiting: list[tuple[int, tuple[int, ...]]] = []
+        self.kinds: list[tuple[int, ...]] = []
+        # One column for each piece that a kind can give, or 0 for a plain move: length, fill, kind.
+        self.offers, self.used = np.zeros((3, 1024), np.int64), 0
+
+    def add(self, kind: tuple[int, ...], count: int) -> None:
+        """Count more bins of a kind, or fewer; kinds without bins can give nothing."""
+        fill = sum(kind)
+        if not fill:
+            return
+        self.gap += count * (self.sequence - fill)
+        before = self.counts.get(kind, 0)
+        self.counts[kind] = before + count
+        if fill == self.sequence:
+            return
+        if not before:
+            given = sorted({0, *kind})
+            if self.used + len(given) > self.offers.shape[1]:
+                self._tidy(len(given))
+            self.places[kind] = slice(self.used, self.used + len(given))
+            self.offers[:, self.places[kind]] = np.array([given, [fill] * len(given), [len(self.kinds)] * len(given)])
+            self.used += len(given)
+            self.kinds.append(kind)
+            heapq.heappush(self.waiting, (fill, kind))
+        elif not before + count:
+            self.offers[1, self.places.pop(kind)] = self.sequence  # no room, so never chosen
+
+    def _tidy(self, more: int) -> None:
+        """Drop what is gone from the list and make room for as much again."""
+        alive = self.offers[:, : self.used][:, self.offers[1, : self.used] < self.sequence]
+        self.offers, self.used = np.zeros((3, 2 * (alive.shape[1] + more)), np.int64), alive.shape[1]
+        self.offers[:, : self.used] = alive
+        starts = np.flatnonzero(np.diff(alive[2], prepend=-1)).tolist()
+        self.places = {self.kinds[alive[2, a]]: slice(a, b) for a, b in zip(starts, [*starts[1:], self.used])}
+
+    def best(self, donor: tuple[int, ...]) -> tuple[tuple[int, ...], tuple[int, ...], int] | None:
+        """What the donor gives, to which kind and for which length, so that the squares grow most."""
+        fill, different = sum(donor), sorted(set(donor))
+        totals = {i + j: (i, j) for n, i in enumerate(different) for j in different[n:] if i != j or donor.count(i) > 1}
+        totals |= {i: (i,) for i in different}
+        # The more the other bin gains the better, so only the largest total that it has room for counts.
+        largest = np.zeros(self.sequence + 1, np.int64)
+        largest[list(totals)] = list(totals)
+        largest = np.maximum.accumulate(largest)
+        given, filled, kinds = self.offers[:, : self.used]
+        gain = largest[self.sequence - filled + given] - given
+        rise = filled + gain - fill
+        score = np.where((gain > 0) & (rise > 0) & (filled < self.sequence), gain * rise, 0)
+        if self.counts[donor] == 1:
+            score[self.places[donor]] = 0
+        at = int(score.argmax())
+        return (totals[int(gain[at] + given[at])], self.kinds[kinds[at]], int(given[at])) if score[at] else None
+
+    def run(self) -> None:
+        """Make exchanges, the emptiest bins first, until none helps or no bin can be saved any more."""
+        changed = False
+        while self.gap >= self.sequence:
+            if not self.waiting:
+                if not changed:
+                    break
+                # Bins that had no exchange may have one now.
+                self.waiting, changed = sorted((sum(kind), kind) for kind in self.places), False
+            _, donor = heapq.heappop(self.waiting)
+            if donor not in self.places:
+                continue
+            found = self.best(donor)
+            if not found:
+                continue
+            changed = True
+            offer, other, back = found
+            times = self.counts[donor] // 2 if other == donor else min(self.counts[donor], self.counts[other])
+            left, grown = list(donor), [*other, *offer]
+            for length in offer:
+                left.remove(length)
+            if back:
+                left.append(back)
+                grown.remove(back)
+            self.add(donor, -times)
+            self.add(other, -times)
+            self.add(tuple(sorted(left)), times)
+            self.add(tuple(sorted(grown)), times)
+            if donor in self.places:
+                heapq.heappush(self.waiting, (sum(donor), donor))
 
 
 def _pack(group: pd.DataFrame, sequence: int) -> pd.DataFrame:

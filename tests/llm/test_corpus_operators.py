@@ -133,6 +133,15 @@ def test_local_search_saves_bins():
     assert len(packing.improve([[0, 2], [1], [3]], np.array([5, 6, 4, 5]), 10)) == 2
 
 
+def test_local_search_reaches_every_bin():
+    """Few lengths that fit together only in other ways than best fit puts them: 516 + 260 + 248, 2 * 264 + 2 * 248."""
+    lengths = np.random.default_rng(4).permutation(np.repeat([516, 264, 260, 248, 248], 2000))
+    bins = packing.improve(packing.best_fit(lengths, 1024), lengths, 1024)
+    assert sorted(i for items in bins for i in items) == list(range(10_000))
+    assert max(lengths[items].sum() for items in bins) <= 1024
+    assert len(bins) == 3000
+
+
 # Secrets
 
 
