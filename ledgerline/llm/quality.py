@@ -22,7 +22,7 @@ BLOCK_BYTES = 2048
 LEVEL = 3
 DICTIONARY_BYTES = 110 * 1024
 
-#: A sample for a dictionary is this many lines of one text, cut off at this many characters.
+#: A sample for a dictionary is this many lines of one text; longer ones than this many characters make several.
 _SAMPLE_LINES = 8
 _SAMPLE_CHARS = 4000
 
@@ -143,8 +143,8 @@ def fit_quality_model(
     runs = (
         once.where("id = last")
         .groupBy("label", "id", F.floor(F.col("place") / _SAMPLE_LINES).alias("run"))
-        .agg(F.array_sort(F.collect_list(F.struct("place", F.substring("line", 1, _SAMPLE_CHARS).alias("line")))).alias("lines"))
-        .select("label", F.substring(F.concat_ws("\n", "lines.line"), 1, _SAMPLE_CHARS).alias("sample"))
+        .agg(F.array_sort(F.collect_list(F.struct("place", "line"))).alias("lines"))
+        .select("label", F.explode(F.regexp_extract_all(F.concat_ws("\n", "lines.line"), F.lit(f"(?s).{{1,{_SAMPLE_CHARS}}}"), F.lit(0))).alias("sample"))
         .withColumn("draw", F.xxhash64("sample"))
     )
     good, bad = (

@@ -306,6 +306,12 @@ def test_quality_of_held_out_texts(spark, labelled):
     assert all(0 <= r.score <= 1 for r in odd)
 
 
+def test_long_lines_teach_to_their_end(spark):
+    docs = _docs(spark, [(i, f"{i} " + "x" * 9000 + f" late words {i}", "s") for i in range(8)])
+    labels = spark.createDataFrame([(i, 1) for i in range(8)], "doc_id long, quality int")
+    assert b" late words " in quality.fit_quality_model(docs, labels).good
+
+
 def test_quality_with_few_or_no_labels(spark, labelled):
     docs, labels = labelled
     for some in (labels.limit(0), labels.where("doc_id < 6"), labels.where("quality = 1")):
