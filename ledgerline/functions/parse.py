@@ -44,6 +44,16 @@ def plain_decimal_or_zero(
     return F.when(t.rlike(PLAIN_DECIMAL), value).otherwise(F.lit(default).cast(f"decimal({precision},{scale})"))
 
 
+def is_plain_decimal(c: Column | str) -> Column:
+    """Whether the text is a signed decimal, outer spaces apart; NULL is none."""
+    return F.coalesce(F.trim(_col(c)).rlike(PLAIN_DECIMAL), F.lit(False))
+
+
+def is_plain_integer(c: Column | str) -> Column:
+    """Whether the text is a signed integer, outer spaces apart; NULL is none."""
+    return F.coalesce(F.trim(_col(c)).rlike(PLAIN_INTEGER), F.lit(False))
+
+
 def plain_integer_or_zero(c: Column | str, default: int | None = 0) -> Column:
     """Integer text as an int, NULL if it is too large for one; anything else gives ``default``."""
     t = F.trim(_col(c))

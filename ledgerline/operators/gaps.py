@@ -21,7 +21,7 @@ LONG_RANGE = 1 << 63
 
 
 def distinct_ids(df: DataFrame, id_col: str) -> DataFrame:
-    return df.select(F.col(id_col).cast("bigint").alias("id")).filter(F.col("id").isNotNull()).distinct()
+    return df.select(F.col(id_col).try_cast("bigint").alias("id")).filter(F.col("id").isNotNull()).distinct()
 
 
 def id_gap_summary(ids: DataFrame) -> DataFrame:

@@ -82,15 +82,13 @@ def domain_coverage(observed: DataFrame, allowed: DataFrame, name_col: str = "st
 def unmatched_values(df: DataFrame, lookup: DataFrame, pairs: list[tuple[str, str, str]]) -> DataFrame:
     """Distinct values of ``df`` columns absent from a lookup column.
 
-    ``pairs`` lists ``(label, column, lookup_column)``.  NULL and empty
-    lookup values match nothing.
+    ``pairs`` lists ``(label, column, lookup_column)``.  An empty value is
+    a value like any other; NULL is none and is not listed.
     """
     parts = []
     for label, col, lookup_col in pairs:
-        ref = lookup.select(F.col(lookup_col).alias("value")).filter(
-            F.col("value").isNotNull() & (F.col("value") != "")
-        ).distinct()
-        observed = df.select(F.col(col).alias("value")).distinct()
+        ref = lookup.select(F.col(lookup_col).alias("value")).distinct()
+        observed = df.select(F.col(col).alias("value")).filter(F.col("value").isNotNull()).distinct()
         parts.append(
             observed.join(ref, "value", "left_anti").select(F.lit(label).alias("column_name"), "value")
         )

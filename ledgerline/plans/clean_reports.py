@@ -8,11 +8,14 @@ table ``orders_clean_snapshot`` (plus lookup tables where stated).  The
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import checks, identity, outliers, profile, relations, repair, tokens
 from ledgerline.operators.audit import AuditRule
+from ledgerline.operators.similar import similar_texts
 from ledgerline.plans import retail
 from ledgerline.plans.common import log_rules
 from ledgerline.plans.landing_reports import PLACE_PAIRS_SQL, place_lookup
@@ -79,6 +82,40 @@ def classify_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.classify_text(_clean(spark, data_dir), "product_name", retail.NAME_REVIEW_PATTERNS)
 
 
+def name_core(name: Column) -> Column:
+    """A name without case, spaces and punctuation (of ASCII only)."""
+    return F.translate(F.regexp_replace(name, r"[\x00-\x7F&&[^0-9A-Za-z]]", ""), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def similar_names(lines: DataFrame, edits: int = 3) -> DataFrame:
+    """Pairs of product names that are probably spellings of one product, with the order lines of each.
+
+    Their cores differ by at most ``edits`` characters and their digits are the same, since another number
+    is another model.
+    """
+    spark = lines.sparkSession
+    names = lines.where("product_name is not null").groupBy("product_name").agg(F.count(F.lit(1)).alias("rows"))
+    names = materialize(names.withColumn("core", name_core(F.col("product_name"))), spark, "names")
+    cores = similar_texts(names, "core", edits, F.regexp_replace("core", "[^0-9]", ""))
+    same = names.select(F.col("core").alias("a"), F.col("core").alias("b"), F.lit(0).alias("distance")).distinct()
+    side = lambda core, suffix: names.select(
+        F.col("core").alias(core), F.col("product_name").alias(f"name_{suffix}"), F.col("rows").alias(f"rows_{suffix}")
+    )
+    pairs = cores.unionByName(same).join(side("a", "a"), "a").join(side("b", "b"), "b")
+    # Two names of one core meet twice, once in each order; those of different cores once, in either order.
+    in_order = F.col("name_a") < F.col("name_b")
+    swapped = lambda one, other: F.when(in_order, F.col(one)).otherwise(F.col(other))
+    return pairs.where(in_order | (F.col("a") != F.col("b"))).select(
+        F.least("name_a", "name_b").alias("name_a"), F.greatest("name_a", "name_b").alias("name_b"), "distance",
+        swapped("rows_a", "rows_b").alias("rows_a"), swapped("rows_b", "rows_a").alias("rows_b"),
+    )
+
+
+def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names to check for being one product, instead of reading all names by eye."""
+    return similar_names(_clean(spark, data_dir))
+
+
 # -- dates -------------------------------------------------------------------
 
 def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +183,9 @@ def unmatched_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNMATCHED_VALUES_SQL = f"""WITH lk AS {PLACE_PAIRS_SQL}
 SELECT DISTINCT 'state' AS column_name, state AS value FROM {CLEAN}
-  WHERE state NOT IN (SELECT state FROM lk WHERE state IS NOT NULL AND state <> '')
+  WHERE state NOT IN (SELECT state FROM lk WHERE state IS NOT NULL)
 UNION ALL SELECT DISTINCT 'city', city FROM {CLEAN}
-  WHERE city NOT IN (SELECT city FROM lk WHERE city IS NOT NULL AND city <> '')"""
+  WHERE city NOT IN (SELECT city FROM lk WHERE city IS NOT NULL)"""
 
 
 def imputation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,17 +281,6 @@ def classify_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("row_id", "label")
 
 
-# Business rules in label order: (label, condition for the label, condition for deleting).
-BUSINESS_RULES_SQL = [
-    ("INVALID quantity <= 0", "quantity <= 0", "quantity <= 0"),
-    ("INVALID discount < 0", "discount < 0 OR discount > 1", "discount < 0"),
-    ("INVALID profit > sales", "profit > sales", "profit > sales"),
-    ("INVALID profit < -sales", "profit < -sales", "profit < -sales"),
-    ("INVALID Sales", "sales = 0 AND quantity >= 1 AND discount < 1 AND profit >= 0",
-     "sales = 0 AND quantity >= 1 AND discount < 1 AND profit >= 0"),
-]
-
-
 def invalid_row_rule() -> AuditRule:
     rules = retail.business_rules()
     label = checks.first_rule_label(rules, retail.OK_LABEL)
@@ -270,10 +296,6 @@ def drop_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-DELETE_SQL = "(" + " OR ".join(f"coalesce({d}, false)" for _, _, d in BUSINESS_RULES_SQL) + ")"
-DROP_INVALID_SQL = f"SELECT row_id, CASE WHEN {DELETE_SQL} THEN 'removed' ELSE 'kept' END AS status FROM {CLEAN}"
-
-
 def invalid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.invalid_summary(_clean(spark, data_dir), retail.business_rules(), retail.OK_LABEL)
 

@@ -34,12 +34,6 @@ from ledgerline.plans.clean_reports import (
     resolved_identity,
     with_identity,
 )
-from ledgerline.plans.clean_reports import (
-    BOUNDS_SQL,
-    DELETE_SQL,
-    FLAG_SQL,
-    IDENTITY_SQL,
-)
 from ledgerline.plans.landing_reports import place_lookup
 from ledgerline.plans.mart import publish_star
 from ledgerline.sources.audit_store import append_audit, read_audit_log
@@ -93,7 +87,12 @@ def new_run(spark: SparkSession, name: str = "pipeline", audit_log: str | None =
 
 def clean_stage(spark: SparkSession, landing: DataFrame, run: Run) -> DataFrame:
     """Landing text to the 20-column clean table, logging rules 1 to 15."""
-    raw = run.record("raw", run.snapshot(retail.conform(landing), "raw_orders"))
+    return clean_typed(spark, run.snapshot(retail.conform(landing), "raw_orders"), run)
+
+
+def clean_typed(spark: SparkSession, raw: DataFrame, run: Run) -> DataFrame:
+    """Stored typed lines to the 20-column clean table, logging rules 1 to 15."""
+    run.record("raw", raw)
     run.log(raw, retail.raw_stage_rules(), retail.RAW_TABLE)
 
     marked = repair.mark_missing(
@@ -241,32 +240,6 @@ def pipeline_row_flow(spark: SparkSession, data_dir: str) -> DataFrame:
         return run.snapshot(stage_sizes(run), "row_flow")
 
 
-# -- the validation stage stated in SQL ---------------------------------------------
-
-def validated_sql(clean_relation: str) -> str:
-    """The validation stage in SQL, from a clean relation to the 23 validated columns."""
-    clean = "orders_clean_snapshot"
-    return f"""WITH c AS (SELECT * REPLACE (CASE WHEN postal_code = '92024' AND city = 'San Diego'
-        THEN 'Encinitas' ELSE city END AS city) FROM {clean_relation}),
-{IDENTITY_SQL.replace(clean, "c")},
-j AS (SELECT c.*, s.canonical_id, s.product_id_std FROM c LEFT JOIN std s ON c.product_name = s.product_name),
-k AS (SELECT * FROM j WHERE NOT {DELETE_SQL}),
-{BOUNDS_SQL.replace(clean, "k")},
-f AS (SELECT pop.row_id, pop.metric, {FLAG_SQL} AS flag FROM pop JOIN bounds USING (sub_category, metric)),
-w AS (SELECT row_id,
-    max(CASE WHEN metric = 'unit_price' THEN flag END) AS f1, max(CASE WHEN metric = 'sales' THEN flag END) AS f2,
-    max(CASE WHEN metric = 'profit' THEN flag END) AS f3, max(CASE WHEN metric = 'margin' THEN flag END) AS f4
-    FROM f GROUP BY row_id)
-SELECT k.*, CASE WHEN coalesce(f1, 'OK') = 'OK' AND coalesce(f2, 'OK') = 'OK' AND coalesce(f3, 'OK') = 'OK'
-    AND coalesce(f4, 'OK') = 'OK' THEN 'OK' ELSE
-    concat_ws(',', CASE WHEN f1 = 'OK' THEN '-' ELSE f1 END, CASE WHEN f2 = 'OK' THEN '-' ELSE f2 END,
-              CASE WHEN f3 = 'OK' THEN '-' ELSE f3 END, CASE WHEN f4 = 'OK' THEN '-' ELSE f4 END) END AS flag_percentiles
-FROM k LEFT JOIN w ON k.row_id = w.row_id"""
-
-
-VALIDATE_ORDERS_JOB_SQL = validated_sql("orders_clean_snapshot")
-
-
 def removed_lines(run: Run) -> DataFrame:
     """(stage, row_id, reason) for every line a run held back or removed."""
     stages = dict(run.stages)

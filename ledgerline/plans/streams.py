@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import retail
 from ledgerline.plans.landing_reports import INGEST_EXTRACTS_SQL, typed_sql
+from ledgerline.sources.ranged import RangedTable
 from ledgerline.sources.tables import arrival_pattern, new_run_dir
-from ledgerline.sources.versioned import merge_into, write_version
 from ledgerline.streaming.audit_mirror import mirror_audit_log, read_mirror
 from ledgerline.streaming.file_ingest import ingest_files
 
@@ -44,15 +44,11 @@ STREAM_ORDER_INGEST_SQL = INGEST_EXTRACTS_SQL
 
 
 def upsert_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the first extract as the raw table, merge the second into it by row id.
-
-    Rerunning the merge with the same batch gives the same rows; the result
-    of the first merge is returned.
-    """
-    root = new_run_dir(spark, "raw_versions")
-    write_version(retail.conform(retail.landing_extract(spark, data_dir, retail.EXTRACTS[0])), root, 0)
-    batch = retail.conform(retail.landing_extract(spark, data_dir, retail.EXTRACTS[1]))
-    return merge_into(spark, root, 0, batch, ["row_id"])
+    """Merge both extracts by row id into a new raw table, the later version of a line replacing the earlier one."""
+    table = RangedTable(spark, new_run_dir(spark, "raw_orders"), retail.ID)
+    for name in retail.EXTRACTS:
+        table.merge(retail.conform(retail.landing_extract(spark, data_dir, name)))
+    return table.read()
 
 
 UPSERT_RAW_ORDERS_SQL = f"""WITH a AS {typed_sql('order_extract_q1')}, b AS {typed_sql('order_extract_q2')}

@@ -122,17 +122,24 @@ def test_csv_extracts_bind_by_header_and_keep_blanks(spark, scratch):
     assert sorted(tuple(r) for r in df.collect()) == [("1", "", 'x "y", z'), ("2", " Town ", " plain ")]
 
 
-def test_upsert_is_idempotent(spark, scratch):
-    from ledgerline.sources.versioned import merge_into, write_version
-
-    odd = _odd()
-    root = os.path.join(scratch, "versions")
-    write_version(retail.conform(retail.landing_extract(spark, odd, retail.EXTRACTS[0])), root, 0)
-    batch = retail.conform(retail.landing_extract(spark, odd, retail.EXTRACTS[1]))
-    once = merge_into(spark, root, 0, batch, ["row_id"])
-    twice = merge_into(spark, root, 1, batch, ["row_id"])
-    assert rows_of(once.collect()) == rows_of(twice.collect())
-    assert once.select("row_id").distinct().count() == once.count()
+def test_merging_a_delivery_again_writes_nothing(spark, scratch):
+    from ledgerline.sources.ranged import MergeReport, RangedTable
+
+    path = os.path.join(scratch, "ranged")
+    table = RangedTable(spark, path, "id", width=10)
+    rows = lambda *given: spark.createDataFrame(list(given), "id long, text string, id_text string")
+    files = lambda: {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+    first = rows((1, "a", None), (1, "a", None), (12, "b", "x"), (25, None, None), (-3, "n", None), (None, "p", None), (None, "q", None))
+    assert table.merge(first) == MergeReport(7, 4, 0, 6)
+    written = files()
+    assert table.merge(first) == MergeReport(7, 0, 4, 0) and files() == written
+    assert table.merge(rows((12, "B", "x"), (13, "c", None), (25, None, None))) == MergeReport(3, 1, 2, 2)
+    kept = {name for name in written if "id_range=1/" not in name}
+    assert kept < set(files()) and all(files()[name] == written[name] for name in kept)
+    assert {tuple(r) for r in table.read().collect()} == {
+        (1, "a", None), (12, "B", "x"), (13, "c", None), (25, None, None), (-3, "n", None), (None, "p", None), (None, "q", None),
+    }
+    assert table.read().count() == 7
 
 
 def test_landing_round_trips_through_headered_csv(spark, scratch):

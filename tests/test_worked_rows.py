@@ -7,11 +7,11 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerline.operators import checks, repair
+from ledgerline.operators import checks, gaps, relations, repair
 from ledgerline.operators.audit import AUDIT_COLUMNS
 from ledgerline.operators.contract import Contract, flag_violations
 from ledgerline.plans import clean_reports, landing_reports, mart, retail
-from ledgerline.plans.jobs import VALIDATED_COLUMNS
+from ledgerline.plans.jobs import CLEAN_COLUMNS, VALIDATED_COLUMNS, new_run, pipeline_removals, validate_stage
 from ledgerline.sources.audit_store import AUDIT_SCHEMA, append_audit, read_audit_log
 from ledgerline.sources.tables import new_run_dir
 
@@ -144,3 +144,55 @@ def test_numbers_too_large_are_held_back(spark):
     assert [(r.sales, r.quantity) for r in typed.collect()] == [(1, 1), (None, 1), (1, None), (0, 1)]
     contract = Contract(required=retail.clean_contract().required)
     assert [len(r.failed_rules) for r in flag_violations(typed, contract).collect()] == [0, 1, 1, 0]
+
+
+def test_unmatched_values_treat_empty_text_as_a_value(spark):
+    orders = spark.createDataFrame([("", "Bath"), ("Ohio", ""), (None, None), ("ohio", "Bath")], "state string, city string")
+    places = spark.createDataFrame([("", "Bath "), ("Ohio", None)], "state string, city string")
+    found = relations.unmatched_values(orders, places, [("state", "state", "state"), ("city", "city", "city")])
+    assert sorted(map(tuple, found.collect())) == [("city", ""), ("city", "Bath"), ("state", "ohio")]
+
+
+def test_malformed_ids_are_no_ids(spark):
+    ids = spark.createDataFrame([("3",), ("x7",), ("",), (None,), ("3",)], "row_id string")
+    assert [r.id for r in gaps.distinct_ids(ids, "row_id").collect()] == [3]
+
+
+def test_invalid_lines_by_label(spark):
+    lines = _lines(spark, [{}, {"quantity": 0}, {"quantity": -1, "discount": Decimal("-0.10")}, {"discount": Decimal("1.50")}, {"profit": Decimal("-10.01")}])
+    found = checks.invalid_summary(lines, retail.business_rules(), retail.OK_LABEL).collect()
+    assert {tuple(r) for r in found} == {("Data OK", 1), ("INVALID quantity <= 0", 2), ("INVALID discount < 0", 1), ("INVALID profit < -sales", 1)}
+
+
+def test_totals_agree_between_stages(spark, tmp_path):
+    lines = _lines(spark, [{}, {"sales": Decimal("5.00"), "flag_percentiles": "LOW_OUTLIER sales"}, {"quantity": 3, "discount_flag": "NO"}])
+    lines.write.parquet(f"{tmp_path}/orders_validated_snapshot.parquet")
+    all_lines, trusted = (3, Decimal("25.00"), 7, Decimal("7.50")), (1, Decimal("10.00"), 2, Decimal("2.50"))
+    found = {r[0]: tuple(r)[1:] for r in mart.reconcile_totals(spark, str(tmp_path)).collect()}
+    assert found == {"validated": all_lines, "fact": all_lines, "trusted_fact": trusted, "analysis_ready": trusted, "kpi_core": (None, *trusted[1:])}
+
+
+def test_date_and_postal_segments(spark, tmp_path):
+    lines = _lines(spark, [{}, {"order_date": date(2017, 2, 3), "ship_date": None, "postal_code": "73302"}])
+    lines.write.parquet(f"{tmp_path}/orders_clean_snapshot.parquet")
+    found = {tuple(r) for r in clean_reports.date_postal_segments(spark, str(tmp_path)).collect()}
+    assert {r for r in found if r[0] == "order_date" and r[-1] in ("2016", "2017")} and len([r for r in found if r[0] == "postal_code"]) == 6
+
+
+def test_validation_identifies_products_and_drops_invalid_lines(spark):
+    """Two names share the id A, so each gets its own; the id counts include the line that is dropped."""
+    given = [("pen", "A", {}), ("pen", "A", {"quantity": 0}), ("pen", "B", {}), ("ink", "A", {"city": "San Diego", "postal_code": "92024"}), ("pad", "C", {})]
+    lines = _lines(spark, [{"product_name": name, "product_id": number} | other for name, number, other in given]).select(*CLEAN_COLUMNS)
+    run = new_run(spark, "validation")
+    validated, removed = validate_stage(spark, lines, run)
+    found = {r.row_id: (r.canonical_id, r.product_id_std, r.city) for r in validated.collect()}
+    assert found == {0: ("A", "A_2", "Austin"), 2: ("A", "A_2", "Austin"), 3: ("A", "A_1", "Encinitas"), 4: ("C", "C", "Austin")}
+    assert [r.row_id for r in removed.collect()] == [1]
+    logged = {(r.attribute, r.row_id) for r in read_audit_log(spark, run.audit_log).collect()}
+    assert {("sales, profit", 1), ("postal_code", 3), ("canonical_id, product_name", 3)} <= logged
+
+
+def test_every_removed_line_has_its_reason(spark, small_dir):
+    removals = {(r.stage, r.reason) for r in pipeline_removals(spark, small_dir).collect()}
+    assert {stage for stage, _ in removals} <= {"quarantined", "duplicate", "invalid"} and all(reason for _, reason in removals)
+    assert {reason for stage, reason in removals if stage == "duplicate"} <= {"duplicate row"}
