@@ -34,7 +34,7 @@ from ledgerline.plans.clean_reports import (
     resolved_identity,
     with_identity,
 )
-from ledgerline.plans.landing_reports import place_lookup
+from ledgerline.plans.landing_reports import place_lookup, split_places
 from ledgerline.plans.mart import publish_star
 from ledgerline.sources.audit_store import append_audit, read_audit_log
 from ledgerline.sources.snapshot import snapshot_table
@@ -189,6 +189,15 @@ def clean_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean
 
 
+def clean_csv_files(spark: SparkSession, extracts: list[str], places: str) -> DataFrame:
+    """The cleaning job on headered CSV files: any number of order extracts, and the place list."""
+    run = new_run(spark, "clean-csv")
+    with temporary_tables(spark):
+        clean = clean_stage(spark, retail.landing_csv(spark, extracts), run)
+        place_report(clean, split_places(retail.place_list_csv(spark, places)).distinct(), run)
+    return clean
+
+
 def place_report(clean: DataFrame, lookup: DataFrame, run: Run) -> DataFrame:
     """Store the states and cities of the clean table missing from the place list."""
     report = relations.unmatched_values(clean, lookup, [("state", "state", "state"), ("city", "city", "city")])

@@ -80,16 +80,19 @@ def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_EXTRACTS_SQL = f"SELECT * FROM {TYPED_SQL}"
 
 
+def split_places(raw: DataFrame) -> DataFrame:
+    """The packed ``State;City`` entries of the place list, split at the first ';'."""
+    return repair.split_packed_column(raw, "state_city", ";", ("state", "city"))
+
+
 def place_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State;City entries split at the first ';' into distinct (state, city) pairs."""
-    raw = read_table(spark, data_dir, retail.PLACE_LIST)
-    return repair.split_packed_column(raw, "state_city", ";", ("state", "city")).distinct()
+    """The distinct (state, city) pairs of the place list."""
+    return split_places(read_table(spark, data_dir, retail.PLACE_LIST)).distinct()
 
 
 def repeated_place_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place-list pairs that occur on more than one source value, with their count."""
-    raw = read_table(spark, data_dir, retail.PLACE_LIST)
-    pairs = repair.split_packed_column(raw, "state_city", ";", ("state", "city"))
+    pairs = split_places(read_table(spark, data_dir, retail.PLACE_LIST))
     return pairs.groupBy("state", "city").agg(F.count(F.lit(1)).alias("occurrences")).filter(
         F.col("occurrences") > 1
     )
@@ -102,7 +105,10 @@ FROM state_city_raw) GROUP BY state, city HAVING count(*) > 1"""
 
 
 def load_state_city_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return place_lookup(spark, data_dir)
+    """The place lookup; the pairs that occur on several source values are stored as a report beside it."""
+    root = new_run_dir(spark, "place-lookup")
+    snapshot_table(repeated_place_pairs(spark, data_dir), f"{root}/repeated_pairs")
+    return snapshot_table(place_lookup(spark, data_dir), f"{root}/places")
 
 
 PLACE_PAIRS_SQL = """(SELECT DISTINCT

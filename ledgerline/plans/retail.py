@@ -135,6 +135,11 @@ def landing_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     return read_landing_csv(spark, paths, CSV_HEADERS)
 
 
+def place_list_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The place list from a headered CSV file of one column, whatever its header; an empty entry stays ``''``."""
+    return read_landing_csv(spark, [path], {spark.read.option("header", True).csv(path).columns[0]: "state_city"})
+
+
 def landing_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).select(*ORDER_COLUMNS)
 
