@@ -313,7 +313,8 @@ SELECT NULL::INTEGER, sum(expected_ids)::BIGINT, sum(present_ids)::BIGINT, sum(e
 
 
 def id_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gaps.id_gap_ranges(_landing_ids(spark, data_dir))
+    """The runs of missing row ids; the distinct ids are stored, since each level of the search reads them."""
+    return gaps.id_gap_ranges(materialize(_landing_ids(spark, data_dir), spark, "ids"))
 
 
 ID_GAP_RANGES_SQL = f"""WITH ids AS (SELECT id FROM {_IDS_SQL} WHERE id >= 1),

@@ -9,6 +9,7 @@ from ledgerline.plans.landing_reports import INGEST_EXTRACTS_SQL, typed_sql
 from ledgerline.sources.ranged import RangedTable
 from ledgerline.sources.tables import arrival_pattern, new_run_dir
 from ledgerline.streaming.audit_mirror import mirror_audit_log, read_mirror
+from ledgerline.streaming.audit_rates import read_rates, watch_audit_rates
 from ledgerline.streaming.file_ingest import ingest_files
 
 
@@ -31,6 +32,19 @@ def audit_mirror_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 AUDIT_MIRROR_STREAM_SQL = "SELECT DISTINCT * FROM audit_log_landing"
 
 
+def audit_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the arriving audit records by hour and rule in a new folder, restart once, and return the counts."""
+    root, source = new_run_dir(spark, "audit_rates"), arrival_pattern(data_dir, retail.AUDIT_LOG)
+    for _ in range(2):
+        watch_audit_rates(spark, source, root)
+    return read_rates(spark, root)
+
+
+AUDIT_RATE_STREAM_SQL = """WITH r AS (SELECT date_trunc('hour', logged_at) AS hour_start, source_table, attribute, reason,
+  count(DISTINCT log_id)::BIGINT AS record_count, max(total_rows)::BIGINT AS table_rows FROM audit_log_landing GROUP BY ALL)
+SELECT *, CASE WHEN table_rows > 0 THEN record_count::DOUBLE / table_rows END AS hit_share FROM r"""
+
+
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest both extracts as file streams into a new raw table, restart once, return the table."""
     root = new_run_dir(spark, "raw_stream")

@@ -13,7 +13,9 @@ itself only with the days it touches, not with the whole mirror.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources.audit_store import read_log
@@ -32,20 +34,28 @@ def read_mirror(spark: SparkSession, mirror_path: str) -> DataFrame:
     return spark.read.parquet(mirror_path).drop(DAY_COLUMN)
 
 
-def _append_new(mirror_path: str, id_col: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        unique = batch.dropDuplicates([id_col]).withColumn(DAY_COLUMN, logged_day())
-        existing = read_log(spark, mirror_path)
-        if existing is not None:
-            days = [r[0] for r in unique.select(DAY_COLUMN).distinct().collect()]
-            touched = F.col(DAY_COLUMN).isin([d for d in days if d is not None])
-            if None in days:
-                touched = touched | F.col(DAY_COLUMN).isNull()
-            unique = unique.join(existing.filter(touched).select(id_col), id_col, "left_anti")
-        unique.write.mode("append").partitionBy(DAY_COLUMN).parquet(mirror_path)
+def on_days(days: list[int | None]) -> Column:
+    """Whether a stored record belongs to one of ``days``; None stands for records without a time."""
+    found = F.col(DAY_COLUMN).isin([d for d in days if d is not None])
+    return found | F.col(DAY_COLUMN).isNull() if None in days else found
+
+
+def days_of(records: DataFrame) -> list[int | None]:
+    return [r[0] for r in records.select(logged_day()).distinct().collect()]
+
+
+def unmirrored(batch: DataFrame, mirror_path: str, id_col: str = "log_id") -> DataFrame:
+    """The records of ``batch`` that the mirror does not hold yet, once each, with their day."""
+    unique = batch.dropDuplicates([id_col]).withColumn(DAY_COLUMN, logged_day())
+    existing = read_log(batch.sparkSession, mirror_path)
+    if existing is None:
+        return unique
+    return unique.join(existing.filter(on_days(days_of(batch))).select(id_col), id_col, "left_anti").select(*unique.columns)
 
-    return write_batch
+
+def append_records(records: DataFrame, mirror_path: str) -> None:
+    """Add what :func:`unmirrored` found."""
+    records.write.mode("append").partitionBy(DAY_COLUMN).parquet(mirror_path)
 
 
 def mirror_audit_log(spark: SparkSession, log_path: str, mirror_path: str, checkpoint: str,
@@ -56,13 +66,21 @@ def mirror_audit_log(spark: SparkSession, log_path: str, mirror_path: str, check
     stops; the next run resumes from ``checkpoint``.  All fields are copied
     unchanged.
     """
+    follow_audit_log(
+        spark, log_path, lambda batch, _: append_records(unmirrored(batch, mirror_path, id_col), mirror_path), checkpoint, max_files_per_trigger
+    )
+
+
+def follow_audit_log(spark: SparkSession, log_path: str, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> None:
+    """Give every file of the log that ``checkpoint`` does not know yet to ``write_batch``, then stop."""
     schema = spark.read.parquet(log_path).schema
     reader = spark.readStream.option("maxFileAge", ANY_AGE).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         reader.parquet(log_path)
-        .writeStream.foreachBatch(_append_new(mirror_path, id_col))
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -3,9 +3,11 @@ file streams that survive restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-import time
+import shutil
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -225,3 +227,32 @@ def test_csv_stream_refuses_a_reordered_file(spark, scratch):
     with pytest.raises(Exception):
         ingest_files(spark, [os.path.join(folder, "part_*", "*.csv")], retail.ORDER_COLUMNS, retail.conform,
                      os.path.join(scratch, "raw"), os.path.join(scratch, "cp"), csv_headers=retail.CSV_HEADERS)
+
+
+def test_rates_count_late_and_repeated_records_across_restarts(spark, scratch):
+    """Made-up audit records: one arrives twice, one a day late, one hour has two rules."""
+    from ledgerline.sources.audit_store import AUDIT_SCHEMA
+    from ledgerline.streaming.audit_rates import read_late_records, read_rates, watch_audit_rates
+
+    def record(log_id, time, reason="blank", total=10):
+        return (log_id, dt.datetime.fromisoformat(f"{time}+00:00"), 1, "region", reason, "s", "raw_orders", total, None)
+
+    def arrive(name, records):
+        made = os.path.join(scratch, "made", name)
+        spark.createDataFrame(records, AUDIT_SCHEMA).coalesce(1).write.parquet(made)
+        os.makedirs(os.path.join(scratch, "log"), exist_ok=True)
+        part = next(f for f in os.listdir(made) if f.endswith(".parquet"))
+        shutil.copy(os.path.join(made, part), os.path.join(scratch, "log", f"{name}.parquet"))
+
+    def rates():
+        watch_audit_rates(spark, os.path.join(scratch, "log", "*.parquet"), os.path.join(scratch, "rates"), max_files_per_trigger=1)
+        found = read_rates(spark, os.path.join(scratch, "rates")).selectExpr("date_format(hour_start, 'dd HH:mm')", "reason", "record_count", "table_rows", "hit_share")
+        return {tuple(r) for r in found.collect()}
+
+    first = [record(1, "2018-01-02 10:00:00"), record(2, "2018-01-02 10:59:59", total=20), record(3, "2018-01-02 10:30:00", None, None)]
+    arrive("a", first)
+    expected = {("02 10:00", "blank", 2, 20, 0.1), ("02 10:00", None, 1, None, None)}
+    assert rates() == expected and rates() == expected
+    arrive("b", [first[0], record(4, "2018-01-01 23:00:00", total=0), record(5, "2018-01-02 11:00:00")])
+    assert rates() == expected | {("01 23:00", "blank", 1, 0, None), ("02 11:00", "blank", 1, 10, 0.1)}
+    assert [r.log_id for r in read_late_records(spark, os.path.join(scratch, "rates")).collect()] == [4]
