@@ -2,6 +2,9 @@
 
 The rows are stored in a folder for each range of ids.  A merge rewrites only the folders in which a delivery
 adds or changes a row, so its cost follows the delivery and not the table.
+
+Lost executors do no harm.  If the driver itself dies while a merge replaces folders, a folder can be missing
+afterwards; its new content is then still in the staging folder beside it.
 """
 
 from __future__ import annotations
