@@ -164,8 +164,11 @@ def test_secret_spans():
     assert kinds(base64.b64encode(broken).decode()) == []
     assert kinds(f"see {token}, eyJub3RhdG9rZW4.abcdef.abc") == [("signed_token", token)]
     ssh = base64.b64encode(b"".join(len(f).to_bytes(4, "big") + f for f in (b"ssh-ed25519", bytes(32)))).decode()
-    assert kinds(f"ssh-ed25519 {ssh} me") == [("ssh_key", ssh)]
-    assert kinds(f"{ssh}\n{ssh}\nwords") == [("ssh_key", ssh)] * 2
+    assert kinds(f"ssh-ed25519 {ssh} me") == [("public_key", ssh)]
+    assert kinds(f"{ssh}\n{ssh}\nwords") == [("public_key", ssh)] * 2
+    public = base64.b64encode(_der(0x30, _der(0x30, _der(6, b"\x2a\x03")) + _der(3, bytes(90)))).decode()
+    assert kinds(public) == [("public_key", public)]
+    assert secret_scan._redacted(f"{public} password=abcdef", "-") == f"{public} -"
 
 
 @pytest.mark.parametrize("filler", range(6))
@@ -198,6 +201,30 @@ def test_keys_inside_other_formats(size):
     assert [text[1] for text in secret_scan.find_secrets(f'["{other}", \n "{encoded}",\n "{other}"]')] == [3]
 
 
+@pytest.mark.parametrize("size", [100, 163, 400, 1190])
+def test_keys_whose_lines_are_joined_in_any_way(size):
+    """Made-up keys; the same key with a wrong length inside is never reported."""
+    data = _der(0x30, _der(2, b"\0") + _der(4, random.Random(size).randbytes(size - 5)))
+    broken = data[:6] + bytes([data[6] ^ 1]) + data[7:]
+    for between in ("", " ", "  ", "<br>", "<br />\n", "</p>\n<p>", "&#10;", "%0A", "\\u000a", " | ", "\n\n", "\n# "):
+        for key in (data, broken[:-1]):
+            encoded = base64.b64encode(key).decode()
+            body = between.join(encoded[i : i + 64] for i in range(0, len(encoded), 64))
+            body = body.replace("+", "%2B") if between == "%0A" else body
+            text = f"é -----BEGIN RSA PRIVATE KEY-----{between}{body}{between}-----END RSA PRIVATE KEY----- words"
+            found = [(secret_scan.KINDS[k], text[a:b]) for a, k, b in secret_scan.find_secrets(text)]
+            assert found == ([("der_key", body)] if key is data else []), between
+    encoded = base64.b64encode(data).decode()
+    for between in (" ", "<br>", "\n"):
+        body = between.join(encoded[i : i + 64] for i in range(0, len(encoded), 64))
+        assert [text[:2] for text in secret_scan.find_secrets(f"key {body}{between}end")] == [(4, 3)]
+    file = f"-----BEGIN PRIVATE KEY-----\n{encoded}\n-----END PRIVATE KEY-----\n".encode()
+    whole = base64.b64encode(file).decode()
+    for text in (whole, "\n".join(whole[i : i + 76] for i in range(0, len(whole), 76))):
+        assert secret_scan.find_secrets(f"tls.key: {text}\nkind: made up") == [(9, 3, 9 + len(text))]
+    assert secret_scan.find_secrets(base64.b64encode(file.replace(b"M", b"N")).decode()) == []
+
+
 def test_short_keys_and_tokens_after_an_escaped_line_break():
     """Made-up secrets: a key of 96 to 111 bytes, and a signed token."""
     for size in (96, 104, 111):
