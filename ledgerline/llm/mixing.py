@@ -1,11 +1,10 @@
 """Mix document sources to target weights and deal the mix to output shards.
 
-Everything is built-in DataFrame operations.  First each source gets a target number of words.  Then
-whole documents are drawn, some of them more than once, until each source is as close to its target as
-whole documents allow.  The drawn documents of a source are cut into random blocks, and a splitting
-tree divides the blocks among the shards: at every node the blocks of all sources are shuffled and the
-left half takes its share, so the counts per source follow a multivariate hypergeometric distribution
-and add up exactly.
+Everything is built-in DataFrame operations.  First each source gets a target number of words.  Its documents
+are put into random order and cut into blocks, of which a quota makes up the target.  A splitting tree divides
+the quotas among the shards: at every node the blocks of all sources are shuffled and the left half takes its
+share, so the counts per source follow a multivariate hypergeometric distribution and add up exactly.  Each
+shard then draws as many blocks as it was dealt, and no two shards draw the same one.
 """
 
 from __future__ import annotations
@@ -17,6 +16,9 @@ from ledgerline.llm.running_totals import with_running_total
 from ledgerline.sources.tables import Workspace
 
 WEIGHTS = (5, 2, 1)
+#: Rows of a shard that one task shuffles and writes, on average.
+PLACE_ROWS = 20_000
+SHARDS = 16
 
 
 def word_count(text: Column) -> Column:
@@ -50,38 +52,48 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], growth: float,
     )
 
 
-def _copies(size: Column, start: Column, total: Column, target: Column, most_copies: int) -> Column:
-    """How often a document is drawn if its source is read round after round up to ``target`` words."""
-    return sum(
-        (F.when((size > 0) & (total * turn + start + size / 2 <= target), 1).otherwise(0) for turn in range(most_copies)),
-        F.lit(0),
-    )
-
-
 def _split_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Deal ``(source, blocks)`` to shards: one row ``(source, block, shard)`` for each block."""
-    nodes = quotas.select("source", "blocks", F.lit(0).alias("first"), F.lit(shards).alias("last"))
+    """Deal ``(source, is_long, blocks)`` to shards: one row ``(source, is_long, block, shard)`` for each block.
+
+    Each shard draws the next blocks of a source that no other shard has drawn.
+    """
+    part = ["source", "is_long"]
+    nodes = quotas.select(*part, "blocks", F.lit(0).alias("first"), F.lit(shards).alias("last"))
     width = shards
     while width > 1:
         node = Window.partitionBy("first", "last")
         units = nodes.select("*", F.explode(F.sequence(F.lit(1), F.col("blocks").cast("int"))).alias("unit"))
-        shuffled = node.orderBy(F.xxhash64(F.lit(seed), "first", "last", "source", "unit"), F.col("source").asc_nulls_last(), "unit")
+        shuffled = node.orderBy(F.xxhash64(F.lit(seed), "first", "last", *part, "unit"), F.col("source").asc_nulls_last(), "is_long", "unit")
         middle = F.floor((F.col("first") + F.col("last")) / 2).cast("int")
         share = F.count("*").over(node) * (middle - F.col("first")) / (F.col("last") - F.col("first"))
         # A node of one shard keeps all its blocks: its middle is its first shard, so its share is 0.
         left = F.row_number().over(shuffled) <= F.round(share)
         nodes = (
-            units.select("source", F.when(left, F.col("first")).otherwise(middle).alias("f"), F.when(left, middle).otherwise(F.col("last")).alias("last"))
-            .groupBy("source", F.col("f").alias("first"), "last")
+            units.select(*part, F.when(left, F.col("first")).otherwise(middle).alias("f"), F.when(left, middle).otherwise(F.col("last")).alias("last"))
+            .groupBy(*part, F.col("f").alias("first"), "last")
             .agg(F.count("*").alias("blocks"))
         )
         width = -(-width // 2)
-    of_source = Window.partitionBy("source").orderBy("shard")
-    return nodes.select("source", F.col("first").alias("shard"), F.explode(F.sequence(F.lit(1), F.col("blocks").cast("int")))).select(
-        "source", (F.row_number().over(of_source) - 1).alias("block"), "shard"
+    of_part = Window.partitionBy(*part).orderBy("shard")
+    return nodes.select(*part, F.col("first").alias("shard"), F.explode(F.sequence(F.lit(1), F.col("blocks").cast("int")))).select(
+        *part, (F.row_number().over(of_part) - 1).alias("block"), "shard"
     )
 
 
+def _with_blocks(running: DataFrame, quotas: DataFrame, most_copies: int) -> DataFrame:
+    """Add ``drawn``: the blocks, among those of its part's quota, that hold the copies of a document.
+
+    The documents of a part follow each other in random order, ``most_copies`` times over, and are cut into blocks
+    of ``want / blocks`` words.  A document belongs to the block that holds its middle.
+    """
+    small = quotas.select(F.col("source").alias("_source"), F.col("is_long").alias("_long"), "part_size", "want", "blocks")
+    placed = running.join(small, F.col("source").eqNullSafe(F.col("_source")) & (F.col("is_long") == F.col("_long")), "left")
+    middles = (F.col("part_size") * turn + F.col("start") + F.col("size") / 2 for turn in range(most_copies))
+    blocks = F.array(*(F.floor(middle * F.col("blocks") / F.col("want")) for middle in middles))
+    drawn = F.filter(blocks, lambda block: (F.col("size") > 0) & (block < F.col("blocks")))
+    return placed.withColumn("drawn", F.coalesce(drawn, F.array().cast("array<bigint>"))).select(*running.columns, "drawn")
+
+
 def mix_sources(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -90,7 +102,7 @@ def mix_sources(
     weights: tuple[int, ...] = WEIGHTS,
     growth: float = 1.5,
     most_copies: int = 2,
-    shards: int = 16,
+    shards: int = SHARDS,
     shard_blocks: int = 32,
     seed: int = 17,
 ) -> DataFrame:
@@ -123,40 +135,31 @@ def mix_sources(
     marked = rows.join(plan, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source").withColumn("is_long", F.col("size") > F.col("mean"))
     running = work.store(with_running_total(marked, ["source", "is_long"], "draw", F.col("size"), "start", work), "running")
 
-    # Longer documents first, each group cut at its share; the shorter ones then even out the rest.
-    parts = running.groupBy("source", "is_long").agg(F.sum("size").alias("part_size"))
-    parts = parts.select(F.col("source").alias("part_source"), F.col("is_long").alias("part_long"), "part_size")
-    split = running.join(parts, F.col("source").eqNullSafe(F.col("part_source")) & (F.col("is_long") == F.col("part_long")))
-    share = F.col("target") * F.col("part_size") / F.col("source_size")
-    long_copies = _copies(F.col("size"), F.col("start"), F.col("part_size"), share, most_copies)
-    taken = (
-        split.where("is_long")
+    # Each source has two parts.  The longer documents are cut at their share; the shorter ones then even out the rest.
+    parts = work.store(running.groupBy("source", "is_long", "source_size", "target").agg(F.sum("size").alias("part_size")), "parts")
+    all_words = parts.agg(F.sum(F.col("target") * F.col("part_size") / F.greatest("source_size", F.lit(1)))).first()[0] or 1
+
+    def quota(part: DataFrame, want: Column) -> DataFrame:
+        blocks = F.greatest(F.lit(1), F.round(F.col("want") * shards * shard_blocks / all_words)).cast("long")
+        return part.withColumn("want", want).where("want > 0").select("source", "is_long", "part_size", "want", blocks.alias("blocks"))
+
+    long_quotas = quota(parts.where("is_long"), F.col("target") * F.col("part_size") / F.col("source_size"))
+    long_words = (
+        _with_blocks(running.where("is_long"), long_quotas, most_copies)
         .groupBy(F.col("source").alias("long_source"))
-        .agg(F.sum(F.col("size") * long_copies).alias("long_taken"))
-    )
-    rest = F.col("target") - F.coalesce("long_taken", F.lit(0))
-    short_copies = _copies(F.col("size"), F.col("start"), F.col("part_size"), rest, most_copies)
-    drawn = work.store(
-        split.join(taken, F.col("source").eqNullSafe(F.col("long_source")), "left").select(
-            "d", "source", "size", "draw", "source_size", "target", F.when(F.col("is_long"), long_copies).otherwise(short_copies).alias("copies")
-        ),
-        "drawn",
+        .agg(F.sum(F.col("size") * F.size("drawn")).alias("long_words"))
     )
-    work.drop("sized", "placed", "running")
+    short = parts.where("not is_long").join(long_words, F.col("source").eqNullSafe(F.col("long_source")), "left")
+    quotas = work.store(long_quotas.unionByName(quota(short, F.col("target") - F.coalesce("long_words", F.lit(0)))), "quotas")
+    work.drop("sized", "placed")
 
-    amounts = drawn.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("words"))
-    block_words = F.sum("words").over(Window.partitionBy()) / (shards * shard_blocks)
-    quotas = work.store(
-        amounts.withColumn("blocks", F.greatest(F.lit(1), F.round(F.col("words") / block_words))).where("words > 0").select("source", "blocks"), "quotas"
-    )
+    # A copy enters the mix if the tree has dealt its block to a shard.
     dealt = work.store(_split_blocks(quotas, shards, seed), "blocks")
-    placed = drawn.join(
-        quotas.select(F.col("source").alias("quota_source"), F.col("blocks")), F.col("source").eqNullSafe(F.col("quota_source")), "left"
-    )
+    placed = _with_blocks(running, quotas, most_copies)
     for copy in range(most_copies):
-        block = F.when(F.col("copies") > copy, F.pmod(F.xxhash64(F.lit(seed + 1 + copy), "draw"), F.col("blocks").cast("long")))
-        side = dealt.select(F.col("source").alias(f"s{copy}"), F.col("block").alias(f"b{copy}"), F.col("shard").alias(f"shard{copy}"))
-        placed = placed.join(side, F.col("source").eqNullSafe(F.col(f"s{copy}")) & (block == F.col(f"b{copy}")), "left")
+        side = dealt.select(F.col("source").alias(f"s{copy}"), F.col("is_long").alias(f"l{copy}"), F.col("block").alias(f"b{copy}"), F.col("shard").alias(f"shard{copy}"))
+        same = F.col("source").eqNullSafe(F.col(f"s{copy}")) & (F.col("is_long") == F.col(f"l{copy}"))
+        placed = placed.join(side, same & (F.get("drawn", F.lit(copy)) == F.col(f"b{copy}")), "left")
     return placed.select(
         *columns, "source_size", "target", F.array_compact(F.array(*(F.col(f"shard{copy}") for copy in range(most_copies)))).alias("shards")
     )
@@ -180,9 +183,14 @@ def deal_mix(docs: DataFrame, size: Column, id_column: str = "doc_id", source_co
     copies = whole.join(chosen, (F.col("row") == F.col("mixed_row")) & (F.col("turn") - F.col("mixed_turn") == 0)).select(
         "document", "row", F.posexplode("shards").alias("copy", "shard")
     )
-    order = F.xxhash64(F.lit(options.get("seed", 17)), "row", "copy")
-    dealt = copies.withColumn("place", order)
-    return dealt.repartition("shard", F.pmod("place", F.lit(8))).sortWithinPartitions("shard", "place").select("document.*")
+    places = places_per_shard(docs.count(), options.get("shards", SHARDS))
+    dealt = copies.withColumn("place", F.xxhash64(F.lit(options.get("seed", 17)), "row", "copy"))
+    return dealt.repartition("shard", F.pmod("place", F.lit(places))).sortWithinPartitions("shard", "place").select("document.*")
+
+
+def places_per_shard(rows: int, shards: int) -> int:
+    """Into how many parts the rows of a shard are spread, so that a part keeps its size as the table grows."""
+    return max(8, -(-rows // (shards * PLACE_ROWS)))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

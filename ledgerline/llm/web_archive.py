@@ -28,6 +28,8 @@ from ledgerline.sources.tables import Workspace
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.tsv"
 #: A task starts a new package at this size, and one read covers about so many bytes of records.
 PACKAGE_BYTES, READ_BYTES = 512 << 20, 4 << 20
+#: Bytes of compressed records that one task reads, range after range.
+TASK_BYTES = 64 << 20
 #: Records are unpacked from steps of this size, since what a step holds beyond its record is copied.
 _STEP = 16 << 10
 #: Shorter payloads are stored again: a reference would not be smaller.
@@ -232,8 +234,16 @@ def read_archives(packages: DataFrame, with_payload: bool = True) -> DataFrame:
     columns = ", ".join([*(f"{n} string" for n in text), "payload_bytes long", "payload_digest string"])
     if with_payload:
         shape, columns = shape.append(pa.field("payload", pa.binary())), f"{columns}, payload binary"
-    ranges = packages.select("path").mapInArrow(_ranges, "path string, start long, length long")
-    return ranges.repartition(F.xxhash64("path", "start")).mapInArrow(read, columns)
+    spark = packages.sparkSession
+    ranges = Workspace(spark, "ranges").store(packages.select("path").mapInArrow(_ranges, "path string, start long, length long"), "ranges")
+    # The list is small however much it refers to, so adaptive execution would hand all of it to one task.
+    tasks = reading_tasks(ranges.count(), spark.sparkContext.defaultParallelism)
+    return ranges.repartition(tasks, F.xxhash64("path", "start")).mapInArrow(read, columns)
+
+
+def reading_tasks(ranges: int, cores: int) -> int:
+    """How many tasks read so many byte ranges: one for each TASK_BYTES, but no fewer than keep all cores busy."""
+    return max(1, min(ranges, cores), ranges * READ_BYTES // TASK_BYTES)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

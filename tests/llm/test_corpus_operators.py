@@ -311,6 +311,22 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).collect() == []
 
 
+def test_only_dealt_blocks_enter_the_mix(spark, monkeypatch):
+    rows = [(i, "w " * (1 + i % 9), "ab"[i % 2]) for i in range(400)]
+    docs = _docs(spark, rows).withColumn("size", mixing.word_count(mixing.F.col("text")))
+    deal = mixing._split_blocks
+    taken = lambda: {r.doc_id: r.shards for r in mixing.mix_sources(docs, shards=4, shard_blocks=8).collect()}
+    everything = taken()
+    monkeypatch.setattr(mixing, "_split_blocks", lambda *args: deal(*args).where("shard <> 2"))
+    assert taken() == {i: [shard for shard in shards if shard != 2] for i, shards in everything.items()}
+    assert any(2 in shards for shards in everything.values())
+
+
+def test_tasks_of_a_mix_grow_with_its_rows():
+    assert mixing.places_per_shard(1000, 16) == 8
+    assert mixing.places_per_shard(10**10, 16) == 10**10 // (16 * mixing.PLACE_ROWS)
+
+
 # Quality
 
 

@@ -33,6 +33,10 @@ def test_pages_come_back(spark):
     assert web_archive.read_archives(empty).collect() == []
 
 
+def test_readers_grow_with_the_archives():
+    assert [web_archive.reading_tasks(ranges, 8) for ranges in (0, 3, 100, 25_000)] == [1, 3, 8, 1562]
+
+
 def test_directory_with_wide_fields():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as package:
