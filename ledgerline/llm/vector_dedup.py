@@ -29,13 +29,16 @@ PART_ROWS = 2048
 PROBES = 5000
 #: Rows that are compared with all of them at a time.
 BLOCK_ROWS = 512
+#: Cells of different widths are numbered apart by this.
+_GRID_CELLS = 1 << 44
 
 
 def codebook(half: np.ndarray, codes: int, rounds: int = 10) -> np.ndarray:
     """At most ``codes`` different centres of ``half`` by k-means, started from evenly spaced rows."""
     centres = half[np.linspace(0, len(half) - 1, codes).astype(int)].copy()
     for _ in range(rounds):
-        nearest = _distances(half, centres).argmin(axis=1)
+        step = max(1, 2**24 // codes)
+        nearest = np.concatenate([_distances(half[at : at + step], centres).argmin(axis=1) for at in range(0, len(half), step)])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, half)
         counts = np.bincount(nearest, minlength=codes)
@@ -56,7 +59,7 @@ def nearest_cells(units: np.ndarray, books: tuple[np.ndarray, np.ndarray], visit
     middle, (left, right) = units.shape[1] // 2, map(len, books)
     visits = min(visits, left * right)
     i, j = np.array([(i, j) for i in range(min(left, visits)) for j in range(min(right, visits // (i + 1)))]).T
-    step, found = max(1, 2**22 // len(i)), [np.zeros((0, visits), np.int64)]
+    step, found = max(1, 2**22 // max(len(i), left, right)), [np.zeros((0, visits), np.int64)]
     for start in range(0, len(units), step):
         rows, sums, cells = units[start : start + step], 0, 0
         for half, book, place in ((rows[:, :middle], books[0], i), (rows[:, middle:], books[1], j)):
@@ -70,6 +73,9 @@ def nearest_cells(units: np.ndarray, books: tuple[np.ndarray, np.ndarray], visit
 
 def _ranks(units: np.ndarray, partners: np.ndarray, books: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """How many cells each vector must visit to come to the cell where its partner lives."""
+    step = max(1, 2**23 // max(map(len, books)))
+    if len(units) > step:
+        return np.concatenate([_ranks(units[at : at + step], partners[at : at + step], books) for at in range(0, len(units), step)])
     middle, sides = units.shape[1] // 2, []
     for half, other, book in ((units[:, :middle], partners[:, :middle], books[0]), (units[:, middle:], partners[:, middle:], books[1])):
         distance = _distances(half, book)
@@ -198,6 +204,26 @@ def _spanning(linked: np.ndarray, marks: np.ndarray, their_marks: np.ndarray) ->
     return edges
 
 
+def _fit_grid(
+    vectors: DataFrame, count: int, cosine: float, recall: float, sample_rows: int, cell_rows: int
+) -> tuple[tuple[np.ndarray, np.ndarray], int] | None:
+    """The two codebooks for ``count`` vectors of one width and the number of cells to visit.
+
+    None stands for a grid of one cell, which needs neither.
+    """
+    codes = round((count / cell_rows) ** 0.5)
+    if codes <= 1:
+        return None
+    share = min(1.0, max(sample_rows, 8 * codes) / count)
+    drawn = vectors.where(F.pmod(F.xxhash64("digest"), F.lit(10**12)) < int(10**12 * share)).select("mark", "unit").orderBy("digest").toPandas()
+    if drawn.empty:
+        return None
+    sample = _matrix(drawn["unit"])
+    middle, codes = sample.shape[1] // 2, min(len(sample), codes)
+    books = codebook(sample[:, :middle], codes), codebook(sample[:, middle:], codes)
+    return books, _visits_for(vectors, drawn[:PROBES], books, cosine, recall)
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     id_column: str = "vec_id",
@@ -211,11 +237,11 @@ def near_duplicate_vectors(
 
     Returns ``id_column``, ``n_links`` (other vectors found with at least this cosine), ``component_id`` (the
     smallest id reachable through links) and ``kept`` (whether that is the vector's own id).  Vectors that are
-    null or zero, or hold a null or non-finite component, link with nothing; vectors of another width than the
-    first of the sample link only with their copies.  Rows that repeat an id are vectors of their own.
+    null or zero, or hold a null or non-finite component, link with nothing.  Vectors of different widths never
+    link; each width has an index of its own.  Rows that repeat an id are vectors of their own.
 
-    Codebooks are fitted on at most about ``sample_rows`` vectors, chosen by a hash.  Some of these are compared
-    with all vectors, and every vector visits as many cells as finding ``recall`` of their near-duplicates takes.
+    Codebooks are fitted on about ``sample_rows`` vectors of each width, chosen by a hash, or on eight for each code
+    where that is more; the codes grow with the square root of the vectors.  Some of the sample are compared with all vectors, and every vector visits as many cells as finding ``recall`` of their near-duplicates takes.
     Every vector is indexed, in cells of about ``cell_rows``.  A cell of any size is compared in parts.
     """
     work = Workspace(vectors.sparkSession, "vector-groups")
@@ -235,27 +261,29 @@ def near_duplicate_vectors(
     rows = work.store(given.mapInArrow(normalise, f"id {kind}, digest binary, unit binary"), "units")
     distinct = rows.where("unit is not null").groupBy("digest", "unit").agg(F.count("*").alias("copies"), F.min("id").alias("least_id"))
     usable = work.store(distinct.withColumn("mark", F.monotonically_increasing_id()), "distinct")
-    count = usable.count()
-    chosen = usable.where(F.pmod(F.xxhash64("digest"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_rows / max(1, count)))
-    drawn = chosen.select("mark", "unit").orderBy("digest").toPandas()
     alone = rows.where("unit is null").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    if drawn.empty:
+    width = F.octet_length("unit")
+    grids = {
+        size: (number, _fit_grid(usable.where(width == size), count, cosine, recall, sample_rows, cell_rows))
+        for number, (size, count) in enumerate(usable.groupBy(width).count().orderBy(width).collect())
+    }
+    if not grids:
         return _named(alone, id_column)
-    width = len(drawn["unit"].iloc[0])
-    drawn = drawn[drawn["unit"].map(len) == width]
-    sample = _matrix(drawn["unit"])
-    codes = int(min(len(sample), 1024, max(1, round((count / cell_rows) ** 0.5))))
-    middle = sample.shape[1] // 2
-    books = codebook(sample[:, :middle], codes), codebook(sample[:, middle:], codes)
-    visits = _visits_for(usable.where(F.octet_length("unit") == width), drawn[:PROBES], books, cosine, recall)
 
     def find_cells(units: pa.Array) -> pa.Array:
-        return pa.array(nearest_cells(_matrix(units.to_pylist()), books, visits).tolist(), pa.list_(pa.int64()))
+        units, found = units.to_pylist(), [[]] * len(units)
+        sizes = np.array([len(unit) for unit in units], np.int64)
+        for size in np.unique(sizes).tolist():
+            places, (number, grid) = np.flatnonzero(sizes == size).tolist(), grids[size]
+            cells = nearest_cells(_matrix(units[place] for place in places), *grid) if grid else np.zeros((len(places), 1), np.int64)
+            for place, visited in zip(places, (cells + number * _GRID_CELLS).tolist()):
+                found[place] = visited
+        return pa.array(found, pa.list_(pa.int64()))
 
     indexed = work.store(
-        usable.where(F.octet_length("unit") == width)
-        .select("mark", "copies", "unit", F.arrow_udf(find_cells, "array<bigint>")("unit").alias("cells"))
-        .withColumn("home", F.element_at("cells", 1)),
+        usable.select("mark", "copies", "unit", F.arrow_udf(find_cells, "array<bigint>")("unit").alias("cells")).withColumn(
+            "home", F.element_at("cells", 1)
+        ),
         "indexed",
     )
     part = F.pmod(F.xxhash64("mark"), F.col("parts"))

@@ -108,6 +108,18 @@ def test_rare_pairs_are_found_without_a_pair_in_the_sample(spark):
     assert 0.97 * linked <= found <= linked
 
 
+def test_each_width_has_an_index(spark):
+    """Near copies in two wide groups, and one pair among a handful of vectors of a third width."""
+    rng, rows = np.random.default_rng(5), []
+    for width, pairs in ((16, 300), (8, 200), (3, 1)):
+        first = rng.normal(size=(pairs, width))
+        rows += [vector for pair in zip(first.tolist(), (first * 1.5 + 1e-4).tolist()) for vector in pair]
+    found = vector_dedup.near_duplicate_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>"), cell_rows=8)
+    groups = {r.vec_id: (r.n_links, r.component_id) for r in found.collect()}
+    for start, end in ((0, 600), (600, 1000), (1000, 1002)):
+        assert sum(groups[i][0] >= 1 and groups[i][1] <= i - i % 2 for i in range(start, end)) >= 0.98 * (end - start)
+
+
 def test_copies_of_a_vector_are_counted(spark):
     rows = [(i, [1.0, 2.0, 0.5]) for i in range(10, 3010)] + [(3, [1.0, 2.0, 0.51]), (4, [2.0, -1.0, 0.0]), (None, [1.0, 2.0, 0.5])]
     found = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
