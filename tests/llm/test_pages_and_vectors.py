@@ -73,6 +73,20 @@ def test_top_products_match_brute_force(spark, vectors, monkeypatch):
     assert top_products.top_products(table.limit(0), "true").collect() == []
 
 
+def test_top_products_over_many_shelves_and_teams(spark, monkeypatch):
+    for name, value in {"BUCKET_ROWS": 16, "QUERY_ROWS": 8, "SHELF_BUCKETS": 3, "SHELVES": 2, "TEAM_BLOCKS": 2}.items():
+        monkeypatch.setattr(top_products, name, value)
+    rows = np.random.default_rng(3).normal(size=(300, 6)) * np.repeat([1, 300], 150)[:, None]  # the larger half needs doubles
+    whole = np.floor(256 * rows.astype("f4").astype(float))
+    table = spark.createDataFrame([(i, row.astype("f4").tolist(), "x") for i, row in enumerate(rows)], VECTORS)
+    found = top_products.top_products(table, "vec_id % 3 = 0", k=4).collect()
+    expected = []
+    for i in range(0, 300, 3):
+        scores = sorted((-int(whole[i] @ v), j) for j, v in enumerate(whole) if j != i)[:4]
+        expected += [(i, rank + 1, j, -score) for rank, (score, j) in enumerate(scores)]
+    assert sorted(map(tuple, found)) == expected
+
+
 @pytest.mark.parametrize("part_rows", [16, 2048])
 def test_vector_groups_match_brute_force(spark, vectors, monkeypatch, part_rows):
     monkeypatch.setattr(vector_dedup, "PART_ROWS", part_rows)
