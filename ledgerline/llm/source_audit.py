@@ -23,6 +23,8 @@ from ledgerline.sources.tables import Workspace
 HELD_TERMS = 400_000
 #: Counts (terms times sources) that a task puts into runs at a time.
 BLOCK_COUNTS = 4_000_000
+#: Counts of a term, those of the largest sources first, by which terms are dealt to tasks.
+RANGE_COUNTS = 3
 #: A share of 1.
 WHOLE = 1_000_000_000
 
@@ -142,6 +144,14 @@ def _share(count: Column, words: Column, terms: Column) -> Column:
     return F.call_function("div", wide(count + 2) * WHOLE, wide(words + 2 * terms)) + 1
 
 
+def _range_key() -> tuple[Column, ...]:
+    """What keeps terms with like counts together between tasks.
+
+    Spark collects a sample of these values, so they must not grow with the number of sources.
+    """
+    return F.col("lang"), F.slice("counts", 1, RANGE_COUNTS), F.xxhash64("counts")
+
+
 def _ranked(rows: DataFrame) -> DataFrame:
     order = Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item")
     return rows.withColumn("rank", F.row_number().over(order))
@@ -194,7 +204,7 @@ def compare_sources(
 
     # Terms with the same counts in all sources are one row from here on.
     alike = kept.groupBy("lang", "counts").agg(F.count(F.lit(1)).alias("terms"))
-    in_order = alike.repartitionByRange("lang", "counts").sortWithinPartitions("lang", "counts")
+    in_order = alike.repartitionByRange(*_range_key()).sortWithinPartitions("lang", "counts")
     sums = in_order.mapInArrow(_compare(languages, BLOCK_COUNTS), "lang string, source string, item string, value long")
 
     groups = spark.createDataFrame(

@@ -54,6 +54,14 @@ def test_differences_match_plain_version(spark, monkeypatch, held, block):
     assert source_audit.compare_sources(table.limit(0)).collect() == []
 
 
+def test_range_key_does_not_grow_with_the_sources(spark):
+    counts = "transform(sequence(1, {}), i -> named_struct('source', i, 'count', 7L))"
+    few, many = (
+        spark.sql(f"SELECT 0 AS lang, {counts.format(n)} AS counts").select(*source_audit._range_key()).first() for n in (5, 5000)
+    )
+    assert few[:2] == many[:2] and len(many[1]) == source_audit.RANGE_COUNTS
+
+
 def test_shares_are_exact_for_large_corpora():
     words, terms = 7 * 10**15, 10**9
     counts = np.array([0, 1, 10**14 + 3, words])
