@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +16,47 @@ from ledgerline.sources.tables import materialize
 _RULES = "determinant array<int>, dependent int, repeated_rows long, violating_rows long"
 #: Bits of a value's hash by which rows are told apart before values are counted.
 _BITS = 3
+#: Determinants with at most so many values are counted where the rows are, before anything moves.
+_FEW_VALUES = 20_000
 
 
-def _key(rule_columns: Column) -> tuple[Column, Column]:
-    """The values of some columns as two hashes, 128 bits, so that no two determinants are taken for one."""
-    of = lambda name: F.xxhash64(F.transform(rule_columns, lambda i: F.col(name)[i]))
-    return of("first").alias("a"), of("second").alias("b")
+def _homes(values: DataFrame, determinants: list[tuple[int, ...]]) -> dict[int | None, list[tuple[int, ...]]]:
+    """The determinants by the column whose values bring their rows together; None for those with few values."""
+    columns = sorted({i for determinant in determinants for i in determinant})
+    sizes = values.agg(*(F.approx_count_distinct(F.col("first")[i]).alias(str(i)) for i in columns)).first()
+    homes: dict[int | None, list[tuple[int, ...]]] = {}
+    for determinant in determinants:
+        most = max(determinant, key=lambda i: sizes[str(i)])
+        few = prod(sizes[str(i)] for i in determinant) <= _FEW_VALUES
+        homes.setdefault(None if few else most, []).append(determinant)
+    return homes
+
+
+def _grouped(values: DataFrame, homes: dict, cases: list[tuple[tuple[int, ...], int | None]], by: list[str], sums: list[Column]) -> DataFrame:
+    """``sums`` for each case and value of its determinant, and for each value of its dependent if ``by`` has that.
+
+    Rows move once for each home column and not for each determinant: all determinants with that column are
+    grouped where its values lie together.  A key has 128 bits or more, so that no two determinants are taken for one.
+    """
+    parts = []
+    for home, determinants in homes.items():
+        own = [(number, d, k) for number, (d, k) in enumerate(cases) if d in determinants]
+        if not own:
+            continue
+        of = lambda name, d: F.xxhash64(*(F.col(name)[i] for i in d))
+        rows = values.withColumns({"home": F.lit(0).cast("long"), "home_too": F.lit(0).cast("long")})
+        if home is not None:
+            rows = values.withColumns({"home": F.col("first")[home], "home_too": F.col("second")[home]}).drop("second").repartition("home")
+        listed = F.array(*(
+            F.struct(
+                F.lit(number).alias("case"), of("first", d).alias("a"),
+                (of("second", d) if home is None else F.lit(0).cast("long")).alias("b"),
+                (F.lit(None).cast("long") if k is None else F.col("first")[k]).alias("value"),
+            )
+            for number, d, k in own
+        ))
+        parts.append(rows.select("home", "home_too", "rows", "first", F.inline(listed)).groupBy("home", "home_too", "case", "a", "b", *by).agg(*sums))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _possible(values: DataFrame, rules: list[tuple[tuple[int, ...], int]], most_violating: float) -> list[tuple[tuple[int, ...], int]]:
@@ -33,13 +70,10 @@ def _possible(values: DataFrame, rules: list[tuple[tuple[int, ...], int]], most_
         return []
     determinants = sorted({determinant for determinant, _ in rules})
     dependents = sorted({dependent for _, dependent in rules})
-    listed = F.array(*(F.struct(F.lit(n).alias("case"), F.array(*map(F.lit, d)).alias("from")) for n, d in enumerate(determinants)))
-    cases = F.transform(listed, lambda case: F.struct(case["case"].alias("case"), *_key(case["from"])))
     bits = [(k, bit) for k in dependents for bit in range(_BITS)]
     side = lambda k, bit: F.sum(F.when(F.shiftright(F.col("first")[k], bit).bitwiseAND(1) == 1, F.col("rows")).otherwise(0))
-    groups = values.select("rows", "first", F.inline(cases)).groupBy("case", "a", "b").agg(
-        F.sum("rows").alias("n"), *(side(k, bit).alias(f"s{k}_{bit}") for k, bit in bits)
-    )
+    sums = [F.sum("rows").alias("n"), *(side(k, bit).alias(f"s{k}_{bit}") for k, bit in bits)]
+    groups = _grouped(values, _homes(values, determinants), [(d, None) for d in determinants], [], sums)
     smaller = lambda k: F.greatest(*(F.least(f"s{k}_{bit}", F.col("n") - F.col(f"s{k}_{bit}")) for bit in range(_BITS)))
     bounds = groups.where("n > 1").groupBy("case").agg(F.sum("n").alias("n"), *(F.sum(smaller(k)).alias(f"v{k}") for k in dependents))
     found = {determinants[r["case"]]: r for r in bounds.collect()}  # one for each determinant
@@ -51,19 +85,13 @@ def _measured(values: DataFrame, rules: list[tuple[tuple[int, ...], int]]) -> Da
     spark = values.sparkSession
     if not rules:
         return spark.createDataFrame([], _RULES)
-    listed = F.array(*(
-        F.struct(F.lit(number).alias("rule"), F.array(*map(F.lit, determinant)).alias("from"), F.lit(dependent).alias("to"))
-        for number, (determinant, dependent) in enumerate(rules)
-    ))
-    cases = F.transform(listed, lambda rule: F.struct(
-        rule["rule"].alias("rule"), *_key(rule["from"]), F.col("first")[rule["to"]].alias("value")
-    ))
-    counts = values.select("rows", F.inline(cases)).groupBy("rule", "a", "b", "value").agg(F.sum("rows").alias("rows"))
-    groups = counts.groupBy("rule", "a", "b").agg(F.sum("rows").alias("rows"), F.max("rows").alias("agreeing"))
-    totals = groups.where("rows > 1").groupBy("rule").agg(
+    homes = _homes(values, sorted({determinant for determinant, _ in rules}))
+    counts = _grouped(values, homes, rules, ["value"], [F.sum("rows").alias("rows")])
+    groups = counts.groupBy("home", "home_too", "case", "a", "b").agg(F.sum("rows").alias("rows"), F.max("rows").alias("agreeing"))
+    totals = groups.where("rows > 1").groupBy("case").agg(
         F.sum("rows").alias("repeated_rows"), F.sum(F.col("rows") - F.col("agreeing")).alias("violating_rows")
     )
-    found = [(list(rules[r.rule][0]), rules[r.rule][1], r.repeated_rows, r.violating_rows) for r in totals.collect()]  # one for each rule
+    found = [(list(rules[r.case][0]), rules[r.case][1], r.repeated_rows, r.violating_rows) for r in totals.collect()]  # one for each rule
     return spark.createDataFrame(found, _RULES)
 
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import dependencies
 from ledgerline.plans.consistency import ORDER_RULES
@@ -32,7 +33,17 @@ def plain_rules(rows: list[dict], columns: list[str]) -> set[tuple]:
     return {(",".join(d), k, *v) for (d, k), v in found.items()}
 
 
-def test_discovered_rules_match_plain_search(spark):
+def test_rows_move_once_for_all_determinants_of_a_column(spark):
+    values = spark.range(50).selectExpr("array(id, id % 7, id % 5, id % 3) AS first", "array(-id, id % 7, id % 5, id % 3) AS second", "1L AS rows")
+    cases = [((0,), None), ((0, 1), None), ((0, 2), None), ((0, 3), None)]
+    grouped = dependencies._grouped(values, {0: [d for d, _ in cases]}, cases, [], [F.sum("rows").alias("n")])
+    assert grouped._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r["case"], r["count"]) for r in grouped.groupBy("case").count().collect()) == [(n, 50) for n in range(4)]
+
+
+@pytest.mark.parametrize("few", [0, 10, 20_000])
+def test_discovered_rules_match_plain_search(spark, monkeypatch, few):
+    monkeypatch.setattr(dependencies, "_FEW_VALUES", few)
     draw = random.Random(2)
     rows = []
     for i in range(400):
