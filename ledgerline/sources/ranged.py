@@ -62,25 +62,26 @@ class RangedTable:
         line = F.when(number.isNull(), F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
         placed = lambda df: df.withColumns({_RANGE: F.floor(number / self.width).cast("long"), _LINE: line})
         batch = materialize(placed(delivery), self.spark, "delivery")
-        newest = batch.dropDuplicates([self.id_column, _LINE])
         ranges = [row[0] for row in batch.select(_RANGE).distinct().collect()]  # one for each range of ids
         stored = placed(self._stored(delivery).where(self._in(ranges)))
 
-        same_key = F.col(f"new.{self.id_column}").eqNullSafe(F.col(f"old.{self.id_column}")) & F.col(f"new.{_LINE}").eqNullSafe(F.col(f"old.{_LINE}"))
-        whole = lambda side: F.struct(*(F.col(f"{side}.{c}") for c in columns))
-        known = F.col("old.known").isNotNull()
-        compared = newest.alias("new").join(stored.withColumn("known", F.lit(True)).alias("old"), same_key, "left").select(
-            "new.*", known.alias("known"), (~known | ~whole("new").eqNullSafe(whole("old"))).alias("changed")
+        # Both sides move once, by range, and stay in that order for the table's folders.
+        both = batch.withColumn("arrives", F.lit(True)).unionByName(stored.withColumn("arrives", F.lit(False)))
+        whole, arrives = F.struct(*columns), F.col("arrives")
+        compared = both.repartition(_RANGE).groupBy(_RANGE, number, _LINE).agg(
+            F.count_if(arrives).alias("copies"), F.max(F.when(arrives, whole)).alias("new"), F.max(F.when(~arrives, whole)).alias("old")
+        ).select(
+            _RANGE, "copies", F.col("old").isNotNull().alias("known"), F.coalesce("new", "old").alias("row"),
+            (F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))).alias("changed"),
         )
         compared = materialize(compared, self.spark, "compared")
-        with_id = number.isNotNull()
-        counts = compared.agg(F.count_if(with_id & ~F.col("known")), F.count_if(with_id & F.col("known")), F.count_if("changed")).first()
-        report = MergeReport(batch.count(), *counts)
+        delivered = F.col(f"row.{self.id_column}").isNotNull() & (F.col("copies") > 0)
+        report = MergeReport(*compared.agg(
+            F.coalesce(F.sum("copies"), F.lit(0)), F.count_if(delivered & ~F.col("known")), F.count_if(delivered & F.col("known")), F.count_if("changed")
+        ).first())
         if report.changed_rows:
             touched = self._in([row[0] for row in compared.where("changed").select(_RANGE).distinct().collect()])
-            kept = stored.where(touched).alias("old").join(compared.alias("new"), same_key, "left_anti")
-            rows = kept.select(*columns, _RANGE).unionByName(compared.where(touched).select(*columns, _RANGE))
-            writer = rows.repartition(_RANGE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer = compared.where(touched).select("row.*", _RANGE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(_RANGE).parquet(self.path)
         return report
 

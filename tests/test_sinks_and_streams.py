@@ -144,6 +144,25 @@ def test_merging_a_delivery_again_writes_nothing(spark, scratch):
     assert table.read().count() == 7
 
 
+def test_a_merge_moves_its_rows_once(spark, scratch, monkeypatch):
+    from ledgerline.sources import ranged
+
+    plans = {}
+
+    def noted(df, session, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return materialize(df, session, name)
+
+    materialize = ranged.materialize
+    monkeypatch.setattr(ranged, "materialize", noted)
+    table = ranged.RangedTable(spark, os.path.join(scratch, "moved-once"), "id", width=10)
+    rows = spark.createDataFrame([(1, "a"), (12, "b")], "id long, text string")
+    table.merge(rows)
+    table.merge(rows.withColumn("text", F.lit("c")))
+    assert plans["compared"].count("Exchange ") == 1
+    assert {tuple(r) for r in table.read().collect()} == {(1, "c"), (12, "c")}
+
+
 def test_landing_round_trips_through_headered_csv(spark, scratch):
     from ledgerline.sources.csv_io import write_csv
 
