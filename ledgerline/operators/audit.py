@@ -9,6 +9,7 @@ matching ones exploded, instead of one scan per rule.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +64,9 @@ def audit_capture(df: DataFrame, rules: list[AuditRule], id_col: str, source_tab
         )
         for r in rules
     ]
-    matched = df.select(
+    # Few rows match a rule; the others are left out before any record is built.
+    hit = reduce(lambda a, b: a | b, [F.coalesce(r.predicate, F.lit(False)) for r in rules])
+    matched = df.filter(hit).select(
         F.col(id_col).cast("bigint").alias("row_id"),
         F.explode(F.filter(F.array(*entries), lambda e: e["hit"])).alias("r"),
     )

@@ -9,6 +9,7 @@ broadcast or salted join.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,11 @@ class Contract:
         return rules
 
 
+def breaks_row_rules(contract: Contract) -> Column:
+    """Whether a row breaks any row rule of ``contract``; never NULL."""
+    return reduce(lambda a, b: a | b, [F.coalesce(p, F.lit(False)) for p in contract.row_rules().values()], F.lit(False))
+
+
 def flag_violations(df: DataFrame, contract: Contract) -> DataFrame:
     """``df`` plus ``failed_rules``: the sorted names of the rules each row breaks."""
     rules = contract.row_rules()

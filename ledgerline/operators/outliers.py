@@ -347,12 +347,13 @@ def outlier_label(
     names = list(metrics)
     wide = wide_bounds(bounds, keys, names)
     joined = join_lookup(df, wide, keys, "left", salt_source=salt_source)
-    slots = []
+    slots, outside = [], []
     for m, expr in metrics.items():
-        v = expr.cast("double")
-        flag = _flag(v, F.col(f"p01_{m}"), F.col(f"p99_{m}"), F.lit(m))
-        slots.append(F.when(F.coalesce(in_population, F.lit(False)), flag).otherwise(F.lit("OK")))
-    any_flag = reduce(lambda a, b: a | b, [s != "OK" for s in slots])
-    folded = F.concat_ws(",", *[F.when(s == "OK", F.lit("-")).otherwise(s) for s in slots])
-    label = F.when(any_flag, folded).otherwise(F.lit("OK"))
+        v, p01, p99 = expr.cast("double"), F.col(f"p01_{m}"), F.col(f"p99_{m}")
+        flag = _flag(v, p01, p99, F.lit(m))
+        slots.append(F.when(flag == "OK", F.lit("-")).otherwise(flag))
+        outside.append(F.coalesce((v < p01) | (v > p99), F.lit(False)))
+    # Numbers decide; texts are built for the few outliers only.
+    is_outlier = F.coalesce(in_population, F.lit(False)) & reduce(lambda a, b: a | b, outside)
+    label = F.when(is_outlier, F.concat_ws(",", *slots)).otherwise(F.lit("OK"))
     return joined.withColumn(label_col, label).select(*df.columns, label_col)

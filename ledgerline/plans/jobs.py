@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import halve_space_runs
 from ledgerline.operators import checks, dedup, relations, repair
 from ledgerline.operators.audit import AuditRule, audit_capture, to_log_records
-from ledgerline.operators.contract import Contract, ContractViolation, flag_violations
+from ledgerline.operators.contract import Contract, ContractViolation, breaks_row_rules, flag_violations
 from ledgerline.plans import retail
 from ledgerline.plans.clean_reports import (
     apply_postal_patch,
@@ -107,22 +107,23 @@ def clean_typed(spark: SparkSession, raw: DataFrame, run: Run) -> DataFrame:
     contract = retail.clean_contract()
     row_contract = Contract(required=contract.required, lengths=contract.lengths,
                             non_negative=contract.non_negative)
-    flagged = flag_violations(marked, row_contract)
-    broken = F.size("failed_rules") > 0
-    held_back = run.record("quarantined", flagged.filter(broken))
-    accepted = flagged.filter(~broken).drop("failed_rules")
+    # Most lines break no rule, so only the broken ones get the names of their rules.
+    broken = breaks_row_rules(row_contract)
+    held_back = run.record("quarantined", flag_violations(marked.filter(broken), row_contract))
+    accepted = marked.filter(~broken)
     run.log(held_back, [AuditRule(21, "contract_quarantine", "ALL", F.lit(True),
                                   F.concat(F.lit("breaks "), F.array_join("failed_rules", ", ")),
                                   "quarantine line")], retail.CLEAN_TABLE, F.lit(raw.count()))
 
-    accepted_rows = F.lit(accepted.count())
     trimmed = repair.trim_all(accepted).select(*retail.ORDER_COLUMNS)
+    collapsed = trimmed.withColumn("product_name", halve_space_runs("product_name"))
+    flags = dedup.duplicate_flags(collapsed, retail.TUPLE_COLUMNS, "row_id")
+    # The stored flags count the accepted lines without cleaning them again.
+    accepted_rows = F.lit(flags.agg(F.coalesce(F.sum(F.col("__kept") + F.col("__removed")), F.lit(0))).first()[0])
     run.log(trimmed, [AuditRule(5, "name_spaces_clean", "product_name", F.col("product_name").contains("  "),
                                 "double spaces in name", "replace with single space")], retail.CLEAN_TABLE,
             accepted_rows)
-    collapsed = trimmed.withColumn("product_name", halve_space_runs("product_name"))
 
-    flags = dedup.duplicate_flags(collapsed, retail.TUPLE_COLUMNS, "row_id")
     kept, removed = dedup.split_flags(flags, retail.ORDER_COLUMNS)
     removed = run.record("duplicates_removed", removed)
     dup_rule = AuditRule(6, "duplicate_row", "ALL", F.lit(True), "duplicate row", "delete surplus copy")

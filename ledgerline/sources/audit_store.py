@@ -82,7 +82,8 @@ def new_records(spark: SparkSession, records: DataFrame, path: str,
     if existing is None:
         return batch
     touched = None
-    for row in batch.select(*(c.alias(name) for name, c in _folders().items())).distinct().collect():
+    # Dropping repeated records empties no folder, so the folders are read off the records as they came.
+    for row in records.select(*(c.alias(name) for name, c in _folders().items())).distinct().collect():
         same = F.col("table_folder").eqNullSafe(F.lit(row[0])) & F.col("size_folder").eqNullSafe(
             F.lit(row[1]).cast("bigint")
         )

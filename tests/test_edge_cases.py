@@ -370,3 +370,12 @@ def test_broadcast_limit_follows_the_session(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert broadcast_byte_limit(spark) > 0
+
+
+def test_a_row_breaks_the_contract_when_it_has_a_failed_rule(spark):
+    from ledgerline.operators.contract import Contract, breaks_row_rules, flag_violations
+
+    contract = Contract(required=["code"], lengths={"code": 2}, non_negative=["amount"])
+    df = spark.createDataFrame([("ab", 1), ("abc", 1), (None, 1), ("ab", -1), ("ab", None)], "code string, amount int")
+    got = flag_violations(df.withColumn("broken", breaks_row_rules(contract)), contract).collect()
+    assert [r.broken for r in got] == [bool(r.failed_rules) for r in got] == [False, True, True, True, False]
