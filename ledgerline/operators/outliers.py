@@ -12,18 +12,17 @@ A window partitioned by group puts each group in one task; with few groups
 
 1. One partial aggregate per (group, metric) gives n, the NULL count and an
    approximate quantile sketch (``percentile_approx``) on a fine grid.
-2. Non-NULL values are collapsed once into (value, count) pairs, a partial
-   aggregate that the following rounds read instead of the rows.
-3. For each target rank, the sketch brackets a narrow value band; a round
-   counts exactly the values below the band and the distinct values inside
-   it.  A band with more than ``band_limit`` distinct values is narrowed to
-   the bucket of an exact equal-width histogram that holds the target.
-4. The final band's distinct values are ranked with a window over the band
-   only, and the value whose cumulative rank covers the target is the exact
-   bound.
-
-If a sketch ever misses the target (the band does not cover it), the band
-is widened back to the previous one, so results are always exact.
+2. For each target rank, the sketch brackets a narrow value band.  A second
+   partial aggregate counts the values outside the bands and keeps apart only
+   the distinct values inside them, so hardly any value is shuffled.
+3. The distinct values of a band are ranked with a window over the band only,
+   and the value whose cumulative rank covers the target is the exact bound.
+
+Counting shows whether a band holds its target and has at most ``band_limit``
+distinct values.  If one does not, all non-NULL values are collapsed into
+(value, count) pairs and the bands are corrected in rounds: a wide band is
+narrowed to the bucket of an exact equal-width histogram that holds the target,
+and one that misses its target is widened back, so results are always exact.
 """
 
 from __future__ import annotations
@@ -118,6 +117,25 @@ def _in_band() -> Column:
     return lo_ok & hi_ok
 
 
+def _counts_near_bands(long: DataFrame, bands: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., metric, value, under_<bound>..., c): non-NULL values counted, those outside all bands as NULL.
+
+    ``under_<bound>`` says whether the values lie below that bound's band.  A group has one row for each
+    distinct value inside a band and a few for all others, so its rows are combined before the shuffle.
+    """
+    gm = keys + ["metric"]
+    edges = bands.groupBy(*gm).agg(*(
+        F.max(F.when(F.col("bound") == b, F.col(edge))).alias(f"{edge}_{b}") for b, _ in _BOUNDS for edge in ("lo", "hi")
+    ))
+    value = F.col("value")
+    near = reduce(lambda a, b: a | b, [F.coalesce(value.between(F.col(f"lo_{b}"), F.col(f"hi_{b}")), F.lit(False)) for b, _ in _BOUNDS])
+    placed = join_lookup(long.filter(value.isNotNull()), edges, gm, "inner", salt_source=F.xxhash64("value"))
+    return placed.groupBy(
+        *gm, F.when(near, value).alias("value"),
+        *(F.coalesce(value < F.col(f"lo_{b}"), F.lit(False)).alias(f"under_{b}") for b, _ in _BOUNDS),
+    ).agg(F.count(F.lit(1)).alias("c"))
+
+
 def percentile_bounds(
     long: DataFrame,
     keys: list[str],
@@ -129,14 +147,9 @@ def percentile_bounds(
     ``long`` is (keys..., metric, value) as built by :func:`population_long`.
     Returns (keys..., metric, n, p01, p99).
 
-    Each target rank is searched in a value band: the first band comes from
-    a quantile sketch of the group; every round counts, exactly, the values
-    below the band and the distinct values inside it; a band with more than
-    ``band_limit`` distinct values is narrowed to the one bucket of an
-    equal-width histogram that holds the target rank (the bucket's own
-    smallest and largest values become the new band, so no value is lost to
-    rounding).  The final band is ranked with a window over its distinct
-    values only.
+    Each target rank is searched in a value band from a quantile sketch of the
+    group.  If the band misses its rank or holds more than ``band_limit``
+    distinct values, :func:`_rounds_of_bands` corrects it.
     """
     spark = long.sparkSession
     gm = keys + ["metric"]
@@ -150,9 +163,62 @@ def percentile_bounds(
         spark,
         "percentile-stats",
     )
-    counts = value_counts(long, keys)
     targets = _targets(stats.select(*gm, "n", "nulls")).filter((F.col("target") > 0) & (F.col("k") > 0))
+    lo, hi = _band_from_sketch(F.col("qs"), F.col("k"), F.col("n") - F.col("nulls"))
+    bands = materialize(
+        targets.join(stats.select(*gm, "n", "nulls", "qs"), gm + ["n", "nulls"]).select(
+            *gm, "bound", "k", lo.alias("lo"), hi.alias("hi")
+        ),
+        spark,
+        "percentile-bands",
+    )
+    counts = materialize(_counts_near_bands(long, bands, keys), spark, "percentile-values")
+    under = reduce(lambda a, b: a | b, [(F.col("bound") == b) & F.col(f"under_{b}") for b, _ in _BOUNDS])
+    inside = F.coalesce(F.col("value").between(F.col("lo"), F.col("hi")), F.lit(False))
+    measured = materialize(
+        counts.join(bands, gm).groupBy(*gm, "bound", "k", "lo", "hi").agg(
+            F.coalesce(F.sum(F.when(under, F.col("c"))), F.lit(0)).alias("below"),
+            F.coalesce(F.sum(F.when(inside, F.col("c"))), F.lit(0)).alias("inside"),
+            F.count_if(inside).alias("distinct_inside"),
+        ),
+        spark,
+        "percentile-measure",
+    )
+    found = (F.col("below") < F.col("k")) & (F.col("k") <= F.col("below") + F.col("inside"))
+    if measured.filter(~found | (F.col("distinct_inside") > band_limit)).limit(1).count() == 0:
+        final_bands = measured.select(*gm, "bound", "k", "lo", "hi", "below")
+        counts = counts.filter(F.col("value").isNotNull()).select(*gm, "value", "c")
+    else:
+        counts = value_counts(long, keys)
+        counts, final_bands = _rounds_of_bands(counts, stats, targets, gm, band_limit, max_rounds)
+    final_bands = materialize(final_bands, spark, "percentile-final")
+    in_band = _with_bands(counts, final_bands, gm).filter(_in_band())
+    w = Window.partitionBy(*gm, "bound").orderBy("value")
+    ranked = in_band.withColumn(
+        "cum", F.col("below") + F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    chosen = (
+        ranked.filter(F.col("cum") >= F.col("k"))
+        .groupBy(*gm, "bound")
+        .agg(F.min(F.struct("cum", "value"))["value"].alias("value"))
+    )
+    picked = chosen.groupBy(*gm).pivot("bound", [b for b, _ in _BOUNDS]).agg(F.first("value"))
+    return stats.select(*gm, F.col("n").cast("bigint").alias("n")).join(picked, gm, "left").select(
+        *gm, "n", F.col("p01").cast("double").alias("p01"), F.col("p99").cast("double").alias("p99")
+    )
+
+
+def _rounds_of_bands(counts: DataFrame, stats: DataFrame, targets: DataFrame, gm: list[str],
+                     band_limit: int, max_rounds: int) -> tuple[DataFrame, DataFrame]:
+    """``(counts, bands)``: the value counts and, for each target rank, a band that holds it.
 
+    Every round counts, exactly, the values below a band and the distinct values
+    inside it; a band with more than ``band_limit`` distinct values is narrowed
+    to the one bucket of an equal-width histogram that holds the target rank (the
+    bucket's own smallest and largest values become the new band, so no value is
+    lost to rounding).
+    """
+    spark = counts.sparkSession
     nonnull = F.col("n") - F.col("nulls")
     lo0, hi0 = _band_from_sketch(F.col("qs"), F.col("k"), nonnull)
     big = nonnull > band_limit
@@ -210,21 +276,7 @@ def percentile_bounds(
             *gm, "bound", "k", F.lit(None).cast("double").alias("lo"),
             F.lit(None).cast("double").alias("hi"), F.lit(0).cast("bigint").alias("below"),
         )
-    final_bands = materialize(final_bands, spark, "percentile-final")
-    in_band = _with_bands(counts, final_bands, gm).filter(_in_band())
-    w = Window.partitionBy(*gm, "bound").orderBy("value")
-    ranked = in_band.withColumn(
-        "cum", F.col("below") + F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    chosen = (
-        ranked.filter(F.col("cum") >= F.col("k"))
-        .groupBy(*gm, "bound")
-        .agg(F.min(F.struct("cum", "value"))["value"].alias("value"))
-    )
-    picked = chosen.groupBy(*gm).pivot("bound", [b for b, _ in _BOUNDS]).agg(F.first("value"))
-    return stats.select(*gm, F.col("n").cast("bigint").alias("n")).join(picked, gm, "left").select(
-        *gm, "n", F.col("p01").cast("double").alias("p01"), F.col("p99").cast("double").alias("p99")
-    )
+    return counts, final_bands
 
 
 HISTOGRAM_BUCKETS = 1000

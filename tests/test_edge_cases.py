@@ -142,6 +142,15 @@ def test_banded_percentiles_equal_window_percentiles(spark):
     assert (exact["p01"], exact["p99"]) == (banded["p01"], banded["p99"])
 
 
+def test_percentiles_of_distinct_values_keep_only_those_near_the_bounds(spark, monkeypatch):
+    def all_values(*args):
+        raise AssertionError("the values far from both bounds are not needed")
+
+    monkeypatch.setattr(outliers, "value_counts", all_values)
+    r = _bounds(spark, [(i * 7919) % 20_000 for i in range(20_000)] + [None] * 100, band_limit=1_000)
+    assert (r["n"], r["p01"], r["p99"]) == (20_100, 100.0, 19_798.0)
+
+
 def test_outlier_label_slots(spark):
     rows = [(i, "g", Decimal(i), 1, Decimal("0")) for i in range(1, 301)]
     df = spark.createDataFrame(rows, "row_id long, sub_category string, sales decimal(10,2), quantity int, profit decimal(10,2)")
