@@ -38,12 +38,6 @@ class AuditRule:
     status: str | None = None
 
 
-def _text(v: str | Column | None) -> Column:
-    if isinstance(v, Column):
-        return v
-    return F.lit(v).cast("string")
-
-
 def audit_capture(df: DataFrame, rules: list[AuditRule], id_col: str, source_table: str,
                   total_rows: Column | None = None) -> DataFrame:
     """Records (step, rule, row_id, attribute, reason, solution, source_table, total_rows, status_log).
@@ -52,24 +46,22 @@ def audit_capture(df: DataFrame, rules: list[AuditRule], id_col: str, source_tab
     joined by broadcast).  A row matching several rules yields one record
     per rule.
     """
-    entries = [
-        F.struct(
-            F.lit(r.step).alias("step"),
-            F.lit(r.name).alias("rule"),
-            F.lit(r.attribute).alias("attribute"),
-            _text(r.reason).alias("reason"),
-            F.lit(r.solution).alias("solution"),
-            _text(r.status).alias("status_log"),
-            F.coalesce(r.predicate, F.lit(False)).alias("hit"),
-        )
-        for r in rules
-    ]
-    # Few rows match a rule; the others are left out before any record is built.
-    hit = reduce(lambda a, b: a | b, [F.coalesce(r.predicate, F.lit(False)) for r in rules])
-    matched = df.filter(hit).select(
+    hits = [F.coalesce(r.predicate, F.lit(False)) for r in rules]
+    # Rows are repeated by rule number only; the texts are looked up for the records that remain.
+    number = F.explode(F.array(*[F.when(hit, F.lit(i)) for i, hit in enumerate(hits)])) if len(rules) > 1 else F.lit(0)
+    row_reasons = {i: r.reason for i, r in enumerate(rules) if isinstance(r.reason, Column)}
+    matched = df.filter(reduce(lambda a, b: a | b, hits)).select(
         F.col(id_col).cast("bigint").alias("row_id"),
-        F.explode(F.filter(F.array(*entries), lambda e: e["hit"])).alias("r"),
-    )
+        *(reason.cast("string").alias(f"__reason_{i}") for i, reason in row_reasons.items()),
+        number.alias("__rule"),
+    ).filter(F.col("__rule").isNotNull())
+
+    def of_rule(values: list[Column]) -> Column:
+        return F.element_at(F.array(*values), F.col("__rule") + 1)
+
+    reason = of_rule([F.lit(None if i in row_reasons else r.reason).cast("string") for i, r in enumerate(rules)])
+    for i in row_reasons:
+        reason = F.when(F.col("__rule") == i, F.col(f"__reason_{i}")).otherwise(reason)
     if total_rows is None:
         size = df.agg(F.count(F.lit(1)).alias("total_rows"))
         matched = matched.crossJoin(F.broadcast(size))
@@ -77,15 +69,15 @@ def audit_capture(df: DataFrame, rules: list[AuditRule], id_col: str, source_tab
     else:
         total = total_rows
     return matched.select(
-        F.col("r.step").alias("step"),
-        F.col("r.rule").alias("rule"),
+        of_rule([F.lit(r.step) for r in rules]).alias("step"),
+        of_rule([F.lit(r.name) for r in rules]).alias("rule"),
         "row_id",
-        F.col("r.attribute").alias("attribute"),
-        F.col("r.reason").alias("reason"),
-        F.col("r.solution").alias("solution"),
+        of_rule([F.lit(r.attribute) for r in rules]).alias("attribute"),
+        reason.alias("reason"),
+        of_rule([F.lit(r.solution) for r in rules]).alias("solution"),
         F.lit(source_table).alias("source_table"),
         total.cast("bigint").alias("total_rows"),
-        F.col("r.status_log").alias("status_log"),
+        of_rule([F.lit(r.status).cast("string") for r in rules]).alias("status_log"),
     )
 
 

@@ -129,22 +129,21 @@ def clean_typed(spark: SparkSession, raw: DataFrame, run: Run) -> DataFrame:
     dup_rule = AuditRule(6, "duplicate_row", "ALL", F.lit(True), "duplicate row", "delete surplus copy")
     run.log(removed, [dup_rule], retail.CLEAN_TABLE, accepted_rows)
     unique = run.record("deduplicated", kept)
-    unique_rows = F.lit(unique.count())
-    repeated = unique.groupBy("row_id").count().filter(F.col("count") > 1)
-    if repeated.limit(1).count() > 0:
+    lines, most = unique.groupBy("row_id").count().agg(F.coalesce(F.sum("count"), F.lit(0)), F.max("count")).first()
+    if lines and most > 1:
         raise ContractViolation("row_id is not unique after deduplication")
 
-    run.log(unique, retail.category_rules(), retail.CLEAN_TABLE, unique_rows)
+    # No repair below changes a column before its own rule has seen it, so one pass captures all these rules.
+    discount_rule = AuditRule(12, "discount_imputed", "discount", F.col("discount") == retail.BLANK_MARK,
+                              "discount imputed", "set to 0 and flag NO")
+    run.log(unique, [*retail.category_rules(), discount_rule, region_imputed_rule(), *name_rewrite_rules()],
+            retail.CLEAN_TABLE, F.lit(lines))
     recoded = repair.recode_values(unique, "category", retail.CATEGORY_SYNONYMS)
-
-    run.log(recoded, [AuditRule(12, "discount_imputed", "discount", F.col("discount") == retail.BLANK_MARK,
-                                "discount imputed", "set to 0 and flag NO")], retail.CLEAN_TABLE, unique_rows)
     imputed = repair.impute_with_flag(
         recoded, "discount", F.col("discount") == retail.BLANK_MARK, F.lit(0).cast("decimal(4,2)"),
         retail.discount_value(F.col("discount")), "discount_flag",
     )
 
-    run.log(imputed, [region_imputed_rule(), *name_rewrite_rules()], retail.CLEAN_TABLE, unique_rows)
     regions = relations.impute_from_peers(imputed, "region", ["state", "postal_code"], retail.UNKNOWN_REGION,
                                           salt_source=F.xxhash64("row_id"))
     clean = repair.rewrite_text(regions, "product_name", retail.NAME_REWRITES)

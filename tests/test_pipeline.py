@@ -41,6 +41,23 @@ def test_every_removed_line_is_logged_and_counts_add_up(spark):
     ).count() == 0
 
 
+def test_repairs_after_deduplication_are_logged_in_one_pass(spark, monkeypatch):
+    line = {c: "x" for c in retail.ORDER_COLUMNS} | {
+        "row_id": "1", "order_id": "US-2017-000001", "customer_id": "AB-12345", "product_id": "OFF-BI-10000001",
+        "order_date": "01/05/2017", "ship_date": "01/06/2017", "postal_code": "10001", "sales": "10", "quantity": "1",
+        "profit": "1", "category": "Tech", "region": "", "discount": "", "product_name": "Chair w/o Arms",
+    }
+    passes = []
+    capture = jobs.audit_capture
+    monkeypatch.setattr(jobs, "audit_capture", lambda df, rules, *rest: passes.append({r.step for r in rules}) or capture(df, rules, *rest))
+    run = jobs.new_run(spark, "one-pass")
+    jobs.clean_stage(spark, spark.createDataFrame([tuple(line.values())], list(line)), run)
+    assert [p for p in passes if p & set(range(7, 16))] == [set(range(7, 16))]
+    logged = {r["reason"] for r in read_audit_log(spark, run.audit_log).collect()}
+    assert logged == {"BLANK", "region is blank", "category synonym", "category Tech", "discount imputed",
+                      "region unknown", "spelling variant"}
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     from ledgerline.plans import clean_reports, landing_reports
     from tests.oracle import rows_of
