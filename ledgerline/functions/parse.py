@@ -25,7 +25,12 @@ def _col(c: Column | str) -> Column:
 def strict_date(c: Column | str, fmt: str = "MM/dd/yyyy", shape: str = MDY_SHAPE) -> Column:
     """Text of exactly the given shape naming a real calendar day, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(shape), F.try_to_date(c, fmt))
+    if (fmt, shape) != ("MM/dd/yyyy", MDY_SHAPE):
+        return F.when(c.rlike(shape), F.try_to_date(c, fmt))
+    # Spark reads ISO dates several times faster than those of a pattern.  There is no year 0.
+    year = F.substring(c, 7, 4)
+    iso = F.concat(year, F.lit("-"), F.substring(c, 1, 2), F.lit("-"), F.substring(c, 4, 2))
+    return F.when(c.rlike(shape) & (F.length(c) == 10) & (year != "0000"), iso.try_cast("date"))
 
 
 def plain_decimal_or_zero(
@@ -84,7 +89,8 @@ def integer_code_padded(c: Column | str, width: int = 5) -> Column:
     c = _col(c)
     signed = F.format_string(f"%0{width}d", c.try_cast("bigint"))
     return (
-        F.when(c.rlike(DIGITS), digits_padded(c, width))
+        F.when(c.rlike(rf"^[0-9]{{{width}}}\z"), c)  # most codes are whole already
+        .when(c.rlike(DIGITS), digits_padded(c, width))
         .when(c.rlike(PLAIN_INTEGER) & c.try_cast("bigint").isNotNull(), signed)
         .otherwise(F.lit("0" * width))
     )
