@@ -13,11 +13,14 @@ of their own, since a folder name cannot tell an empty text from NULL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.audit import AUDIT_COLUMNS, AUDIT_KEY
+from ledgerline.sources.tables import materialize
 
 AUDIT_SCHEMA = (
     "log_id bigint, logged_at timestamp, row_id bigint, attribute string, reason string, "
@@ -99,8 +102,36 @@ def new_records(spark: SparkSession, records: DataFrame, path: str,
     return keyed.unionByName(loose)
 
 
+def append_run(spark: SparkSession, repeated: list[DataFrame], unique: list[DataFrame],
+               sizes: set[tuple[str, int]], path: str) -> str:
+    """Append the records that one run captured to the log at ``path``; return ``path``.
+
+    Records of ``repeated`` may occur twice.  Those of ``unique`` have keys of their own, so they are written
+    without being compared.  ``sizes`` has the table names and sizes of all records: if the log has none
+    of these yet, every record is written as it is captured.
+    """
+    existing = _with_folders(spark, path)
+    everything = [*repeated, *unique]
+    if existing is not None:
+        touched = reduce(lambda a, b: a | b, [
+            (F.col("table_folder") == f"table-{table}") & (F.col("size_folder") == size) for table, size in sizes
+        ])
+        if existing.filter(touched).limit(1).count():
+            return append_audit(spark, materialize(_stacked(everything), spark, "audit-records"), path)
+    new = [unique_batch(_stacked(repeated).select(*AUDIT_COLUMNS))] if repeated else []
+    _write(_stacked([*new, *unique]), path)
+    return path
+
+
+def _stacked(frames: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def _write(new: DataFrame, path: str) -> None:
+    new.withColumns(_folders()).write.mode("append").partitionBy(*_folders()).parquet(path)
+
+
 def append_audit(spark: SparkSession, records: DataFrame, path: str) -> str:
     """Append the records not yet present to the log at ``path``; return ``path``."""
-    new = new_records(spark, records, path)
-    new.withColumns(_folders()).write.mode("append").partitionBy(*_folders()).parquet(path)
+    _write(new_records(spark, records, path), path)
     return path
