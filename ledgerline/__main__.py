@@ -34,8 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     landing = retail.landing_csv(spark, args.csv) if args.csv else retail.landing(spark, args.data_dir)
     run = jobs.new_run(spark, "cli", args.audit_log)
     with temporary_tables(spark):
-        clean = jobs.clean_stage(spark, landing, run)
-        validated, _ = jobs.validate_stage(spark, clean, run)
+        _, validated = jobs.run_stages(spark, landing, run)
         jobs.stage_sizes(run).orderBy("step").show(truncate=False)
     mart.publish_star(spark, validated, f"{run.root}/star")
     print(f"run folder: {run.root}")

@@ -8,7 +8,7 @@ matching ones exploded, instead of one scan per rule.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +38,18 @@ class AuditRule:
     status: str | None = None
 
 
+def rule_hits(rules: list[AuditRule]) -> Column:
+    """The rules that a row matches as one number, with a bit for each rule."""
+    return reduce(lambda a, b: a.bitwiseOR(b), [
+        F.when(F.coalesce(r.predicate, F.lit(False)), F.lit(1 << i)).otherwise(F.lit(0)) for i, r in enumerate(rules)
+    ])
+
+
+def stored_rules(rules: list[AuditRule], hits: str) -> list[AuditRule]:
+    """``rules`` for a table that keeps their :func:`rule_hits` in the column ``hits``, not the columns they read."""
+    return [replace(r, predicate=F.col(hits).bitwiseAND(F.lit(1 << i)) != 0) for i, r in enumerate(rules)]
+
+
 def audit_capture(df: DataFrame, rules: list[AuditRule], id_col: str, source_table: str,
                   total_rows: Column | None = None) -> DataFrame:
     """Records (step, rule, row_id, attribute, reason, solution, source_table, total_rows, status_log).

@@ -60,6 +60,16 @@ def breaks_row_rules(contract: Contract) -> Column:
     return reduce(lambda a, b: a | b, [F.coalesce(p, F.lit(False)) for p in contract.row_rules().values()], F.lit(False))
 
 
+def _names_of(rules: dict[str, Column]) -> Column:
+    hits = F.array(*[F.when(F.coalesce(p, F.lit(False)), F.lit(n)) for n, p in rules.items()])
+    return F.array_sort(F.filter(hits, lambda x: x.isNotNull()))
+
+
+def failed_row_rules(contract: Contract) -> Column:
+    """The sorted names of the row rules that a row breaks, NULL if it breaks none."""
+    return F.when(breaks_row_rules(contract), _names_of(contract.row_rules()))
+
+
 def flag_violations(df: DataFrame, contract: Contract) -> DataFrame:
     """``df`` plus ``failed_rules``: the sorted names of the rules each row breaks."""
     rules = contract.row_rules()
@@ -75,9 +85,7 @@ def flag_violations(df: DataFrame, contract: Contract) -> DataFrame:
         # Copies of a line may agree in every column, so a key with many rows is split by their position.
         frame = join_lookup(df, repeated, contract.unique, "left", salt_source=F.monotonically_increasing_id())
         rules[name] = F.coalesce(F.col("__repeated"), F.lit(False))
-    hits = F.array(*[F.when(F.coalesce(p, F.lit(False)), F.lit(n)) for n, p in rules.items()])
-    failed = F.array_sort(F.filter(hits, lambda x: x.isNotNull()))
-    return frame.select(*df.columns, failed.alias("failed_rules"))
+    return frame.select(*df.columns, _names_of(rules).alias("failed_rules"))
 
 
 def contract_violations(df: DataFrame, contract: Contract, id_col: str) -> DataFrame:

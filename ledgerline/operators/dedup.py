@@ -19,10 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators import joins
 from ledgerline.operators.joins import join_lookup
 from ledgerline.sources.tables import materialize
 
-_HASH, _SHARED = "__tuple_hash", "__shared"
+_HASH, _SHARED, _OPEN = "__tuple_hash", "__shared", "__open"
+# Lookups of one number a row are broadcast up to this many times the usual rows, within the session's byte limit.
+NARROW_ROWS = 10
 
 
 # Largest count expanded by one task; larger counts are split and spread first.
@@ -76,10 +79,32 @@ def with_shared_mark(df: DataFrame, cols: list[str]) -> DataFrame:
         .filter(F.col("__n") > 1)
         .select(_HASH, F.lit(True).alias(_SHARED))
     )
-    flagged = join_lookup(hashed, shared, [_HASH], "left", salt_source=F.monotonically_increasing_id())
+    flagged = join_lookup(hashed, shared, [_HASH], "left", NARROW_ROWS * joins.DEFAULT_BROADCAST_ROWS,
+                          salt_source=F.monotonically_increasing_id())
     return flagged.select(*df.columns, F.coalesce(_SHARED, F.lit(False)).alias(_SHARED))
 
 
+def open_ids(keys: DataFrame, id_col: str, hash_col: str) -> DataFrame:
+    """Stored ids of the rows that share their id or their tuple's hash with another row.
+
+    ``keys`` has only the id and the hash of each row, so a wide table need not be stored or moved to find
+    them.  All rows of a tuple that occurs twice have such an id; a row without one is unique in both.
+    """
+    by_hash = with_shared_mark(keys.select(id_col, hash_col), [hash_col]).filter(_SHARED).select(id_col)
+    by_id = keys.groupBy(id_col).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1).select(id_col)
+    return materialize(by_hash.unionByName(by_id).distinct(), keys.sparkSession, "open-ids")
+
+
+def split_by_ids(df: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """``(others, listed)``: the rows of ``df`` whose id is not in the stored ``ids``, and those whose id is.
+
+    An id on very many rows is split by their position, as in :func:`with_shared_mark`.
+    """
+    marked = join_lookup(df, ids.select(id_col, F.lit(True).alias(_OPEN)), [id_col], "left",
+                         NARROW_ROWS * joins.DEFAULT_BROADCAST_ROWS, F.monotonically_increasing_id(), is_stored=True)
+    return tuple(marked.filter(of).select(*df.columns) for of in (F.col(_OPEN).isNull(), F.col(_OPEN).isNotNull()))
+
+
 def copy_counts(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
     """(tuple, id, copies): identical rows collapsed with their multiplicity."""
     return df.groupBy(*cols, id_col).agg(F.count(F.lit(1)).alias("__copies"))

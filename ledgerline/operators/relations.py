@@ -134,19 +134,21 @@ def peer_donors(df: DataFrame, col: str, keys: list[str], missing_value: str) ->
     """Smallest known value of ``col`` per key, one row per key."""
     return (
         df.filter(~F.col(col).eqNullSafe(F.lit(missing_value)))
+        .select(*keys, col)
+        .distinct()  # hashed, while the smallest text of a group is found by sorting
         .groupBy(*keys)
         .agg(F.min(col).alias("__donor"))
     )
 
 
 def impute_from_peers(df: DataFrame, col: str, keys: list[str], missing_value: str,
-                      salt_source=None) -> DataFrame:
-    """Fill the missing marker from rows with the same keys (smallest donor).
+                      salt_source=None, peers: DataFrame | None = None) -> DataFrame:
+    """Fill the missing marker from rows of ``peers`` (by default ``df``) with the same keys (smallest donor).
 
     Without a donor the marker stays.  The donor table has one row per key
     and is attached with a size-checked broadcast or a salted join.
     """
-    donors = peer_donors(df, col, keys, missing_value)
+    donors = peer_donors(df if peers is None else peers, col, keys, missing_value)
     joined = join_lookup(df, donors, keys, "left", salt_source=salt_source)
     is_missing = F.col(col).eqNullSafe(F.lit(missing_value))
     filled = F.when(is_missing, F.coalesce(F.col("__donor"), F.col(col))).otherwise(F.col(col))

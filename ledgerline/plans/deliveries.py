@@ -57,9 +57,8 @@ class OrderStore:
         number = (last or 0) + 1
         run = jobs.Run(new_run_dir(spark, f"load-{number}"), F.current_timestamp(), self.audit_log)
         with temporary_tables(spark):
-            clean = jobs.clean_typed(spark, raw, run)
+            clean, validated = jobs.clean_and_validate(spark, raw, run)
             jobs.place_report(clean, lookup, run)
-            validated, _ = jobs.validate_stage(spark, clean, run)
         publish_star(spark, validated, f"{run.root}/star")
         logged = read_audit_log(spark, self.audit_log)
         row = (

@@ -7,8 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators import dedup
 from ledgerline.plans import audit_reports, jobs, mart, retail
 from ledgerline.sources.audit_store import read_audit_log
+from ledgerline.sources.tables import materialize
 from tests.conftest import data_root
 
 
@@ -58,6 +60,33 @@ def test_repairs_after_deduplication_are_logged_in_one_pass(spark, monkeypatch):
                       "region unknown", "spelling variant"}
 
 
+def test_cleaning_keeps_no_second_copy_of_the_order_lines(spark, monkeypatch):
+    """Besides the snapshots, only the few lines that may be duplicates are stored with all their columns."""
+    wide = []
+
+    def noted(df, spark, name):
+        stored = materialize(df, spark, name)
+        if set(retail.ORDER_COLUMNS) <= set(df.columns):
+            wide.append(stored.count())
+        return stored
+
+    for module in (jobs, dedup):
+        monkeypatch.setattr(module, "materialize", noted)
+    line = {c: "x" for c in retail.ORDER_COLUMNS} | {
+        "order_id": "US-2017-000001", "customer_id": "AB-12345", "product_id": "OFF-BI-10000001",
+        "order_date": "01/05/2017", "ship_date": "01/06/2017", "postal_code": "10001", "quantity": "1", "profit": "1",
+    }
+    # Made-up lines: 100 differ in their sales, one comes again as it is, and one under another id.
+    rows = [line | {"row_id": str(i), "sales": str(i)} for i in range(1, 101)]
+    rows += [rows[6], rows[7] | {"row_id": "900"}]
+    run = jobs.new_run(spark, "narrow")
+    clean = jobs.clean_stage(spark, spark.createDataFrame([tuple(r.values()) for r in rows], list(rows[0])), run)
+    assert sorted(r["row_id"] for r in clean.select("row_id").collect()) == list(range(1, 101))
+    removed = dict(run.stages)["duplicates_removed"]
+    assert sorted(r["row_id"] for r in removed.select("row_id").collect()) == [7, 900]
+    assert wide and max(wide) <= 4
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     from ledgerline.plans import clean_reports, landing_reports
     from tests.oracle import rows_of

@@ -275,3 +275,19 @@ def test_rates_count_late_and_repeated_records_across_restarts(spark, scratch):
     arrive("b", [first[0], record(4, "2018-01-01 23:00:00", total=0), record(5, "2018-01-02 11:00:00")])
     assert rates() == expected | {("01 23:00", "blank", 1, 0, None), ("02 11:00", "blank", 1, 10, 0.1)}
     assert [r.log_id for r in read_late_records(spark, os.path.join(scratch, "rates")).collect()] == [4]
+
+
+def test_records_of_a_run_are_stored_once(spark, scratch):
+    """Made-up records: equal ones count once, and a run logged again adds nothing."""
+    from ledgerline.operators.audit import AuditRule
+    from ledgerline.plans.jobs import Run
+
+    rule = AuditRule(1, "any", "a", F.lit(True), "r", "s")
+    twice, once = spark.createDataFrame([(1,), (1,), (2,)], "row_id long"), spark.createDataFrame([(1,), (3,)], "row_id long")
+    for _ in range(2):
+        run = Run(f"{scratch}/run", F.current_timestamp(), f"{scratch}/run-log")
+        run.log(twice, [rule], "lines", 3)
+        run.log(once, [rule], "clean lines", 2, unique_ids=True)
+        run.flush(spark)
+    stored = spark.read.parquet(f"{scratch}/run-log").select("source_table", "row_id").collect()
+    assert sorted(tuple(r) for r in stored) == [("clean lines", 1), ("clean lines", 3), ("lines", 1), ("lines", 2)]
